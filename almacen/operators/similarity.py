@@ -32,16 +32,20 @@ def _token_sets(texts: DataFrame, key: str, text: str) -> DataFrame:
     return texts.select(F.col(key).alias("k"), trigram_set(F.col(text)).alias("g"))
 
 
-def _prefixes(sets: DataFrame, ranks: DataFrame, threshold: float) -> DataFrame:
-    """(k, token) for the tokens in each set's prefix under the global rarity order."""
+def _ordered_prefixes(sets: DataFrame, ranks: DataFrame, threshold: float) -> DataFrame:
+    """Each set's tokens in global rarity order, exploded over its prefix.
+
+    Rows: k, g (the set), n (its size), o (ordered tokens), pre (the prefix),
+    pos (1-based position of `token` in the prefix), token.
+    """
     exploded = sets.select("k", F.explode("g").alias("token"))
     ranked = exploded.join(ranks, "token")
-    per_set = ranked.groupBy("k").agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("ordered"))
-    n = F.size("ordered")
+    per_set = ranked.groupBy("k").agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("_o"))
+    per_set = per_set.select("k", F.transform("_o", lambda e: e["token"]).alias("o"))
+    n = F.size("o")
     keep = n - F.ceil(n * F.lit(threshold) - F.lit(_EPS)) + 1
-    return per_set.select("k", F.explode(F.slice("ordered", F.lit(1), keep)).alias("e")).select(
-        "k", F.col("e.token").alias("token")
-    )
+    with_prefix = per_set.join(sets, "k").select("k", "g", n.alias("n"), "o", F.slice("o", F.lit(1), keep).alias("pre"))
+    return with_prefix.select("*", F.posexplode("pre").alias("pos", "token")).withColumn("pos", F.col("pos") + 1)
 
 
 def similarity_join(left: DataFrame, right: DataFrame, threshold: float, self_join: bool = False) -> DataFrame:
@@ -49,27 +53,40 @@ def similarity_join(left: DataFrame, right: DataFrame, threshold: float, self_jo
 
     `left` and `right` hold distinct texts in a column `t`.  With `self_join`
     they are the same frame and each unordered pair is reported once, a < b.
+
+    A pair is generated once, from its first shared prefix token (no earlier
+    token of a's prefix lies in b's prefix), and only when the sizes allow the
+    threshold (t |a| <= |b| <= |a| / t) and the tokens left after that shared
+    one can still supply the overlap the threshold needs.  Survivors are
+    verified with the exact similarity; no pair is lost by the filters.
     """
     assert threshold > 0
+    t = F.lit(threshold)
     ls = _token_sets(left, "t", "t").filter(F.size("g") > 0)
     rs = ls if self_join else _token_sets(right, "t", "t").filter(F.size("g") > 0)
     everything = ls if self_join else ls.unionByName(rs)
     # Document frequency of each trigram: how many texts hold it (rarest first).
     ranks = everything.select(F.explode("g").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    lp = _prefixes(ls, ranks, threshold)
-    rp = lp if self_join else _prefixes(rs, ranks, threshold)
-    cand = (
-        lp.select(F.col("k").alias("a"), "token")
-        .join(rp.select(F.col("k").alias("b"), "token"), "token")
-        .select("a", "b")
-    )
+    lp = _ordered_prefixes(ls, ranks, threshold)
+    rp = lp if self_join else _ordered_prefixes(rs, ranks, threshold)
+    a = lp.select(*[F.col(c).alias(f"{c}_a") for c in ("k", "g", "n", "pre", "pos")], "token")
+    b = rp.select(*[F.col(c).alias(f"{c}_b") for c in ("k", "g", "n", "pre", "pos")], "token")
+    cond = [
+        a["token"] == b["token"],
+        b["n_b"] >= F.ceil(a["n_a"] * t - F.lit(_EPS)),
+        b["n_b"] * t <= a["n_a"] + F.lit(_EPS),
+    ]
     if self_join:
-        cand = cand.filter(F.col("a") < F.col("b"))
-    cand = cand.distinct()
-    la = ls.select(F.col("k").alias("a"), F.col("g").alias("ga"))
-    rb = rs.select(F.col("k").alias("b"), F.col("g").alias("gb"))
-    scored = cand.join(la, "a").join(rb, "b").select("a", "b", jaccard(F.col("ga"), F.col("gb")).alias("similitud"))
-    return scored.filter(F.col("similitud") >= F.lit(threshold))
+        cond.append(a["k_a"] < b["k_b"])
+    j = a.join(b, cond)
+    first_shared = F.size(F.array_intersect(F.slice("pre_a", F.lit(1), F.col("pos_a") - 1), F.col("pre_b"))) == 0
+    needed = F.ceil((t / (F.lit(1.0) + t)) * (F.col("n_a") + F.col("n_b")) - F.lit(_EPS))
+    reachable = F.lit(1) + F.least(F.col("n_a") - F.col("pos_a"), F.col("n_b") - F.col("pos_b"))
+    cand = j.filter(first_shared & (reachable >= needed))
+    scored = cand.select(
+        F.col("k_a").alias("a"), F.col("k_b").alias("b"), jaccard(F.col("g_a"), F.col("g_b")).alias("similitud")
+    )
+    return scored.filter(F.col("similitud") >= t)
 
 
 def trigram_match(productos: DataFrame, categorias: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -80,26 +97,43 @@ def trigram_match(productos: DataFrame, categorias: DataFrame, threshold: float
     return pairs.select(F.col("a").alias("categoria"), F.col("b").alias("nombre"), "similitud")
 
 
+def _set_key(text: Column) -> Column:
+    """The trigram set as a sorted array, usable as an equi-join key."""
+    return F.array_sort(trigram_set(text))
+
+
 def fuzzy_customer_match(ventas: DataFrame, clientes: DataFrame, threshold: float = 0.6) -> DataFrame:
     """Each copied sale name linked to its most similar registered customer.
 
-    Similarity is computed once per distinct pair of texts; registered
-    customers sharing a name are expanded afterwards, and the best candidate
-    per sale name is chosen by an aggregate (highest similarity, then smallest
-    id), not by sorting all candidates.
+    Most copied names have a registered name with the very same trigram set
+    (they differ at most in case, padding or punctuation); for those the best
+    similarity is 1.0 and the answer is the smallest id with that set, found
+    by an equi-join on the sorted set.  Only the remaining names go through
+    the prefix-filtered similarity join.  Similarity is computed once per
+    distinct pair of texts; registered customers sharing a name are expanded
+    afterwards, and the best candidate per sale name is chosen by an aggregate
+    (highest similarity, then smallest id), not by sorting all candidates.
     """
     left = ventas.filter(F.col("cliente_nombre").isNotNull()).select(F.col("cliente_nombre").alias("t")).distinct()
     reg = clientes.filter(F.col("nombre").isNotNull()).select("id", "nombre")
+    left_keys = left.select("t", _set_key(F.col("t")).alias("s")).filter(F.size("s") > 0)
+    reg_keys = reg.select("id", _set_key(F.col("nombre")).alias("s")).filter(F.size("s") > 0)
+    exact = (
+        left_keys.join(reg_keys.groupBy("s").agg(F.min("id").alias("cliente_id")), "s")
+        .select(F.col("t").alias("cliente_nombre"), "cliente_id", F.lit(1.0).alias("similitud"))
+    )
+    rest = left_keys.join(reg_keys.select("s").distinct(), "s", "left_anti").select("t")
     right = reg.select(F.col("nombre").alias("t")).distinct()
-    pairs = similarity_join(left, right, threshold)
+    pairs = similarity_join(rest, right, threshold)
     by_name = reg.groupBy("nombre").agg(F.min("id").alias("cliente_id"))
     j = pairs.join(by_name, pairs["b"] == by_name["nombre"])
     best = j.groupBy("a").agg(F.min(F.struct((-F.col("similitud")).alias("s"), F.col("cliente_id"))).alias("m"))
-    return best.select(
+    fuzzy = best.select(
         F.col("a").alias("cliente_nombre"),
         F.col("m.cliente_id").alias("cliente_id"),
         (-F.col("m.s")).alias("similitud"),
     )
+    return exact.unionByName(fuzzy)
 
 
 def product_name_dedup(productos: DataFrame, threshold: float = 0.8) -> DataFrame:
