@@ -1,14 +1,13 @@
 """Routing over the road network: least distance or travel time from a
 junction, reachability from the hub, isochrones and connected networks.
 
-Distances are found by frontier-based Bellman-Ford: each round joins only
-the junctions whose distance improved in the previous round to their
-outgoing segments, keeps the best offer per junction, and keeps the offers
-that beat the known distance.  Rounds stop when nothing improves, so no hop
-limit is imposed.  Each round's improvements are written to a table under
-the job's run folder and read back, which cuts the lineage (a lost executor
-costs one round, not the whole computation); the final distance of a
-junction is the least of its written improvements.
+Distances are found by a partition-centric relaxation: junctions are split
+into tiles of bounded size, each round runs an exact Dijkstra inside every
+tile that received better offers, and offers cross tile borders between
+rounds.  Rounds stop when no offer improves a known value, so no hop limit is
+imposed.  Each round's output is written to a table under the job's run
+folder and read back, which cuts the lineage (a lost executor costs one
+round, not the whole computation).
 """
 
 from __future__ import annotations
@@ -49,50 +48,169 @@ def reversed_segments(segments: DataFrame) -> DataFrame:
     return segments.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")
 
 
+# Kinds of value rows exchanged with the per-tile step.
+KNOWN, OFFER, IMPROVED = 0, 1, 2
+
+
+def _tile_kernel(budget: float | None):
+    """Per-tile step: exact multi-source Dijkstra over the tile's own segments.
+
+    Input: the tile's segments (src, dst, w, dst_tile) and its values
+    (node, d, kind) where kind KNOWN is a known value and OFFER an offer.
+    Offers that beat the known value seed the search; the output holds every
+    node of the tile whose value improved (IMPROVED) and offers to nodes of
+    other tiles reached across the tile border (OFFER).
+    """
+
+    def run(key, edges, values):
+        import heapq
+
+        import numpy as np
+        import pandas as pd
+
+        tile = key[0]
+        known = {}
+        for n, d in zip(values.loc[values.kind == KNOWN, "node"], values.loc[values.kind == KNOWN, "d"]):
+            known[int(n)] = float(d)
+        best = {}
+        for n, d in zip(values.loc[values.kind == OFFER, "node"], values.loc[values.kind == OFFER, "d"]):
+            n, d = int(n), float(d)
+            if d < known.get(n, np.inf) and d < best.get(n, np.inf):
+                best[n] = d
+        out_nodes, out_d, out_kind = [], [], []
+        if best:
+            adj = {}
+            for u, v, w, vt in zip(edges["src"], edges["dst"], edges["w"], edges["dst_tile"]):
+                adj.setdefault(int(u), []).append((int(v), float(w), int(vt) == tile))
+            heap = [(d, n) for n, d in best.items()]
+            heapq.heapify(heap)
+            offers = {}
+            done = set()
+            while heap:
+                d, u = heapq.heappop(heap)
+                if u in done or d > best.get(u, np.inf):
+                    continue
+                done.add(u)
+                out_nodes.append(u)
+                out_d.append(d)
+                out_kind.append(IMPROVED)
+                for v, w, inside in adj.get(u, ()):
+                    nd = d + w
+                    if budget is not None and nd > budget:
+                        continue
+                    if inside:
+                        if nd < best.get(v, np.inf) and nd < known.get(v, np.inf):
+                            best[v] = nd
+                            heapq.heappush(heap, (nd, v))
+                    elif nd < offers.get(v, np.inf):
+                        offers[v] = nd
+            for v, d in offers.items():
+                out_nodes.append(v)
+                out_d.append(d)
+                out_kind.append(OFFER)
+        return pd.DataFrame(
+            {
+                "node": np.asarray(out_nodes, dtype=np.int64),
+                "d": np.asarray(out_d, dtype=np.float64),
+                "kind": np.asarray(out_kind, dtype=np.int32),
+            }
+        )
+
+    return run
+
+
+def least_values(
+    spark: SparkSession,
+    segments: DataFrame,
+    seeds: DataFrame,
+    run: str,
+    budget: float | None = None,
+    tile_size: int = 4096,
+) -> DataFrame:
+    """(node, d): the least seed value plus path weight over directed segments.
+
+    Junctions are range-partitioned by id into tiles of about `tile_size`
+    nodes (neighbouring junctions tend to share a tile).  Each round runs, in
+    every tile holding offers, an exact Dijkstra over the tile's own segments
+    from the offers that beat the known values; offers across tile borders
+    feed the next round.  Rounds therefore count border crossings of the
+    best paths, not hops, and a task holds one tile.  Every round's output is
+    written to `run` and read back, cutting the lineage.
+    """
+    nodes = (
+        segments.select(F.col("src").alias("node"))
+        .unionByName(segments.select(F.col("dst").alias("node")))
+        .unionByName(seeds.select("node"))
+        .distinct()
+    )
+    n = nodes.count()
+    tiles = max(1, -(-n // tile_size))
+    nodes.repartitionByRange(tiles, "node").select("node", F.spark_partition_id().alias("tile")).write.parquet(
+        f"{run}/teselas"
+    )
+    tile_of = spark.read.parquet(f"{run}/teselas")
+    src_t = tile_of.select(F.col("node").alias("src"), "tile")
+    dst_t = tile_of.select(F.col("node").alias("dst"), F.col("tile").alias("dst_tile"))
+    segments.join(src_t, "src").join(dst_t, "dst").select("tile", "src", "dst", "w", "dst_tile").write.parquet(
+        f"{run}/tramos"
+    )
+    tiled_edges = spark.read.parquet(f"{run}/tramos")
+    seeds.select("node", F.col("d").cast("double").alias("d")).write.parquet(f"{run}/semillas/ronda=0")
+    kernel = _tile_kernel(budget)
+    schema = "node long, d double, kind int"
+    rnd = 0
+    while True:
+        improvements = f"{run}/mejoras"
+        known = (
+            spark.read.parquet(improvements).groupBy("node").agg(F.min("d").alias("d"))
+            if rnd > 0
+            else spark.createDataFrame([], "node long, d double")
+        )
+        offered = spark.read.parquet(f"{run}/semillas/ronda={rnd}")
+        values = known.withColumn("kind", F.lit(KNOWN)).unionByName(offered.withColumn("kind", F.lit(OFFER)))
+        values = values.join(tile_of, "node").select("tile", "node", "d", "kind")
+        out = tiled_edges.groupBy("tile").cogroup(values.groupBy("tile")).applyInPandas(kernel, schema)
+        out.write.parquet(f"{run}/salida/ronda={rnd}")
+        result = spark.read.parquet(f"{run}/salida/ronda={rnd}")
+        result.filter(F.col("kind") == IMPROVED).select("node", "d").write.mode("append").parquet(improvements)
+        rnd += 1
+        all_known = spark.read.parquet(improvements).groupBy("node").agg(F.min("d").alias("known"))
+        offers = result.filter(F.col("kind") == OFFER).groupBy("node").agg(F.min("d").alias("d"))
+        fresh = offers.join(all_known, "node", "left").filter(
+            F.col("known").isNull() | (F.col("d") < F.col("known"))
+        ).select("node", "d")
+        if _write_round(fresh, f"{run}/semillas/ronda={rnd}") == 0:
+            break
+    first = spark.read.parquet(f"{run}/semillas/ronda=0")
+    found = spark.read.parquet(improvements).select("node", "d")
+    return first.unionByName(found).groupBy("node").agg(F.min("d").alias("d"))
+
+
 def least_costs(
     spark: SparkSession,
     segments: DataFrame,
     source: int,
     budget: float | None = None,
     folder: str | None = None,
+    tile_size: int = 4096,
 ) -> DataFrame:
     """(nodo_id, costo): least total weight of a directed path from `source`.
 
     With a `budget`, offers above it are dropped during the search, so the
-    frontier never leaves the budget's reach.
+    search never leaves the budget's reach.
     """
     run = folder or new_run_folder(spark, "rutas")
-    segments = segments.persist()
-    start = spark.range(1).select(F.lit(source).cast("long").alias("id"), F.lit(0.0).alias("d"))
-    start.write.parquet(f"{run}/mejoras/ronda=0")
-    frontier = spark.read.parquet(f"{run}/mejoras/ronda=0")
-    rnd = 0
-    try:
-        while True:
-            rnd += 1
-            offers = frontier.join(segments, frontier["id"] == segments["src"]).select(
-                F.col("dst").alias("id"), (F.col("d") + F.col("w")).alias("d")
-            )
-            if budget is not None:
-                offers = offers.filter(F.col("d") <= F.lit(budget))
-            best = offers.groupBy("id").agg(F.min("d").alias("d"))
-            known = spark.read.parquet(f"{run}/mejoras").groupBy("id").agg(F.min("d").alias("known"))
-            improved = best.join(known, "id", "left").filter(
-                F.col("known").isNull() | (F.col("d") < F.col("known"))
-            ).select("id", "d")
-            if _write_round(improved, f"{run}/mejoras/ronda={rnd}") == 0:
-                break
-            frontier = spark.read.parquet(f"{run}/mejoras/ronda={rnd}")
-    finally:
-        segments.unpersist()
-    final = spark.read.parquet(f"{run}/mejoras").groupBy("id").agg(F.min("d").alias("costo"))
-    return final.select(F.col("id").alias("nodo_id"), "costo")
-
-
-def shortest_paths(spark: SparkSession, nodos: DataFrame, aristas: DataFrame, source: int) -> DataFrame:
+    start = spark.range(1).select(F.lit(source).cast("long").alias("node"), F.lit(0.0).alias("d"))
+    r = least_values(spark, segments, start, run, budget, tile_size)
+    return r.select(F.col("node").alias("nodo_id"), F.col("d").alias("costo"))
+
+
+def shortest_paths(
+    spark: SparkSession, nodos: DataFrame, aristas: DataFrame, source: int, tile_size: int = 4096
+) -> DataFrame:
     """Least road distance in metres from `source` to every junction it reaches."""
     seg = usable_segments(aristas, nodos, "distancia_metros")
-    return least_costs(spark, seg, source).select("nodo_id", F.col("costo").alias("distancia"))
+    return least_costs(spark, seg, source, tile_size=tile_size).select("nodo_id", F.col("costo").alias("distancia"))
 
 
 def road_travel_times(spark: SparkSession, nodos: DataFrame, aristas: DataFrame, hub: int) -> DataFrame:
@@ -119,34 +237,22 @@ def road_reachability(spark: SparkSession, nodos: DataFrame, aristas: DataFrame,
     return nodos.select("id").distinct().join(reached, "id", "left_anti").select(F.col("id").alias("nodo_id"))
 
 
-def road_components(spark: SparkSession, nodos: DataFrame, aristas: DataFrame) -> DataFrame:
+def road_components(spark: SparkSession, nodos: DataFrame, aristas: DataFrame, tile_size: int = 4096) -> DataFrame:
     """Connected road networks, ignoring direction: smallest member id and size.
 
-    Minimum-label propagation: every junction starts with its own id as label
-    and, each round, junctions whose label dropped pass it to their
-    neighbours.  Rounds are written to the run folder like the distance
-    search; a junction's label is the least it was ever offered.
+    Every junction offers its own id as a label and labels spread over the
+    undirected segments at no cost, so each junction ends with the least id
+    it is connected to: the same tiled search as for distances, with zero
+    weights and every junction as a seed.
     """
     run = new_run_folder(spark, "componentes")
     seg = usable_segments(aristas, nodos, None)
     und = seg.select("src", "dst").unionByName(reversed_segments(seg).select("src", "dst"))
-    und = und.filter(F.col("src") != F.col("dst")).distinct().persist()
-    ids = nodos.select("id").distinct()
-    ids.select("id", F.col("id").alias("lbl")).write.parquet(f"{run}/etiquetas/ronda=0")
-    frontier = spark.read.parquet(f"{run}/etiquetas/ronda=0")
-    rnd = 0
-    try:
-        while True:
-            rnd += 1
-            offers = frontier.join(und, frontier["id"] == und["src"]).select(F.col("dst").alias("id"), "lbl")
-            best = offers.groupBy("id").agg(F.min("lbl").alias("lbl"))
-            known = spark.read.parquet(f"{run}/etiquetas").groupBy("id").agg(F.min("lbl").alias("known"))
-            improved = best.join(known, "id").filter(F.col("lbl") < F.col("known")).select("id", "lbl")
-            if _write_round(improved, f"{run}/etiquetas/ronda={rnd}") == 0:
-                break
-            frontier = spark.read.parquet(f"{run}/etiquetas/ronda={rnd}")
-    finally:
-        und.unpersist()
-    labels = spark.read.parquet(f"{run}/etiquetas").groupBy("id").agg(F.min("lbl").alias("componente"))
+    und = und.filter(F.col("src") != F.col("dst")).distinct().select("src", "dst", F.lit(0.0).alias("w"))
+    ids = nodos.select(F.col("id").alias("node")).distinct()
+    seeds = ids.select("node", F.col("node").cast("double").alias("d"))
+    labels = least_values(spark, und, seeds, run, tile_size=tile_size).select(
+        F.col("node").alias("nodo_id"), F.col("d").cast("long").alias("componente")
+    )
     sizes = labels.groupBy("componente").agg(F.count(F.lit(1)).alias("tamano"))
-    return labels.join(sizes, "componente").select(F.col("id").alias("nodo_id"), "componente", "tamano")
+    return labels.join(sizes, "componente").select("nodo_id", "componente", "tamano")

@@ -49,9 +49,10 @@ def graph(spark, data_root):
     return spark.read.parquet(f"{folder}/nodos.parquet"), spark.read.parquet(f"{folder}/aristas.parquet"), ids, a
 
 
-def test_shortest_paths(spark, graph):
+@pytest.mark.parametrize("tile_size", [4096, 7])
+def test_shortest_paths(spark, graph, tile_size):
     nodos, aristas, _, a = graph
-    got = {r.nodo_id: r.distancia for r in roads.shortest_paths(spark, nodos, aristas, HUB).collect()}
+    got = {r.nodo_id: r.distancia for r in roads.shortest_paths(spark, nodos, aristas, HUB, tile_size).collect()}
     exp = dijkstra(adjacency(a, "distancia_metros"), HUB)
     assert got.keys() == exp.keys() and all(abs(got[k] - exp[k]) < 1e-6 for k in got)
 
@@ -77,7 +78,8 @@ def test_isochrone_and_reachability(spark, graph):
     assert unreached == ids - set(dijkstra(adjacency(a, None), HUB))
 
 
-def test_components(spark, graph):
+@pytest.mark.parametrize("tile_size", [4096, 5])
+def test_components(spark, graph, tile_size):
     nodos, aristas, ids, a = graph
     parent = {i: i for i in ids}
 
@@ -95,7 +97,7 @@ def test_components(spark, graph):
     for i in ids:
         members.setdefault(find(i), []).append(i)
     exp = {i: (min(m), len(m)) for m in members.values() for i in m}
-    got = {r.nodo_id: (r.componente, r.tamano) for r in roads.road_components(spark, nodos, aristas).collect()}
+    got = {r.nodo_id: (r.componente, r.tamano) for r in roads.road_components(spark, nodos, aristas, tile_size).collect()}
     assert got == exp
 
 
@@ -115,7 +117,8 @@ def test_made_up_graph_with_parallel_segments_self_loops_and_bad_rows(spark):
         ],
         "id long, nodo_origen long, nodo_destino long, distancia_metros double, tiempo_estimado double",
     )
-    got = {r.nodo_id: r.distancia for r in roads.shortest_paths(spark, nodos, aristas, 1).collect()}
-    assert got == {1: 0.0, 2: 3.0, 3: 7.0}
-    comps = {r.nodo_id: (r.componente, r.tamano) for r in roads.road_components(spark, nodos, aristas).collect()}
+    for tile_size in (1, 2, 4096):
+        got = {r.nodo_id: r.distancia for r in roads.shortest_paths(spark, nodos, aristas, 1, tile_size).collect()}
+        assert got == {1: 0.0, 2: 3.0, 3: 7.0}
+    comps = {r.nodo_id: (r.componente, r.tamano) for r in roads.road_components(spark, nodos, aristas, 1).collect()}
     assert comps == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4)}
