@@ -102,7 +102,9 @@ def _set_key(text: Column) -> Column:
     return F.array_sort(trigram_set(text))
 
 
-def fuzzy_customer_match(ventas: DataFrame, clientes: DataFrame, threshold: float = 0.6) -> DataFrame:
+def fuzzy_customer_match(
+    ventas: DataFrame, clientes: DataFrame, threshold: float = 0.6, workdir: str | None = None
+) -> DataFrame:
     """Each copied sale name linked to its most similar registered customer.
 
     Most copied names have a registered name with the very same trigram set
@@ -113,8 +115,18 @@ def fuzzy_customer_match(ventas: DataFrame, clientes: DataFrame, threshold: floa
     distinct pair of texts; registered customers sharing a name are expanded
     afterwards, and the best candidate per sale name is chosen by an aggregate
     (highest similarity, then smallest id), not by sorting all candidates.
+
+    The distinct sale names are written to `workdir` first (a fresh folder
+    under the shared checkpoint root by default): without that barrier the
+    optimizer would push the filters on trigram sets below the distinct and
+    compute the sets once per sale instead of once per name.
     """
-    left = ventas.filter(F.col("cliente_nombre").isNotNull()).select(F.col("cliente_nombre").alias("t")).distinct()
+    from almacen.sources.workspace import new_run_folder
+
+    spark = ventas.sparkSession
+    names = f"{workdir or new_run_folder(spark, 'nombres')}/nombres_venta"
+    ventas.filter(F.col("cliente_nombre").isNotNull()).select(F.col("cliente_nombre").alias("t")).distinct().write.parquet(names)
+    left = spark.read.parquet(names)
     reg = clientes.filter(F.col("nombre").isNotNull()).select("id", "nombre")
     left_keys = left.select("t", _set_key(F.col("t")).alias("s")).filter(F.size("s") > 0)
     reg_keys = reg.select("id", _set_key(F.col("nombre")).alias("s")).filter(F.size("s") > 0)
