@@ -15,7 +15,6 @@ task; only the best k of each block pair leave the task.
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 import pandas as pd
@@ -35,8 +34,8 @@ def _token_sets(texts: DataFrame, key: str, text: str) -> DataFrame:
 def _ordered_prefixes(sets: DataFrame, ranks: DataFrame, threshold: float) -> DataFrame:
     """Each set's tokens in global rarity order, exploded over its prefix.
 
-    Rows: k, g (the set), n (its size), o (ordered tokens), pre (the prefix),
-    pos (1-based position of `token` in the prefix), token.
+    Rows: k, n (the set's size), pre (the prefix), pos (1-based position of
+    `token` in the prefix), token.
     """
     exploded = sets.select("k", F.explode("g").alias("token"))
     ranked = exploded.join(ranks, "token")
@@ -44,7 +43,7 @@ def _ordered_prefixes(sets: DataFrame, ranks: DataFrame, threshold: float) -> Da
     per_set = per_set.select("k", F.transform("_o", lambda e: e["token"]).alias("o"))
     n = F.size("o")
     keep = n - F.ceil(n * F.lit(threshold) - F.lit(_EPS)) + 1
-    with_prefix = per_set.join(sets, "k").select("k", "g", n.alias("n"), "o", F.slice("o", F.lit(1), keep).alias("pre"))
+    with_prefix = per_set.select("k", n.alias("n"), F.slice("o", F.lit(1), keep).alias("pre"))
     return with_prefix.select("*", F.posexplode("pre").alias("pos", "token")).withColumn("pos", F.col("pos") + 1)
 
 
@@ -69,8 +68,8 @@ def similarity_join(left: DataFrame, right: DataFrame, threshold: float, self_jo
     ranks = everything.select(F.explode("g").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     lp = _ordered_prefixes(ls, ranks, threshold)
     rp = lp if self_join else _ordered_prefixes(rs, ranks, threshold)
-    a = lp.select(*[F.col(c).alias(f"{c}_a") for c in ("k", "g", "n", "pre", "pos")], "token")
-    b = rp.select(*[F.col(c).alias(f"{c}_b") for c in ("k", "g", "n", "pre", "pos")], "token")
+    a = lp.select(*[F.col(c).alias(f"{c}_a") for c in ("k", "n", "pre", "pos")], "token")
+    b = rp.select(*[F.col(c).alias(f"{c}_b") for c in ("k", "n", "pre", "pos")], "token")
     cond = [
         a["token"] == b["token"],
         b["n_b"] >= F.ceil(a["n_a"] * t - F.lit(_EPS)),
@@ -82,10 +81,11 @@ def similarity_join(left: DataFrame, right: DataFrame, threshold: float, self_jo
     first_shared = F.size(F.array_intersect(F.slice("pre_a", F.lit(1), F.col("pos_a") - 1), F.col("pre_b"))) == 0
     needed = F.ceil((t / (F.lit(1.0) + t)) * (F.col("n_a") + F.col("n_b")) - F.lit(_EPS))
     reachable = F.lit(1) + F.least(F.col("n_a") - F.col("pos_a"), F.col("n_b") - F.col("pos_b"))
-    cand = j.filter(first_shared & (reachable >= needed))
-    scored = cand.select(
-        F.col("k_a").alias("a"), F.col("k_b").alias("b"), jaccard(F.col("g_a"), F.col("g_b")).alias("similitud")
-    )
+    cand = j.filter(first_shared & (reachable >= needed)).select(F.col("k_a").alias("a"), F.col("k_b").alias("b"))
+    # Only surviving candidates fetch their full trigram sets for verification.
+    ga = ls.select(F.col("k").alias("a"), F.col("g").alias("g_a"))
+    gb = rs.select(F.col("k").alias("b"), F.col("g").alias("g_b"))
+    scored = cand.join(ga, "a").join(gb, "b").select("a", "b", jaccard(F.col("g_a"), F.col("g_b")).alias("similitud"))
     return scored.filter(F.col("similitud") >= t)
 
 
