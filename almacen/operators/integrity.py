@@ -243,3 +243,32 @@ def first_rule_broken(rules: list[tuple[str, Column]]) -> Column:
     for name, broken in rules:
         expr = F.when(broken, F.lit(name)) if expr is None else expr.when(broken, F.lit(name))
     return expr
+
+
+def product_price_history(productos: DataFrame, cambios: DataFrame) -> DataFrame:
+    """Each price change of an existing product with the price it replaced.
+
+    Changes apply in order of fecha_cambio, then id; changes with a NULL price
+    leave the price alone and are not listed.  The first listed change
+    replaces the catalog's stored price.  The previous price comes from a
+    window over each product's own changes, which is sorted and streamed
+    (spilling to disk if needed), not held in memory.
+    """
+    from pyspark.sql import Window
+
+    c = cambios.filter(F.col("precio").isNotNull()).select(
+        "producto_id", F.col("id").alias("cambio_id"), "fecha_cambio", F.col("precio").alias("precio_nuevo")
+    )
+    p = productos.select(F.col("id").alias("producto_id"), F.col("precio").alias("_catalogo"))
+    j = c.join(p, "producto_id")
+    w = Window.partitionBy("producto_id").orderBy("fecha_cambio", "cambio_id")
+    first = F.row_number().over(w) == 1
+    prev = F.when(first, F.col("_catalogo")).otherwise(F.lag("precio_nuevo").over(w))
+    return j.select(
+        "producto_id",
+        "cambio_id",
+        "fecha_cambio",
+        prev.alias("precio_anterior"),
+        "precio_nuevo",
+        (F.col("precio_nuevo") - prev).alias("variacion"),
+    )

@@ -256,3 +256,38 @@ def road_components(spark: SparkSession, nodos: DataFrame, aristas: DataFrame, t
     )
     sizes = labels.groupBy("componente").agg(F.count(F.lit(1)).alias("tamano"))
     return labels.join(sizes, "componente").select("nodo_id", "componente", "tamano")
+
+
+def junction_degree_report(nodos: DataFrame, aristas: DataFrame) -> DataFrame:
+    """In- and out-degree of every junction with its district.
+
+    Counts segments between existing junctions (parallel segments each count,
+    a self-loop counts both ways).  Junctions with no way out (`sin_salida`)
+    or no way in (`sin_entrada`) are dead ends or traps for routing.  Both
+    degrees come from aggregates with map-side partial steps, so a junction
+    with many segments is not gathered in one task.
+    """
+    seg = usable_segments_all(aristas, nodos)
+    out_deg = seg.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("salidas"))
+    in_deg = seg.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("entradas"))
+    n = nodos.select("id", "comuna").dropDuplicates(["id"])
+    j = n.join(out_deg, "id", "left").join(in_deg, "id", "left")
+    salidas = F.coalesce(F.col("salidas"), F.lit(0).cast("long"))
+    entradas = F.coalesce(F.col("entradas"), F.lit(0).cast("long"))
+    return j.select(
+        F.col("id").alias("nodo_id"),
+        "comuna",
+        entradas.alias("entradas"),
+        salidas.alias("salidas"),
+        (salidas == 0).alias("sin_salida"),
+        (entradas == 0).alias("sin_entrada"),
+    )
+
+
+def usable_segments_all(aristas: DataFrame, nodos: DataFrame) -> DataFrame:
+    """Every segment (parallel ones kept) whose two endpoints are existing junctions."""
+    ids = nodos.select("id").distinct()
+    a = aristas.filter(F.col("nodo_origen").isNotNull() & F.col("nodo_destino").isNotNull())
+    a = a.join(ids.select(F.col("id").alias("nodo_origen")), "nodo_origen", "left_semi")
+    a = a.join(ids.select(F.col("id").alias("nodo_destino")), "nodo_destino", "left_semi")
+    return a.select(F.col("nodo_origen").alias("src"), F.col("nodo_destino").alias("dst"))

@@ -66,3 +66,8 @@ def apply_product_changes(spark: SparkSession, folder: str, now: dt.datetime = D
         F.count(F.lit(1)).alias("cambios_sin_producto")
     ).write.parquet(f"{out}/cambios_sin_producto")
     return spark.read.parquet(f"{out}/productos")
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return integrity.product_price_history(s.productos, s.cambios_productos)

@@ -32,3 +32,8 @@ def road_components(spark: SparkSession, folder: str) -> DataFrame:
 def isochrone_minutes(spark: SparkSession, folder: str, origen: int = HUB_NODE, limite: float = 15.0) -> DataFrame:
     s = Store(spark, folder)
     return roads.isochrone_minutes(spark, s.nodos, s.aristas, origen, limite)
+
+
+def junction_degree_report(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return roads.junction_degree_report(s.nodos, s.aristas)
