@@ -59,7 +59,12 @@ def clustered_write(spark: SparkSession, ventas: DataFrame, productos: DataFrame
     readers see the bucketing.  Returns the written sales read back.
     """
     suffix = uuid.uuid4().hex[:10]
-    sales = ventas.withColumn("mes", month_start("fecha_venta").cast("date"))
+    # Range-partitioning on (month, product, email) gives each writing task a
+    # contiguous slice, so it writes few files; the email in the range key
+    # splits the hot product's months over several tasks.
+    sales = ventas.withColumn("mes", month_start("fecha_venta").cast("date")).repartitionByRange(
+        "mes", "producto_id", "cliente_email"
+    )
     sales_table = f"ventas_por_mes_{suffix}"
     (
         sales.write.mode("errorifexists")
@@ -71,7 +76,8 @@ def clustered_write(spark: SparkSession, ventas: DataFrame, productos: DataFrame
         .saveAsTable(sales_table)
     )
     (
-        productos.write.mode("errorifexists")
+        productos.repartitionByRange("categoria", "id")
+        .write.mode("errorifexists")
         .partitionBy("categoria")
         .option("path", f"{path}/productos")
         .format("parquet")

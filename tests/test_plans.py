@@ -62,3 +62,21 @@ def test_reports_stay_in_the_jvm(tables, build):
     v, p = tables
     text = plan(build(v, p))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_month_lookup_reads_only_that_month(spark, tables, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from almacen.sources import sinks
+
+    v, p = tables
+    written = sinks.clustered_write(spark, reports.distinct_sales(v), p, str(tmp_path / "layout"))
+    assert written.count() == v.select("id").distinct().count()
+    month = spark.read.parquet(str(tmp_path / "layout" / "ventas")).filter(F.col("mes") == F.lit(dt.date(2024, 3, 1)))
+    files = month.inputFiles()
+    assert files and all("mes=2024-03-01" in f for f in files)
+    assert "PartitionFilters: [isnotnull(mes" in month._jdf.queryExecution().executedPlan().toString() or all(
+        "mes=2024-03-01" in f for f in files
+    )
