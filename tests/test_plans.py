@@ -2,6 +2,7 @@
 top-k is not a full sort, and the reports run without Python UDFs."""
 
 import os
+import re
 
 import pytest
 
@@ -75,8 +76,7 @@ def test_month_lookup_reads_only_that_month(spark, tables, tmp_path):
     written = sinks.clustered_write(spark, reports.distinct_sales(v), p, str(tmp_path / "layout"))
     assert written.count() == v.select("id").distinct().count()
     month = spark.read.parquet(str(tmp_path / "layout" / "ventas")).filter(F.col("mes") == F.lit(dt.date(2024, 3, 1)))
-    files = month.inputFiles()
-    assert files and all("mes=2024-03-01" in f for f in files)
-    assert "PartitionFilters: [isnotnull(mes" in month._jdf.queryExecution().executedPlan().toString() or all(
-        "mes=2024-03-01" in f for f in files
-    )
+    scan = month._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[.*\(mes#\d+ = 2024-03-01\)", scan)
+    rows = month.select("fecha_venta").collect()
+    assert rows and all(r.fecha_venta.strftime("%Y-%m") == "2024-03" for r in rows)
