@@ -140,21 +140,14 @@ def sales_detail(ventas: DataFrame, productos: DataFrame) -> DataFrame:
 def _sales_by_product_and_email(ventas: DataFrame) -> DataFrame:
     """Sales pre-aggregated to (producto_id, cliente_email).
 
-    One shuffle does both the deduplication and the pre-aggregation: rows are
-    hash-partitioned on (producto_id, cliente_email), which also clusters every
-    copy of an id together, so the id-level and the pair-level aggregates run
-    in the same stage.  The hot product is spread over its customers' emails,
-    and the later join to products sees at most one row per pair.
+    Copies are removed first by a hash aggregate on the sale id (unique per
+    sale, so no task gets more than its share); the pair-level aggregate then
+    combines map-side before its shuffle, so a hot product or a hot customer
+    reaches the shuffle as one partial row per task.  The join to products
+    that follows sees at most one row per pair.
     """
-    s = ventas.filter(F.col("producto_id").isNotNull()).select(
-        "id", "producto_id", "cliente_email", "cantidad", "total"
-    )
-    per_sale = (
-        s.repartition("producto_id", "cliente_email")
-        .groupBy("producto_id", "cliente_email", "id")
-        .agg(F.first("cantidad").alias("cantidad"), F.first("total").alias("total"))
-    )
-    return per_sale.groupBy("producto_id", "cliente_email").agg(
+    s = distinct_sales(ventas.filter(F.col("producto_id").isNotNull()))
+    return s.groupBy("producto_id", "cliente_email").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("cantidad").cast("long")).alias("unidades"),
         F.sum("total").alias("ingresos"),
@@ -307,23 +300,13 @@ def sales_totals(ventas: DataFrame, productos: DataFrame) -> DataFrame:
 def customer_purchase_summary(ventas: DataFrame) -> DataFrame:
     """Purchase history per copied customer email (exact text; NULL emails left out).
 
-    Deduplication and the per-email aggregate share one shuffle on the email:
-    copies of an id carry the same email, so they land in the same task.
+    Copies are removed by the sale id, then every measure aggregates map-side
+    before shuffling; the distinct product count is planned as an aggregate on
+    (email, product) followed by one on the email, so a customer with a huge
+    share of the sales is never gathered into one task.
     """
-    s = ventas.filter(F.col("cliente_email").isNotNull()).select(
-        "id", "cliente_email", "cantidad", "total", "fecha_venta", "producto_id"
-    )
-    per_sale = (
-        s.repartition("cliente_email")
-        .groupBy("cliente_email", "id")
-        .agg(
-            F.first("cantidad").alias("cantidad"),
-            F.first("total").alias("total"),
-            F.first("fecha_venta").alias("fecha_venta"),
-            F.first("producto_id").alias("producto_id"),
-        )
-    )
-    return per_sale.groupBy("cliente_email").agg(
+    s = distinct_sales(ventas.filter(F.col("cliente_email").isNotNull()))
+    return s.groupBy("cliente_email").agg(
         F.count(F.lit(1)).alias("ventas"),
         F.sum(F.col("cantidad").cast("long")).alias("unidades"),
         money_sum("total").alias("gasto"),
@@ -391,11 +374,10 @@ def normalized_email(c: Column) -> Column:
 
 def customer_email_reconciliation(ventas: DataFrame, clientes: DataFrame) -> DataFrame:
     """Sale emails (trimmed, lower-cased) that match no registered customer email."""
-    s = ventas.filter(F.col("cliente_email").isNotNull()).select(
+    s = distinct_sales(ventas.filter(F.col("cliente_email").isNotNull())).select(
         "id", normalized_email(F.col("cliente_email")).alias("email"), "fecha_venta"
     )
-    per_sale = s.repartition("email").groupBy("email", "id").agg(F.first("fecha_venta").alias("fecha_venta"))
-    per_email = per_sale.groupBy("email").agg(
+    per_email = s.groupBy("email").agg(
         F.count(F.lit(1)).alias("ventas"),
         F.min("fecha_venta").alias("primera"),
         F.max("fecha_venta").alias("ultima"),

@@ -35,12 +35,12 @@ def test_product_lookup_filter_reaches_the_scan(tables):
     assert "EqualTo(producto_id,1)" in plan(reports.sales_for_product(v, 1))
 
 
-def test_summary_reads_only_needed_columns_and_shuffles_sales_once(tables):
+def test_summary_reads_only_needed_columns_and_pre_aggregates(tables):
     v, p = tables
     text = plan(reports.category_sales_summary(v, p))
     assert "cliente_nombre" not in text and "fecha_venta" not in text
-    # Deduplication and pre-aggregation share the (producto_id, cliente_email) shuffle.
-    assert "hashpartitioning(id#" not in text
+    # No shuffle ships raw rows by a business key: every exchange follows a partial aggregate.
+    assert "REPARTITION_BY_COL" not in text
 
 
 def test_top_products_is_a_top_k(tables):
