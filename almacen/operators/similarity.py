@@ -185,18 +185,22 @@ def _top_k_in_block_pairs(k: int):
                 q = np.asarray(list(qv), dtype=np.float64)
                 c = np.asarray(list(cv), dtype=np.float64)
                 sims = (q @ c.T) / np.outer(np.linalg.norm(q, axis=1), np.linalg.norm(c, axis=1))
-                for r in range(len(qids)):
-                    row = sims[r]
-                    mask = cids != qids[r]
-                    ids_r = cids[mask]
-                    s_r = row[mask]
-                    if len(ids_r) == 0:
-                        continue
-                    order = np.lexsort((ids_r, -s_r))[:k]
-                    out_q.extend([qids[r]] * len(order))
-                    out_n.extend(ids_r[order].tolist())
-                    out_s.extend(s_r[order].tolist())
-            yield pd.DataFrame({"id": np.asarray(out_q, dtype=np.int64), "vecino_id": np.asarray(out_n, dtype=np.int64), "similitud": np.asarray(out_s, dtype=np.float64)})
+                # A vector is never its own neighbour: push it past every real candidate.
+                self_hit = qids[:, None] == cids[None, :]
+                sims[self_hit] = -np.inf
+                ids = np.broadcast_to(cids, sims.shape)
+                # Per row: similarity descending, then smaller id; keep the first k.
+                order = np.lexsort((ids, -sims), axis=1)[:, :k]
+                top_s = np.take_along_axis(sims, order, axis=1)
+                top_n = np.take_along_axis(ids, order, axis=1)
+                keep = np.isfinite(top_s)
+                out_q.append(np.broadcast_to(qids[:, None], top_s.shape)[keep])
+                out_n.append(top_n[keep])
+                out_s.append(top_s[keep])
+            if out_q:
+                yield pd.DataFrame(
+                    {"id": np.concatenate(out_q), "vecino_id": np.concatenate(out_n), "similitud": np.concatenate(out_s)}
+                )
 
     return run
 

@@ -2,14 +2,17 @@
 quarantine of rejected rows with the rule each broke, then publish the report
 views.
 
-Every loader overwrites its output folder, so a rerun replaces the tables
-instead of appending to them.  The tables are written once and read back, so
-later steps start from the written files, not from a re-run of the lineage.
+Every load writes a new snapshot folder per table under the output folder
+and returns it, so a rerun replaces the current tables (the newest snapshot)
+instead of appending to them, and nothing already stored is deleted.  The
+tables are written once and read back, so later steps start from the written
+files, not from a re-run of the lineage.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,19 +52,26 @@ def _split_and_write(
     out: str,
     quarantine: bool,
 ) -> tuple[DataFrame, DataFrame]:
-    """Write rows with NULL `regla` as the table and the rest as its quarantine."""
+    """Write rows with NULL `regla` as the table and the rest as its quarantine.
+
+    Both go to new snapshot folders (`<out>/<table>/<snapshot>`); a folder
+    that already exists is never written into.
+    """
+    snapshot = f"carga-{dt.datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+    table_path = f"{out}/{spec.name}/{snapshot}"
+    quarantine_path = f"{out}/cuarentena/{spec.name}/{snapshot}"
     flagged = flagged.persist()
     try:
         rejected = flagged.filter(F.col("regla").isNotNull())
         if not quarantine and rejected.limit(1).count() > 0:
             raise RejectedRows(f"{spec.name}: rows break the declared rules and quarantine is off")
-        conform(flagged.filter(F.col("regla").isNull()), spec).write.mode("overwrite").parquet(f"{out}/{spec.name}")
+        conform(flagged.filter(F.col("regla").isNull()), spec).write.mode("errorifexists").parquet(table_path)
         if quarantine:
-            rejected.select(*spec.names, "regla").write.mode("overwrite").parquet(f"{out}/cuarentena/{spec.name}")
+            rejected.select(*spec.names, "regla").write.mode("errorifexists").parquet(quarantine_path)
     finally:
         flagged.unpersist()
-    accepted = spark.read.parquet(f"{out}/{spec.name}")
-    q = spark.read.parquet(f"{out}/cuarentena/{spec.name}") if quarantine else None
+    accepted = spark.read.parquet(table_path)
+    q = spark.read.parquet(quarantine_path) if quarantine else None
     return accepted, q
 
 

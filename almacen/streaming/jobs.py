@@ -3,9 +3,10 @@
 Sources are file streams read with the declared schema, in arrival (file)
 order.  Every job keeps its progress in a checkpoint folder, so a stop and a
 restart continue where the previous run ended.  Sinks are idempotent: a
-micro-batch writes to its own `lote=<batch id>` folder in overwrite mode, and
-whole-result sinks rewrite the full result, so a batch replayed after a
-failure replaces what it wrote instead of duplicating it.
+micro-batch writes to its own `lote=<batch id>` folder in overwrite mode (a
+batch replayed after a failure replaces what that batch wrote instead of
+duplicating it), and whole-result sinks write each batch's full result to
+its own folder, the newest being the current result.
 
 Repeated deliveries of a sale id are removed by the stream's own
 deduplication state (ids have no event-time bound on how late a copy can
@@ -53,11 +54,18 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 def _overwrite_result(path: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/lote={batch_id}")
 
     return sink
 
 
+def _latest_result(spark: SparkSession, path: str) -> DataFrame:
+    """The full result written by the newest batch of a whole-result sink."""
+    all_batches = spark.read.parquet(path)
+    newest = all_batches.agg(F.max("lote").alias("lote"))
+    return all_batches.join(F.broadcast(newest), "lote").drop("lote")
+
+
 def _per_batch(path: str, transform=None):
     def sink(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
@@ -80,7 +88,7 @@ def monthly_sales_stream(spark: SparkSession, source: str, run: str, files_per_b
         agg.writeStream.outputMode("complete").foreachBatch(_overwrite_result(f"{run}/ventas_por_mes")),
         f"{run}/checkpoint",
     )
-    return spark.read.parquet(f"{run}/ventas_por_mes")
+    return _latest_result(spark, f"{run}/ventas_por_mes")
 
 
 def category_sales_stream(
@@ -106,7 +114,7 @@ def category_sales_stream(
         grain.writeStream.outputMode("complete").foreachBatch(_overwrite_result(f"{run}/por_cliente")),
         f"{run}/checkpoint",
     )
-    g = spark.read.parquet(f"{run}/por_cliente")
+    g = _latest_result(spark, f"{run}/por_cliente")
     agg = g.groupBy("categoria").agg(
         F.sum("n").cast("long").alias("total_ventas"),
         F.sum("unidades").cast("long").alias("unidades_vendidas"),
