@@ -42,5 +42,5 @@ def thousands_money_text(x: Column) -> Column:
 
 
 def two_decimals_text(x: Column) -> Column:
-    """A number as text with exactly two decimals and no separators."""
-    return F.format_string("%.2f", x)
+    """A number as text with exactly two decimals and no separators; NULL stays NULL."""
+    return F.when(x.isNotNull(), F.format_string("%.2f", x))

@@ -89,6 +89,7 @@ def test_empty_tables(spark):
     assert reports.category_sales_summary(v, p).count() == 0
     t = reports.sales_totals(v, p).collect()[0]
     assert (t.ventas, float(t.ingresos), t.ticket_promedio) == (0, 0.0, None)
+    assert (t.ingresos_texto, t.ticket_texto) == ("0.00", None)
     h = explore.price_histogram(p).collect()
     assert len(h) == 15 and h[0].desde == 0.0 and h[-1].hasta == 1.0
     d = reports.dashboard(v, p, T0.date()).collect()[0]
