@@ -93,6 +93,13 @@ def append_rows(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists on the file system Spark writes to."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def snapshot_export(spark: SparkSession, tables: dict[str, DataFrame], root: str, stamp: str | None = None) -> DataFrame:
     """Back up every table under `root/stamp/<table>`; return (tabla, filas).
 
@@ -100,6 +107,8 @@ def snapshot_export(spark: SparkSession, tables: dict[str, DataFrame], root: str
     instead, so a later backup cannot overwrite an earlier one.
     """
     stamp = stamp or dt.datetime.now().strftime("%Y%m%d_%H%M%S")
+    if path_exists(spark, f"{root}/{stamp}"):
+        raise FileExistsError(f"a backup stamped {stamp} already exists under {root}")
     manifest = None
     for name, df in tables.items():
         target = f"{root}/{stamp}/{name}"

@@ -88,3 +88,14 @@ def test_customer_loader_keeps_first_email_and_every_null(spark, tmp_path):
     again, _ = loading.load_clientes(spark, clientes, str(tmp_path / "b"), existing=ok)
     assert again.count() == ok.count()
     assert again.filter(F.col("email").isNull()).count() == 2
+
+
+def test_backup_refuses_an_existing_stamp(spark, productos, tmp_path):
+    from almacen.sources import sinks
+
+    manifest = sinks.snapshot_export(spark, {"productos": productos}, str(tmp_path), "20240131_235959").collect()
+    assert [(r.tabla, r.filas) for r in manifest] == [("productos", 7)]
+    back = spark.read.parquet(str(tmp_path / "20240131_235959" / "productos"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, productos.collect()))
+    with pytest.raises(FileExistsError):
+        sinks.snapshot_export(spark, {"clientes": productos}, str(tmp_path), "20240131_235959")
