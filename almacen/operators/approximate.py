@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almacen.operators.reports import sales_per_product
@@ -47,8 +47,6 @@ def approx_top_products(ventas: DataFrame, k: int = 10) -> DataFrame:
     top = per.select("producto_id", F.col("total_vendido").alias("unidades_aprox")).orderBy(
         F.desc_nulls_last("unidades_aprox"), F.asc("producto_id")
     ).limit(k)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.desc_nulls_last("unidades_aprox"), F.asc("producto_id"))
     # The window runs over the k rows left after the top-k.
     return top.select(F.row_number().over(w).cast("int").alias("rango"), "producto_id", "unidades_aprox").orderBy("rango")

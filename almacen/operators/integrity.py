@@ -254,8 +254,6 @@ def product_price_history(productos: DataFrame, cambios: DataFrame) -> DataFrame
     window over each product's own changes, which is sorted and streamed
     (spilling to disk if needed), not held in memory.
     """
-    from pyspark.sql import Window
-
     c = cambios.filter(F.col("precio").isNotNull()).select(
         "producto_id", F.col("id").alias("cambio_id"), "fecha_cambio", F.col("precio").alias("precio_nuevo")
     )

@@ -14,7 +14,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almacen.functions.columns import mean_from_exact_sum, money_sum, month_start
+from almacen.functions.columns import (
+    mean_from_exact_sum,
+    money_sum,
+    month_start,
+    thousands_money_text,
+    two_decimals_text,
+)
 
 SALE_COLUMNS = [
     "id",
@@ -278,8 +284,6 @@ def dashboard(ventas: DataFrame, productos: DataFrame, as_of: dt.date | None = N
 
 def sales_totals(ventas: DataFrame, productos: DataFrame) -> DataFrame:
     """Sale count, revenue and mean ticket over sales with a known product."""
-    from almacen.functions.columns import thousands_money_text, two_decimals_text
-
     d = sales_detail(ventas, productos)
     agg = d.agg(
         F.count(F.lit(1)).alias("ventas"),
