@@ -5,10 +5,28 @@ All are built-in Spark expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal without time zone.
+
+    A Python datetime handed to `lit` becomes a zoned timestamp and would
+    shift with the session time zone when cast; going through its text keeps
+    the wall-clock value whatever the session zone is.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if isinstance(value, dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    else:
+        text = value.isoformat()
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def month_start(ts: Column | str) -> Column:
     """First day of the month at 00:00, as a timestamp without time zone.
 

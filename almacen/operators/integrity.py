@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almacen.functions.columns import ntz_literal
 from almacen.schemas import NOW, TABLES, TableSpec
 
 
@@ -131,7 +132,7 @@ def apply_defaults(df: DataFrame, spec: TableSpec, now) -> DataFrame:
         if c.name in df.columns:
             cols.append(F.col(c.name).cast(c.dtype).alias(c.name))
         elif c.default is NOW:
-            cols.append(F.lit(now).cast(c.dtype).alias(c.name))
+            cols.append(ntz_literal(now).cast(c.dtype).alias(c.name))
         elif c.default is not None:
             cols.append(F.lit(c.default).cast(c.dtype).alias(c.name))
         else:
@@ -194,7 +195,7 @@ def update_with_audit(productos: DataFrame, changed_ids: DataFrame, now) -> Data
     j = productos.join(ids, productos["id"] == ids["_cid"], "left")
     return j.select(
         "id",
-        F.when(F.col("_cid").isNotNull(), F.lit(now).cast("timestamp_ntz"))
+        F.when(F.col("_cid").isNotNull(), ntz_literal(now))
         .otherwise(F.col("fecha_actualizacion"))
         .alias("fecha_actualizacion"),
     )
@@ -226,7 +227,7 @@ def apply_product_changes(productos: DataFrame, cambios: DataFrame, now) -> Data
         if c in CHANGE_COLUMNS:
             out.append(F.coalesce(F.col(f"_nuevo_{c}"), F.col(c)).alias(c))
         elif c == "fecha_actualizacion":
-            out.append(F.when(touched, F.lit(now).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c))
+            out.append(F.when(touched, ntz_literal(now)).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
     return j.select(*out)

@@ -18,6 +18,7 @@ from almacen.functions.columns import (
     mean_from_exact_sum,
     money_sum,
     month_start,
+    ntz_literal,
     thousands_money_text,
     two_decimals_text,
 )
@@ -64,7 +65,7 @@ def sales_in_period(ventas: DataFrame, desde: dt.datetime, hasta: dt.datetime) -
     """All sales with desde <= fecha_venta < hasta, by the sale's own date."""
     ts = F.col("fecha_venta")
     return distinct_sales(
-        ventas.filter((ts >= F.lit(desde).cast("timestamp_ntz")) & (ts < F.lit(hasta).cast("timestamp_ntz")))
+        ventas.filter((ts >= ntz_literal(desde)) & (ts < ntz_literal(hasta)))
     )
 
 
@@ -278,7 +279,7 @@ def dashboard(ventas: DataFrame, productos: DataFrame, as_of: dt.date | None = N
     top = ranked.agg(F.array_sort(F.collect_list("e")).alias("es")).select(
         F.transform("es", lambda e: e["v"]).alias("top_productos")
     )
-    generado = F.localtimestamp() if now is None else F.lit(now).cast("timestamp_ntz")
+    generado = F.localtimestamp() if now is None else ntz_literal(now)
     return months.join(top, how="cross").select("ventas_por_mes", "top_productos", generado.alias("generado"))
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almacen.functions.columns import ntz_literal
 from almacen.operators import approximate, explore, reports
 from almacen.schemas import STORE_TABLES
 from almacen.sources import sinks
@@ -60,7 +61,7 @@ def _manifest(spark: SparkSession, written: dict[str, str], generado: dt.datetim
         row = reader(path).agg(F.count(F.lit(1)).alias("filas")).select(
             F.lit(name).alias("documento"),
             "filas",
-            F.lit(generado).cast("timestamp_ntz").alias("generado"),
+            ntz_literal(generado).alias("generado"),
             F.lit(path).alias("ruta"),
         )
         out = row if out is None else out.unionByName(row)

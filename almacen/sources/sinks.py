@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from almacen.functions.columns import month_start
+from almacen.functions.columns import month_start, ntz_literal
 
 ISO_TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -40,7 +40,7 @@ def json_export(spark: SparkSession, report: DataFrame, path: str, now: dt.datet
     write_json_lines(report.observe(obs, F.count(F.lit(1)).alias("filas")), f"{path}/filas")
     filas = obs.get["filas"]
     manifest = spark.range(1).select(
-        F.lit(generado).cast("timestamp_ntz").alias("generado"), F.lit(filas).cast("long").alias("filas")
+        ntz_literal(generado).alias("generado"), F.lit(filas).cast("long").alias("filas")
     )
     write_json_lines(manifest, f"{path}/manifiesto")
     return spark.read.schema(report.schema).option("timestampNTZFormat", ISO_TS).json(f"{path}/filas")

@@ -143,3 +143,27 @@ def test_serial_ids_do_not_depend_on_partitioning(spark):
     a = {r.id: r.nuevo_id for r in integrity.assign_serial_ids(df.repartition(1), order, 10).collect()}
     b = {r.id: r.nuevo_id for r in integrity.assign_serial_ids(df.repartition(13), order, 10).collect()}
     assert a == b and sorted(a.values()) == list(range(11, 511))
+
+
+@pytest.mark.parametrize("zone", ["America/Santiago", "Asia/Tokyo"])
+def test_time_parameters_do_not_shift_with_the_session_zone(spark, zone):
+    v = sales(
+        spark,
+        [
+            (1, 1, 1, "1.00", dt.datetime(2024, 3, 1, 0, 0, 0), "a"),
+            (2, 1, 1, "1.00", dt.datetime(2024, 2, 29, 23, 59, 59), "a"),
+            (3, 1, 1, "1.00", dt.datetime(2024, 3, 31, 23, 59, 59), "a"),
+            (4, 1, 1, "1.00", dt.datetime(2024, 4, 1, 0, 0, 0), "a"),
+        ],
+    )
+    p = products(spark, [(1, "A", "1.00", 1)])
+    now = dt.datetime(2025, 1, 1, 12, 30)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = sorted(r.id for r in reports.sales_in_period(v, dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)).collect())
+        stamped = integrity.update_with_audit(p, spark.createDataFrame([(1,)], "producto_id long"), now).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [1, 3]
+    assert stamped[0].fecha_actualizacion == now
