@@ -23,6 +23,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -35,27 +36,15 @@ from almacen.llm.components import connected_components
 
 NGRAM = 5
 THRESHOLD = Fraction(3, 4)
-# An n-gram is frequent from this many documents on, or more if the table of frequent ones would overflow.
-FREQUENT = 24
-FREQUENT_BITS = 27
-MOST_FREQUENT = 1 << 23
-KEPT_WORDS = 500_000
+# N-grams are shared from 2 documents on and frequent from 32 on, or from a higher power of two if a table would overflow.
+SHARED_LEVEL, FREQUENT_LEVEL = 1, 5
+TABLE_BITS = 27
+MOST_MARKED = 1 << 24
 MEMBERS_PER_TASK = 512
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        h = self[word] = xxhash.xxh3_64_intdigest(word)
-        return h
-
-
-_words = _WordHashes()
-
-
 def _mixed(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return h ^ (h >> np.uint64(32))
@@ -70,7 +59,7 @@ def ngram_set(text: str) -> np.ndarray:
     words = text.encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    h = np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
+    h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     size = min(NGRAM, len(words))
     count = len(words) - size + 1
     total = np.full(count, size, np.uint64)
@@ -94,13 +83,28 @@ def _cut(order: np.ndarray, buckets: int) -> np.ndarray:
     return np.searchsorted(order, np.arange(buckets + 1))
 
 
-def frequent_ngrams(documents: DataFrame, buckets: int) -> np.ndarray:
-    """A bit table, of fixed size, that marks the n-grams found in many documents.
+class Frequencies(NamedTuple):
+    """Bit tables, of fixed size, that mark the n-grams found in several and in many documents.
 
-    All n-grams of all documents are counted.  An unmarked n-gram is rare; a
-    rare one may be marked by chance, which costs time but loses nothing.
+    An n-gram without a mark is in fewer documents.  One may be marked by
+    chance, which costs time but loses nothing.
     """
 
+    shared: np.ndarray
+    frequent: np.ndarray
+    single: bool  # whether an n-gram that is not marked as shared is in one document only
+
+    def ranks(self, ngrams: np.ndarray, buckets: int) -> np.ndarray:
+        """0 for n-grams of a single document, 1 for rare, 2 for frequent ones."""
+        slots = _slots((_mixed(ngrams) >> np.uint64(32)).astype(np.uint32), _buckets(ngrams, buckets))
+        at, bit = slots >> 3, (slots & 7).astype(np.uint8)
+        shared = (self.shared[at] >> bit) & 1 if self.single else np.ones(len(ngrams), np.uint8)
+        return shared + (shared & (self.frequent[at] >> bit))
+
+
+def ngram_frequencies(documents: DataFrame, buckets: int) -> Frequencies:
+    """Counts every n-gram of every document."""
+
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [ngram_set(text) for text in batch["text"]]
@@ -119,23 +123,27 @@ def frequent_ngrams(documents: DataFrame, buckets: int) -> np.ndarray:
                 found.setdefault(bucket, []).append(_unpacked(data))
         for bucket in list(found):
             values, counts = np.unique(np.concatenate(found.pop(bucket)), return_counts=True)
-            often = counts >= FREQUENT
-            slots = _slots(values[often], bucket)
-            yield pd.DataFrame({"slot": slots, "n": counts[often]}).astype("int64")
+            levels = np.frexp(counts)[1] - 1  # of n documents, the power of two in n
+            found_levels = [level for level in np.unique(levels).tolist() if level >= SHARED_LEVEL]
+            slots = [_slots(values[levels == level], bucket).astype(np.uint32) for level in found_levels]
+            if slots:
+                yield pd.DataFrame({"level": found_levels, "n": list(map(len, slots)), "slots": [x.tobytes() for x in slots]})
 
     parts = documents.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(spread, "bucket int, data binary")
-    often = stored(parts.repartition(buckets, "bucket").mapInPandas(count, "slot long, n long"), "frequent")
-    sizes = often.groupBy(F.floor(F.log2("n")).alias("size")).count().orderBy(F.desc("size")).collect()
-    least, total = math.log2(FREQUENT), 0
-    for row in sizes:
-        total += row["count"]
-        if total > MOST_FREQUENT:
-            least = row["size"] + 1
-            break
-    table = np.zeros(1 << FREQUENT_BITS >> 3, np.uint8)
-    slots = often.filter(F.log2("n") >= least).select("slot").distinct().toPandas()["slot"].to_numpy(np.int64)
-    np.bitwise_or.at(table, slots >> 3, (1 << (slots & 7)).astype(np.uint8))
-    return table
+    counted = stored(parts.repartition(buckets, "bucket").mapInPandas(count, "level int, n long, slots binary"), "frequencies")
+    sizes = {row["level"]: row["n"] for row in counted.groupBy("level").agg(F.sum("n").alias("n")).collect()}
+    total, lowest = 0, max(sizes, default=0) + 1
+    while lowest > SHARED_LEVEL and total + sizes.get(lowest - 1, 0) <= MOST_MARKED:
+        lowest -= 1
+        total += sizes.get(lowest, 0)
+
+    def table(least: int) -> np.ndarray:
+        marks = np.zeros(1 << TABLE_BITS, bool)
+        for row in counted.filter(F.col("level") >= least).select("slots").toLocalIterator():
+            marks[np.frombuffer(row["slots"], np.uint32)] = True
+        return np.packbits(marks, bitorder="little")
+
+    return Frequencies(table(lowest), table(max(lowest, FREQUENT_LEVEL)), lowest == SHARED_LEVEL)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -151,43 +159,44 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 def _slots(low: np.ndarray, bucket: int | np.ndarray) -> np.ndarray:
     mixed = _mixed(low.astype(np.uint64) + (np.asarray(bucket, np.uint64) << np.uint64(32)))
-    return (mixed >> np.uint64(64 - FREQUENT_BITS)).astype(np.int64)
+    return (mixed >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
-def index_keys(ngrams: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Keys of a set: sets of the threshold similarity share at least one.
+def index_keys(ngrams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Keys of a set: different sets of the threshold similarity share at least one.
 
-    `frequent` says which n-grams are frequent.  With t the threshold, a
-    similar set lacks at most (1 - t) |A| n-grams of A, and the two differ in at
-    most (1 - t) |A| / t in all.  If they share no rare n-gram, each rare one is
-    such a difference, and every further difference parts at most one pair of
+    `ranks` says whether an n-gram is of a single document (0), rare (1) or
+    frequent (2).  With t the threshold, a similar set lacks at most
+    (1 - t) |A| n-grams of A, and the two differ in at most (1 - t) |A| / t in
+    all.  If they share no rare n-gram, each one that is not frequent is such a
+    difference, and every further difference parts at most one pair of
     neighbours among the shared frequent ones.
     """
     size = len(ngrams)
     lacking = size - math.ceil(THRESHOLD * size)
-    rare, often = ngrams[~frequent], ngrams[frequent]
-    keys = rare[: lacking + 1]
-    if len(rare) <= lacking and len(often) > 1:
-        apart = math.floor((1 - THRESHOLD) * size / THRESHOLD) - len(rare)
-        extended = often[: lacking - len(rare) + apart + 2]
+    single, rare, often = (ngrams[ranks == rank] for rank in range(3))
+    keys = rare[: max(0, lacking + 1 - len(single))]
+    unshared = size - len(often)
+    if unshared <= lacking and len(often) > 1:
+        apart = math.floor((1 - THRESHOLD) * size / THRESHOLD) - unshared
+        extended = often[: lacking - unshared + apart + 2]
         keys = np.r_[keys, _mixed(extended[:-1] * _MIX[0] + extended[1:] * _MIX[1])]
     return keys
 
 
-def key_groups(documents: DataFrame, buckets: int, table: np.ndarray) -> DataFrame:
+def key_groups(documents: DataFrame, buckets: int, frequencies: Frequencies) -> DataFrame:
     """(group, members): the ids of the different sets that share a key, ascending; equal groups once."""
-    shared = documents.sparkSession.sparkContext.broadcast(table)
+    shared = documents.sparkSession.sparkContext.broadcast(frequencies)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        marks = shared.value
+        frequencies = shared.value
         for batch in batches:
             sets = {set_id(s): s for s in map(ngram_set, batch["text"]) if len(s)}
             if not sets:
                 continue
             keys, owners = [], []
             for own, ngrams in sets.items():
-                slots = _slots((_mixed(ngrams) >> np.uint64(32)).astype(np.uint32), _buckets(ngrams, buckets))
-                found = index_keys(ngrams, (marks[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool))
+                found = index_keys(ngrams, frequencies.ranks(ngrams, buckets))
                 keys.append(found)
                 owners.append(np.full(len(found), own))
             key, owner = np.concatenate(keys), np.concatenate(owners)
@@ -243,29 +252,22 @@ def verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFra
     to = pairs.join(partners, "a").select(F.col("b").alias("set_id"), F.struct("a", F.pmod(F.xxhash64("b"), F.col("tasks")).cast("int").alias("task")).alias("to"))
     own = partners.select("a", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task")).select(F.col("a").alias("set_id"), F.struct("a", "task").alias("to"))
     sent = to.unionByName(own).groupBy("set_id").agg(F.collect_list("to").alias("to")).join(sets.select("set_id", F.col("first_doc").alias("doc_id")), "set_id")
-    fields = "a long, task int, b long, ngrams binary"
-
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for text, own_id, places in zip(batch["text"], batch["set_id"], batch["to"]):
-                ngrams = ngram_set(text)
-                if set_id(ngrams) == own_id:
-                    yield pd.DataFrame([(p["a"], p["task"], own_id, ngrams.tobytes()) for p in places], columns=["a", "task", "b", "ngrams"])
-
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place, first = None, np.empty(0, np.uint64)
         for batch in batches:
             links = []
-            for a, task, b, data in zip(batch["a"], batch["task"], batch["b"], batch["ngrams"]):
-                ngrams = np.frombuffer(data, np.uint64)
-                if (a, task) != place:
+            for a, task, b, text in zip(batch["a"], batch["task"], batch["b"], batch["text"]):
+                ngrams = ngram_set(text)
+                if set_id(ngrams) != b:  # another row with the same id
+                    continue
+                if a == b:
                     place, first = (a, task), ngrams
-                elif a != b and similar(first, ngrams):
+                elif place == (a, task) and similar(first, ngrams):
                     links.append((a, b))
             yield pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
-    read_again = documents.select("doc_id", "text").join(sent, "doc_id").select("text", "set_id", "to")
-    met = read_again.mapInPandas(send, fields).repartition("a", "task").sortWithinPartitions("a", "task", F.col("a") != F.col("b"))
+    placed = documents.select("doc_id", "text").join(sent, "doc_id").select(F.explode("to").alias("to"), F.col("set_id").alias("b"), "text")
+    met = placed.select("to.*", "b", "text").repartition("a", "task").sortWithinPartitions("a", "task", F.col("a") != F.col("b"))
     return met.mapInPandas(compare, "a long, b long").distinct()
 
 
@@ -289,7 +291,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     profiles = stored(texts.mapInPandas(profile, f"doc_id {kind}, n_shingles long, set_id long"), "shingles")
     sets = profiles.filter("doc_id is not null and n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("n"))
-    groups = stored(key_groups(documents, buckets, frequent_ngrams(documents, buckets)), "groups")
+    groups = stored(key_groups(documents, buckets, ngram_frequencies(documents, buckets)), "groups")
 
     first = stored(groups.select(F.get("members", 0).alias("a"), F.explode(F.slice("members", F.lit(2), F.size("members"))).alias("b")).distinct(), "pairs")
     links = stored(verified(first, documents, sets), "links")
