@@ -122,7 +122,7 @@ def find_blocks(documents: DataFrame, wanted: Sequence[Template]) -> DataFrame:
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = BlockIndex(wanted, frequency)
-        for batch in batches:
+        for batch in filter(len, batches):
             counts, blocks = [], []
             for text in batch["text"]:
                 words = words_of(text)

@@ -63,7 +63,7 @@ def document_statistics(documents: DataFrame) -> DataFrame:
     """doc_id and stats of every document; a null text counts as empty."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in filter(len, batches):
             yield pd.DataFrame({"doc_id": batch["doc_id"], "stats": [statistics(text) for text in batch["text"]]})
 
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -104,7 +104,8 @@ def _summed(rows: DataFrame, kernel: Kernel) -> np.ndarray:
         for batch in batches:
             for i, row in zip(batch["i"], batch["sums"]):
                 sums[i] = sums[i] + row if i in sums else np.array(row)
-        yield pd.DataFrame({"i": list(sums), "sums": list(sums.values())}).astype({"i": "int32"})
+        if sums:
+            yield pd.DataFrame({"i": list(sums), "sums": list(sums.values())})
 
     kind = "i int, sums array<double>"
     parts = rows.mapInPandas(gather, kind).repartition("i").mapInPandas(add, kind)
