@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from almacen.functions.columns import ntz_literal
 from almacen.schemas import NOW, TABLES, TableSpec
+from almacen.sources.workspace import new_run_folder
 
 
 def _rows_once(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -29,6 +30,11 @@ def _unpivot(df: DataFrame, key: str, items: list[tuple[str, Column]], value_typ
     )
 
 
+def _with_any(df: DataFrame, items: list[tuple[str, Column]]) -> DataFrame:
+    """Rows with a value for some item: filtered at the scan, so that only they are deduplicated."""
+    return df.filter(F.coalesce(*[value.cast("int") for _, value in items]).isNotNull())
+
+
 def length_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Values longer than the declared maximum (characters as stored, no trimming)."""
     cols = [c for c in spec.columns if c.max_length is not None and c.name in df.columns]
@@ -37,7 +43,7 @@ def length_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     items = [
         (c.name, F.when(F.length(F.col(c.name)) > F.lit(c.max_length), F.length(F.col(c.name)))) for c in cols
     ]
-    return _unpivot(_rows_once(df, spec), spec.key, items, "int").select(
+    return _unpivot(_rows_once(_with_any(df, items), spec), spec.key, items, "int").select(
         F.lit(spec.name).alias("tabla"), "fila_id", "columna", F.col("v").alias("longitud")
     )
 
@@ -57,7 +63,7 @@ def not_null_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     if not cols:
         return None
     items = [(c.name, F.when(F.col(c.name).isNull(), F.lit(1))) for c in cols]
-    return _unpivot(_rows_once(df, spec), spec.key, items, "int").select(
+    return _unpivot(_rows_once(_with_any(df, items), spec), spec.key, items, "int").select(
         F.lit(spec.name).alias("tabla"), "fila_id", "columna"
     )
 
@@ -98,12 +104,10 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
 
 def missing_references(child: DataFrame, child_spec: TableSpec, column: str, parent_ids: DataFrame) -> DataFrame:
     """Rows whose non-NULL `column` matches no parent id."""
-    c = _rows_once(child, child_spec).filter(F.col(column).isNotNull()).select(
-        F.col(child_spec.key).alias("fila_id"), F.col(column).alias("valor")
-    )
-    parents = parent_ids.select(F.col(parent_ids.columns[0]).alias("valor")).distinct()
-    return c.join(parents, "valor", "left_anti").select(
-        F.lit(child_spec.name).alias("tabla"), "fila_id", F.lit(column).alias("columna"), "valor"
+    parents = parent_ids.select(F.col(parent_ids.columns[0]).alias(column)).distinct()
+    orphans = child.filter(F.col(column).isNotNull()).join(parents, column, "left_anti")
+    return _rows_once(orphans.select(*child.columns), child_spec).select(
+        F.lit(child_spec.name).alias("tabla"), F.col(child_spec.key).alias("fila_id"), F.lit(column).alias("columna"), F.col(column).alias("valor")
     )
 
 
@@ -144,17 +148,18 @@ def assign_serial_ids(df: DataFrame, order: list[Column], start: int | Column =
     """Number rows start+1, start+2, ... in `order`, with no gaps.
 
     `order` must be a total order (end it with a unique column).  Rows are
-    range-partitioned on the order, each range is numbered by a window within
-    its own task, and ranges are shifted by the row counts of the ranges
-    before them (one small aggregate over the ranges, joined back as a
-    broadcast of at most one row per range).  No task holds more than one
-    range, and the numbers depend only on the order, not on how the input
-    was split.
+    range-partitioned on the order and written with the number of their range,
+    so that numbering and range sizes speak of the same ranges: a range split
+    planned twice samples twice and may cut elsewhere.  Each range is numbered
+    by a window within its own task and shifted by the sizes of the ranges
+    before it (a broadcast of at most one row per range).  The numbers depend
+    only on the order, not on how the input was split.
     """
-    # A fixed range count keeps adaptive execution from coalescing the ranges
-    # differently for the numbering and for the range sizes.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_rango", F.spark_partition_id())
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_run_folder(spark, "rangos")
+    df.repartitionByRange(n, *order).withColumn("_rango", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     numbered = ranged.withColumn("_n", F.row_number().over(Window.partitionBy("_rango").orderBy(*order)))
     sizes = ranged.groupBy("_rango").agg(F.count(F.lit(1)).alias("_tam"))
     offsets = sizes.select(

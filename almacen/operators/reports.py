@@ -35,13 +35,14 @@ SALE_COLUMNS = [
 ]
 
 
-def distinct_sales(ventas: DataFrame) -> DataFrame:
-    """One row per sale id.
+def distinct_sales(ventas: DataFrame, columns: list[str] = SALE_COLUMNS) -> DataFrame:
+    """One row per sale id, with the given columns, `id` among them.
 
-    Copies share their id, so a hash aggregate on `id` (with a map-side partial
-    step) removes them; no sort of the whole table is needed.
+    Rows that share an id are copies, so distinct rows are distinct ids.  Unlike
+    keeping the first row of each id, this is a hash aggregate for any column
+    type; no sort of the whole table is needed.
     """
-    return ventas.select(*SALE_COLUMNS).dropDuplicates(["id"])
+    return ventas.select(*columns).distinct()
 
 
 # ---------------------------------------------------------------- lookups
@@ -77,7 +78,7 @@ def products_in_category(productos: DataFrame, categoria: str) -> DataFrame:
 def most_frequent_email(ventas: DataFrame) -> DataFrame:
     """One-row frame with the most frequent non-NULL sale email (ties: smallest text)."""
     counts = (
-        distinct_sales(ventas.filter(F.col("cliente_email").isNotNull()))
+        distinct_sales(ventas.filter(F.col("cliente_email").isNotNull()), ["id", "cliente_email"])
         .groupBy("cliente_email")
         .count()
     )
@@ -153,7 +154,8 @@ def _sales_by_product_and_email(ventas: DataFrame) -> DataFrame:
     reaches the shuffle as one partial row per task.  The join to products
     that follows sees at most one row per pair.
     """
-    s = distinct_sales(ventas.filter(F.col("producto_id").isNotNull()))
+    columns = ["id", "producto_id", "cliente_email", "cantidad", "total"]
+    s = distinct_sales(ventas.filter(F.col("producto_id").isNotNull()), columns)
     return s.groupBy("producto_id", "cliente_email").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("cantidad").cast("long")).alias("unidades"),
@@ -191,7 +193,7 @@ def sales_per_product(ventas: DataFrame) -> DataFrame:
     task, so the join that follows is not skewed.
     """
     return (
-        distinct_sales(ventas.filter(F.col("producto_id").isNotNull()))
+        distinct_sales(ventas.filter(F.col("producto_id").isNotNull()), ["id", "producto_id", "cantidad", "total"])
         .groupBy("producto_id")
         .agg(
             F.sum(F.col("cantidad").cast("long")).alias("total_vendido"),
@@ -322,13 +324,11 @@ def customer_purchase_summary(ventas: DataFrame) -> DataFrame:
 
 
 def sale_total_mismatch(ventas: DataFrame, productos: DataFrame) -> DataFrame:
-    """Sales whose stored total differs from unit price times quantity."""
-    d = sales_detail(ventas, productos)
-    d = d.filter(
-        F.col("total").isNotNull()
-        & F.col("subtotal_calculado").isNotNull()
-        & (F.col("total") != F.col("subtotal_calculado"))
-    )
+    """Sales whose stored total differs from unit price times quantity.
+
+    The few that differ are picked before copies are removed.
+    """
+    d = sales_detail(ventas.filter(F.col("total") != F.col("precio_unitario") * F.col("cantidad")), productos)
     return d.select(
         "venta_id",
         "total",
@@ -374,12 +374,13 @@ def category_reconciliation(productos: DataFrame, categorias: DataFrame) -> Data
 
 
 def normalized_email(c: Column) -> Column:
-    return F.lower(F.trim(c))
+    """Lower case, without Unicode white space at either end."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def customer_email_reconciliation(ventas: DataFrame, clientes: DataFrame) -> DataFrame:
     """Sale emails (trimmed, lower-cased) that match no registered customer email."""
-    s = distinct_sales(ventas.filter(F.col("cliente_email").isNotNull())).select(
+    s = distinct_sales(ventas.filter(F.col("cliente_email").isNotNull()), ["id", "cliente_email", "fecha_venta"]).select(
         "id", normalized_email(F.col("cliente_email")).alias("email"), "fecha_venta"
     )
     per_email = s.groupBy("email").agg(

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from almacen.operators.integrity import assign_serial_ids
 from almacen.sources.workspace import new_run_folder
 
 
@@ -168,8 +169,9 @@ def least_values(
         )
         offered = spark.read.parquet(f"{run}/semillas/ronda={rnd}")
         values = known.withColumn("kind", F.lit(KNOWN)).unionByName(offered.withColumn("kind", F.lit(OFFER)))
-        values = values.join(tile_of, "node").select("tile", "node", "d", "kind")
-        out = tiled_edges.groupBy("tile").cogroup(values.groupBy("tile")).applyInPandas(kernel, schema)
+        active = offered.join(tile_of, "node").select("tile").distinct()
+        values = values.join(tile_of, "node").join(active, "tile", "left_semi").select("tile", "node", "d", "kind")
+        out = tiled_edges.join(active, "tile", "left_semi").groupBy("tile").cogroup(values.groupBy("tile")).applyInPandas(kernel, schema)
         out.write.parquet(f"{run}/salida/ronda={rnd}")
         result = spark.read.parquet(f"{run}/salida/ronda={rnd}")
         result.filter(F.col("kind") == IMPROVED).select("node", "d").write.mode("append").parquet(improvements)
@@ -240,20 +242,20 @@ def road_reachability(spark: SparkSession, nodos: DataFrame, aristas: DataFrame,
 def road_components(spark: SparkSession, nodos: DataFrame, aristas: DataFrame, tile_size: int = 4096) -> DataFrame:
     """Connected road networks, ignoring direction: smallest member id and size.
 
-    Every junction offers its own id as a label and labels spread over the
-    undirected segments at no cost, so each junction ends with the least id
-    it is connected to: the same tiled search as for distances, with zero
-    weights and every junction as a seed.
+    Every junction offers its place in id order as a label and labels spread
+    over the undirected segments at no cost, so each junction ends with the
+    first it is connected to: the same tiled search as for distances, with zero
+    weights and every junction as a seed.  Places, unlike ids, are small enough
+    to be exact as floating-point costs.
     """
     run = new_run_folder(spark, "componentes")
     seg = usable_segments(aristas, nodos, None)
     und = seg.select("src", "dst").unionByName(reversed_segments(seg).select("src", "dst"))
     und = und.filter(F.col("src") != F.col("dst")).distinct().select("src", "dst", F.lit(0.0).alias("w"))
-    ids = nodos.select(F.col("id").alias("node")).distinct()
-    seeds = ids.select("node", F.col("node").cast("double").alias("d"))
-    labels = least_values(spark, und, seeds, run, tile_size=tile_size).select(
-        F.col("node").alias("nodo_id"), F.col("d").cast("long").alias("componente")
-    )
+    places = assign_serial_ids(nodos.select(F.col("id").alias("node")).distinct(), [F.asc("node")], out="place")
+    found = least_values(spark, und, places.select("node", F.col("place").cast("double").alias("d")), run, tile_size=tile_size)
+    firsts = places.select(F.col("node").alias("componente"), "place")
+    labels = found.select(F.col("node").alias("nodo_id"), F.col("d").cast("long").alias("place")).join(firsts, "place").drop("place")
     sizes = labels.groupBy("componente").agg(F.count(F.lit(1)).alias("tamano"))
     return labels.join(sizes, "componente").select("nodo_id", "componente", "tamano")
 

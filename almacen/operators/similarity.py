@@ -15,6 +15,8 @@ task; only the best k of each block pair leave the task.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -243,37 +245,33 @@ def vector_top_k(embeddings: DataFrame, k: int = 10, key: str = "vec_id") -> Dat
     )
 
 
-def _hyperplanes(dim: int, tables: int, bits: int, seed: int) -> list[list[list[float]]]:
-    rng = np.random.default_rng(seed)
-    return rng.standard_normal((tables, bits, dim)).tolist()
-
-
-def similar_products(vectores: DataFrame, k: int = 5, tables: int = 12, bits: int = 6, seed: int = 11) -> DataFrame:
+def similar_products(vectores: DataFrame, k: int = 5, tables: int = 20, bucket: int = 32, seed: int = 11) -> DataFrame:
     """Approximate k most similar other products per product embedding.
 
     Random-hyperplane hashing (Charikar 2002): each of `tables` hash tables
-    takes the signs of `bits` random projections as a bucket, so vectors at a
-    small angle tend to share a bucket in some table.  Candidates within each
-    bucket are ranked exactly by the blocked kernel, and the lists of the
-    tables are merged; similarities reported are exact cosines.  The planes
-    are generated from a seed, so the result is reproducible.
+    takes the signs of a few random projections as a bucket, so vectors at a
+    small angle tend to share a bucket in some table.  The number of
+    projections grows with the logarithm of the table, so that a bucket holds
+    about `bucket` vectors and the work stays in proportion to the catalog.
+    Candidates within each bucket are ranked exactly by the blocked kernel, and
+    the lists of the tables are merged; similarities reported are exact
+    cosines.  The planes come from a seed and the length of the vectors, so the
+    result is reproducible and vectors of every length take part.
     """
     v = usable_vectors(vectores, "producto_id", "embedding")
-    dims = [r[0] for r in v.select("dim").distinct().limit(64).collect()]
-    groups = None
-    for dim in dims:
-        planes = _hyperplanes(dim, tables, bits, seed + dim)
-        sigs = []
-        for t in range(tables):
-            sig = F.lit(0)
-            for b in range(bits):
-                plane = F.array(*[F.lit(x) for x in planes[t][b]])
-                dot = F.aggregate(F.zip_with("v", plane, lambda a, p: a * p), F.lit(0.0), lambda acc, e: acc + e)
-                sig = sig + F.when(dot >= 0, F.lit(1 << b)).otherwise(F.lit(0))
-            sigs.append(F.concat_ws(":", F.lit(dim), F.lit(t), sig.cast("string")))
-        # One pass over the vectors computes every table's bucket.
-        g = v.filter(F.col("dim") == dim).select(F.explode(F.array(*sigs)).alias("grp"), "id", "v")
-        groups = g if groups is None else groups.unionByName(g)
+    bits = max(1, math.ceil(math.log2(max(2, v.count() / bucket))))
+
+    def hash_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        powers = 1 << np.arange(bits)
+        for batch in batches:
+            for dim, part in batch.groupby("dim"):
+                planes = np.random.default_rng(seed + dim).standard_normal((dim, tables * bits))
+                signs = (np.stack(part["v"].to_list()) @ planes >= 0).reshape(len(part), tables, bits)
+                names = [[f"{dim}:{t}:{code}" for t, code in enumerate(row)] for row in (signs @ powers).tolist()]
+                yield pd.DataFrame({"id": part["id"], "v": part["v"], "grps": names})
+
+    hashed = v.select("id", "v", "dim").mapInPandas(hash_vectors, "id long, v array<double>, grps array<string>")
+    groups = hashed.select(F.explode("grps").alias("grp"), "id", "v")
     top = top_k_within_groups(groups, k)
     return top.select(
         F.col("id").alias("producto_id"), F.col("rango").cast("int").alias("rango"), "vecino_id", "similitud"

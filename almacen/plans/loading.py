@@ -14,12 +14,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almacen.operators import integrity, reports
 from almacen.schemas import TABLES, TableSpec
-from almacen.sources.tables import Store
+from almacen.sources.tables import Store, table_path
 from almacen.sources.workspace import new_run_folder
 
 
@@ -58,19 +58,19 @@ def _split_and_write(
     that already exists is never written into.
     """
     snapshot = f"carga-{dt.datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
-    table_path = f"{out}/{spec.name}/{snapshot}"
+    accepted_path = f"{out}/{spec.name}/{snapshot}"
     quarantine_path = f"{out}/cuarentena/{spec.name}/{snapshot}"
     flagged = flagged.persist()
     try:
         rejected = flagged.filter(F.col("regla").isNotNull())
         if not quarantine and rejected.limit(1).count() > 0:
             raise RejectedRows(f"{spec.name}: rows break the declared rules and quarantine is off")
-        conform(flagged.filter(F.col("regla").isNull()), spec).write.mode("errorifexists").parquet(table_path)
+        conform(flagged.filter(F.col("regla").isNull()), spec).write.mode("errorifexists").parquet(accepted_path)
         if quarantine:
             rejected.select(*spec.names, "regla").write.mode("errorifexists").parquet(quarantine_path)
     finally:
         flagged.unpersist()
-    accepted = spark.read.parquet(table_path)
+    accepted = spark.read.parquet(accepted_path)
     q = spark.read.parquet(quarantine_path) if quarantine else None
     return accepted, q
 
@@ -95,16 +95,14 @@ def flag_categorias(categorias: DataFrame) -> DataFrame:
     )
     c = categorias.select(*spec.names).withColumn("regla", basic)
     valid = c.filter(F.col("regla").isNull())
-    # The smallest id per name wins; then the first name per id.
+    # The smallest id per name wins; then the first name per id, once.
     by_name = valid.groupBy("nombre").agg(F.min("id").alias("_id_min"))
     v = valid.join(by_name, "nombre").withColumn(
         "regla", F.when(F.col("id") != F.col("_id_min"), F.lit("unique"))
     ).drop("_id_min")
     keep = v.filter(F.col("regla").isNull())
-    by_id = keep.groupBy("id").agg(F.min("nombre").alias("_nombre_min"))
-    v2 = keep.join(by_id, "id").withColumn(
-        "regla", F.when(F.col("nombre") != F.col("_nombre_min"), F.lit("unique"))
-    ).drop("_nombre_min")
+    in_order = Window.partitionBy("id").orderBy("nombre", "descripcion", "activa")
+    v2 = keep.withColumn("regla", F.when(F.row_number().over(in_order) > 1, F.lit("unique")))
     return (
         c.filter(F.col("regla").isNotNull())
         .unionByName(v.filter(F.col("regla").isNotNull()))
@@ -226,22 +224,39 @@ def load_road_graph(spark: SparkSession, nodos: DataFrame, aristas: DataFrame, o
     return (n_ok, n_q), (a_ok, a_q)
 
 
+# The report views as SQL over the stored files.  A view kept as text lists the
+# files anew at every use; one made from a DataFrame keeps the list it began with.
 VIEWS = {
-    "vista_ventas_detalle": reports.sales_detail,
-    "resumen_por_categoria": reports.category_sales_summary,
-    "productos_top_ventas": reports.product_sales_ranking,
+    "vista_ventas_detalle": """
+        WITH v AS (SELECT DISTINCT * FROM parquet.`{ventas}`), p AS (SELECT id, nombre, categoria FROM parquet.`{productos}`)
+        SELECT v.id AS venta_id, fecha_venta, cliente_nombre, cliente_email, nombre AS producto_nombre, categoria,
+               cantidad, precio_unitario, total, precio_unitario * cantidad AS subtotal_calculado
+        FROM v JOIN p ON p.id = producto_id""",
+    "resumen_por_categoria": """
+        WITH v AS (SELECT DISTINCT id, producto_id, cliente_email, cantidad, total FROM parquet.`{ventas}`),
+             p AS (SELECT id AS producto_id, categoria FROM parquet.`{productos}`)
+        SELECT categoria, count(*) AS total_ventas, sum(cantidad) AS unidades_vendidas,
+               CAST(sum(total) AS DECIMAL(20,2)) AS ingresos_totales,
+               CAST(sum(total) AS DOUBLE) / nullif(count(total), 0) AS ticket_promedio,
+               count(DISTINCT cliente_email) AS clientes_unicos
+        FROM v JOIN p USING (producto_id) GROUP BY categoria""",
+    "productos_top_ventas": """
+        WITH v AS (SELECT DISTINCT id, producto_id, cantidad, total FROM parquet.`{ventas}`),
+             vendido AS (SELECT producto_id, sum(cantidad) AS unidades, sum(total) AS ingresos, count(*) AS ventas FROM v GROUP BY producto_id)
+        SELECT id, nombre, categoria, precio, stock, ifnull(unidades, 0) AS total_vendido,
+               CAST(ifnull(ingresos, 0) AS DECIMAL(20,2)) AS ingresos_generados, ifnull(ventas, 0) AS numero_transacciones
+        FROM parquet.`{productos}` LEFT JOIN vendido ON producto_id = id""",
 }
 
 
-def publish_views(spark: SparkSession, ventas: DataFrame, productos: DataFrame) -> DataFrame:
-    """Register the three report views by name; return (vista, filas) as of now.
+def publish_views(spark: SparkSession, ventas: str, productos: str) -> DataFrame:
+    """Register the three report views by name over two stored tables; return (vista, filas) as of now.
 
-    The views are unmaterialised plans over the given frames, so a later change
-    to the underlying tables shows through.
+    Nothing is materialised: rows appended to a table later show in the views.
     """
     out = None
-    for name, build in VIEWS.items():
-        build(ventas, productos).createOrReplaceTempView(name)
+    for name, text in VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text.format(ventas=ventas, productos=productos)}")
         count = spark.table(name).agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("vista"), "filas")
         out = count if out is None else out.unionByName(count)
     return out
@@ -259,7 +274,7 @@ def initialize_store(spark: SparkSession, raw: Store, out: str) -> DataFrame:
     results["clientes"] = load_clientes(spark, raw.clientes, out)
     results["ventas"] = load_ventas(spark, raw.ventas, results["productos"][0].select("id"), out)
     (results["nodos"], results["aristas"]) = load_road_graph(spark, raw.nodos, raw.aristas, out)
-    publish_views(spark, results["ventas"][0], results["productos"][0])
+    publish_views(spark, *(results[name][0].inputFiles()[0].rsplit("/", 1)[0] for name in ("ventas", "productos")))
     rows = None
     for name in ("categorias", "productos", "clientes", "ventas", "nodos", "aristas"):
         ok, q = results[name]
@@ -303,5 +318,4 @@ def load_road_graph_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def named_views_job(spark: SparkSession, folder: str) -> DataFrame:
-    s = Store(spark, folder)
-    return publish_views(spark, s.ventas, s.productos)
+    return publish_views(spark, table_path(folder, "ventas"), table_path(folder, "productos"))

@@ -66,13 +66,13 @@ PRODUCTOS = TableSpec(
         Column("id", T.LongType(), required=True),
         Column("nombre", T.StringType(), required=True, max_length=100),
         Column("categoria", T.StringType(), max_length=50),
-        Column("precio", MONEY, comment="Precio en pesos chilenos (CLP)"),
+        Column("precio", MONEY, comment="CLP, lista"),
         Column("stock", T.IntegerType()),
         Column("descripcion", T.StringType()),
         Column("fecha_creacion", TS, default=NOW),
         Column("fecha_actualizacion", TS, default=NOW),
     ),
-    comment="Catalogo de productos",
+    comment="Un producto a la venta por fila",
 )
 
 VENTAS = TableSpec(
@@ -81,8 +81,8 @@ VENTAS = TableSpec(
         Column("id", T.LongType(), required=True),
         Column("producto_id", T.LongType()),
         Column("cantidad", T.IntegerType(), required=True),
-        Column("precio_unitario", MONEY, comment="Precio unitario en pesos chilenos (CLP)"),
-        Column("total", MONEY, comment="Total de la venta en pesos chilenos (CLP)"),
+        Column("precio_unitario", MONEY, comment="CLP por unidad al vender"),
+        Column("total", MONEY, comment="CLP cobrado, con descuentos"),
         Column("fecha_venta", TS, default=NOW),
         Column("cliente_nombre", T.StringType(), max_length=100),
         Column("cliente_email", T.StringType(), max_length=100),
@@ -103,7 +103,7 @@ CLIENTES = TableSpec(
         Column("activo", T.BooleanType(), default=True),
     ),
     unique=("email",),
-    comment="Clientes registrados",
+    comment="Un cliente por fila, correo sin repetir",
 )
 
 CATEGORIAS = TableSpec(
@@ -115,7 +115,7 @@ CATEGORIAS = TableSpec(
         Column("activa", T.BooleanType(), default=True),
     ),
     unique=("nombre",),
-    comment="Categorias de productos",
+    comment="Nombres de categoria aceptados",
 )
 
 NODOS = TableSpec(
@@ -128,7 +128,7 @@ NODOS = TableSpec(
         Column("nombre", T.StringType(), max_length=200),
         Column("comuna", T.StringType(), max_length=100),
     ),
-    comment="Nodos de la red vial para pathfinding",
+    comment="Cruces de calles con su posicion",
 )
 
 ARISTAS = TableSpec(

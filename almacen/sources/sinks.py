@@ -52,8 +52,9 @@ def clustered_write(spark: SparkSession, ventas: DataFrame, productos: DataFrame
     Sales are partitioned by the month of `fecha_venta`, so a filter on the
     month reads only that month's folder; within it, rows are bucketed by
     `producto_id` and sorted by `cliente_email`, so a product or customer
-    lookup reads few row groups.  NULL months and categories get their own
-    folder.  The tables are registered as external tables over `path`, so
+    lookup reads few row groups.  NULL months get their own folder.  Products
+    are partitioned by `grupo`, their category with a mark in front, so that a
+    NULL and an empty category stay apart; `categoria` itself is in the files.  The tables are registered as external tables over `path`, so
     readers see the bucketing.  Returns the written sales read back.
     """
     suffix = uuid.uuid4().hex[:10]
@@ -74,9 +75,9 @@ def clustered_write(spark: SparkSession, ventas: DataFrame, productos: DataFrame
         .saveAsTable(sales_table)
     )
     (
-        productos.repartitionByRange("categoria", "id")
+        productos.withColumn("grupo", F.concat(F.lit("="), "categoria")).repartitionByRange("grupo", "id")
         .write.mode("errorifexists")
-        .partitionBy("categoria")
+        .partitionBy("grupo")
         .option("path", f"{path}/productos")
         .format("parquet")
         .saveAsTable(f"productos_por_categoria_{suffix}")
@@ -139,6 +140,7 @@ def read_jdbc_table(
         v = spark.conf.get(f"{conf_prefix}.{k}", None)
         if v:
             props[k] = v
-    return spark.read.jdbc(
+    # Columns without time zone stay so.
+    return spark.read.option("preferTimestampNTZ", True).jdbc(
         url, table, column=key, lowerBound=lower, upperBound=upper, numPartitions=partitions, properties=props
     )
