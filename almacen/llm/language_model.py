@@ -14,6 +14,7 @@ import base64
 import os
 from array import array
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 SAMPLE_DOCUMENTS, SAMPLE_WINDOWS = 3000, 8
 # Words looked up on the spot; the counts of all others are joined.
 COMMON_WORDS = 1 << 18
-KEPT_WORDS = 400_000
+KEPT_WORDS = 900_000
 DOCUMENTS_AT_ONCE = 128
 WINDOWS_AT_ONCE = 256
 SMOOTHING = 0.1  # added to every count of a word or subword
@@ -64,7 +65,7 @@ class Lexicon(dict):
         """Word numbers of the texts end to end, the number of words of each, their subword ids, each text closed by the end token, and where each starts."""
         split = [text.encode("utf-8", "surrogatepass").lower().split() for text in texts]
         sizes = np.fromiter(map(len, split), np.int64, len(split))
-        words = np.fromiter((self[w] for text in split for w in text), np.int64, int(sizes.sum()))
+        words = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum()))
         ends, tokens = np.array(self.ends), np.array(self.tokens, np.int64)
         lengths = ends[words + 1] - ends[words]
         before = np.r_[0, np.cumsum(lengths)]
@@ -122,13 +123,13 @@ def corpus_counts(documents: DataFrame, ranks: Broadcast, classes: np.ndarray) -
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lexicon = lexicon_of(ranks.value)
-        lexicon.forget()
         pairs = np.zeros(CLASSES * lexicon.vocabulary, np.int64)
         words = np.zeros(0, np.int64)
         waiting: list[np.ndarray] = []
 
         def word_rows() -> pd.DataFrame:
-            return pd.DataFrame({"kind": "word", "key": np.array(lexicon.hashes), "n": words})
+            met = np.flatnonzero(words)
+            return pd.DataFrame({"kind": "word", "key": np.array(lexicon.hashes)[met], "n": words[met]})
 
         for batch in _few_at_once(batches):
             if len(lexicon) > KEPT_WORDS:
