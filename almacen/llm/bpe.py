@@ -36,7 +36,7 @@ SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Cuts text where no piece can cross: before a word with its leading space, and around white space.
 CHUNKS = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 # Memory of a worker: entries kept, and the longest text kept.
-KEPT, KEPT_LENGTH = 700_000, 48
+KEPT, KEPT_LENGTH = 1_000_000, 48
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -150,6 +150,8 @@ class Vocabulary:
         return self.after.setdefault(token, _Followers(self, token))
 
     def encode_chunk(self, chunk: str) -> bytes:
+        if chunk[chunk[0] == " " :].isalpha():  # one piece
+            return self.encode_piece(chunk)
         out = []
         for piece in PIECES.findall(chunk):
             ids = self.pieces.get(piece)
