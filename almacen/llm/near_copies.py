@@ -14,8 +14,9 @@ puts rare n-grams before frequent ones.
 Sets found under one key are first compared with the smallest of them only, so
 a group of thousands of near copies costs thousands of comparisons, not
 millions.  Where that leaves more than one component under a key, the sets of
-different components are compared as well.  No pair of similar sets is missed,
-up to equal 64-bit hashes.
+different components are compared as well, unless counts of their n-grams by
+class already rule a pair out.  No pair of similar sets is missed, up to equal
+64-bit hashes.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almacen.llm.common import read, stored
@@ -41,6 +43,8 @@ SHARED_LEVEL, FREQUENT_LEVEL = 1, 5
 TABLE_BITS = 27
 MOST_MARKED = 1 << 24
 MEMBERS_PER_TASK = 512
+CLASSES = 32  # of n-grams, by hash; two sets share no more of a class than the one with fewer has
+EARLIER_GROUPS = 24  # groups of a set that are looked up to tell whether a pair has met before
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -184,9 +188,11 @@ def index_keys(ngrams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return keys
 
 
-def key_groups(documents: DataFrame, buckets: int, frequencies: Frequencies) -> DataFrame:
-    """(group, members): the ids of the different sets that share a key, ascending; equal groups once."""
-    shared = documents.sparkSession.sparkContext.broadcast(frequencies)
+def key_groups(documents: DataFrame, buckets: int, shared: Broadcast) -> DataFrame:
+    """(group, members): the ids of the different sets that share a key, ascending; equal groups once.
+
+    `shared` holds the Frequencies of the documents.
+    """
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequencies = shared.value
@@ -271,6 +277,39 @@ def verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFra
     return met.mapInPandas(compare, "a long, b long").distinct()
 
 
+def total(counts: Column | str) -> Column:
+    return F.aggregate(counts, F.lit(0), lambda a, b: a + b)
+
+
+def enough(common: Column) -> Column:
+    """Whether sets of n and n_b n-grams with that many in common reach the threshold."""
+    return common * (THRESHOLD.numerator + THRESHOLD.denominator) >= THRESHOLD.numerator * (F.col("n") + F.col("n_b"))
+
+
+def unconnected_pairs(groups: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b): sets that share a key, are not connected by `links` and may be similar.
+
+    A pair that shares many keys is made under the first of them; beyond
+    EARLIER_GROUPS groups of a set it may be made again.
+    """
+    known = connected_components(links)
+    members = groups.filter(F.size("members") > 2).select("group", F.explode("members").alias("node")).join(known, "node", "left")
+    members = stored(members.select("group", "node", F.coalesce("component", "node").alias("component")), "members")
+    open_groups = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("group")
+    apart = stored(members.join(open_groups, "group"), "members")
+    places = apart.groupBy("node").agg(F.slice(F.array_sort(F.collect_set("group")), 1, EARLIER_GROUPS).alias("places"))
+    described = places.join(sets.select(F.col("set_id").alias("node"), "n", "counts", total("counts").alias("met")), "node")
+    earlier = F.filter("places", lambda x: x < F.col("group")).alias("earlier")
+    apart = stored(apart.join(described, "node").select("group", "node", "component", "n", "met", "counts", earlier, F.get("places", 0).alias("place")), "members")
+    other = apart.select("group", *(F.col(name).alias(f"{name}_b") for name in apart.columns[1:]))
+    met_at_first = (F.col("place") == F.col("place_b")) & (F.col("place") != F.col("group"))
+    new = (F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")) & ~met_at_first
+    # The loop over classes is a higher-order function: spelled out, it makes the code of the join too long to be compiled.
+    similar_counts = enough(F.least("met", "met_b")) & enough(total(F.zip_with("counts", "counts_b", lambda a, b: F.least(a, b))))
+    across = apart.join(other, "group").filter(new & similar_counts & ~F.arrays_overlap("earlier", "earlier_b"))
+    return across.select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def near_copies(documents: DataFrame) -> DataFrame:
     """Which documents are near copies of one another, directly or through others.
 
@@ -282,30 +321,25 @@ def near_copies(documents: DataFrame) -> DataFrame:
     """
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = documents.schema["doc_id"].dataType.simpleString()
+    shared = documents.sparkSession.sparkContext.broadcast(ngram_frequencies(documents, buckets))
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frequencies = shared.value
         for batch in batches:
             sets = [ngram_set(text) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": list(map(len, sets)), "set_id": [set_id(s) for s in sets]})
+            met = [s[frequencies.ranks(s, buckets) > 0] for s in sets]  # n-grams of a single document are common to no two sets
+            counts = [np.bincount((s % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES) for s in met]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": list(map(len, sets)), "set_id": [set_id(s) for s in sets], "counts": counts})
 
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    profiles = stored(texts.mapInPandas(profile, f"doc_id {kind}, n_shingles long, set_id long"), "shingles")
-    sets = profiles.filter("doc_id is not null and n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("n"))
-    groups = stored(key_groups(documents, buckets, ngram_frequencies(documents, buckets)), "groups")
+    profiles = stored(texts.mapInPandas(profile, f"doc_id {kind}, n_shingles long, set_id long, counts array<int>"), "shingles")
+    sets = profiles.filter("doc_id is not null and n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("n"), F.first("counts").alias("counts"))
+    groups = stored(key_groups(documents, buckets, shared), "groups")
 
     first = stored(groups.select(F.get("members", 0).alias("a"), F.explode(F.slice("members", F.lit(2), F.size("members"))).alias("b")).distinct(), "pairs")
     links = stored(verified(first, documents, sets), "links")
     # Sets under one key that are not connected yet, though each was compared with the first of them.
-    known = connected_components(links)
-    members = groups.filter(F.size("members") > 2).select("group", F.explode("members").alias("node")).join(known, "node", "left")
-    members = members.join(sets.select(F.col("set_id").alias("node"), "n"), "node").select("group", "node", "n", F.coalesce("component", "node").alias("component"))
-    members = stored(members, "members")
-    open_groups = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("group")
-    apart = members.join(open_groups, "group")
-    other = apart.select("group", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-    ratio = F.lit(float(THRESHOLD))
-    across = apart.join(other, "group").filter((F.col("node") < F.col("b")) & (F.col("component") != F.col("component_b")) & (F.least("n", "n_b") >= ratio * F.greatest("n", "n_b")))
-    rest = stored(across.select(F.col("node").alias("a"), "b").distinct().join(first, ["a", "b"], "left_anti"), "pairs")
+    rest = stored(unconnected_pairs(groups, links, sets).join(first, ["a", "b"], "left_anti"), "pairs")
     components = connected_components(links.unionByName(verified(rest, documents, sets)))
 
     joined = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "first_doc", F.coalesce("component", "set_id").alias("component"))
