@@ -7,6 +7,8 @@ window; what it gathers, with the token just read, gives the class.
 
 from __future__ import annotations
 
+import copy
+
 import numpy as np
 
 SCORED = 24  # tokens that a window scores
@@ -14,36 +16,34 @@ CONTEXT = 8  # tokens before them that it can see at least
 READ = SCORED + CONTEXT - 1
 CLASSES = 64
 _HEAD, _TOKEN = 8, 16
+WIDTH = 3 * _HEAD + _TOKEN
+# Where output layer, bias and distance weights end when laid end to end, and the rows of WIDTH that they fill.
+_ENDS = np.cumsum([(_TOKEN + _HEAD) * CLASSES, CLASSES, READ])
+_SHARED = -(-int(_ENDS[-1]) // WIDTH)
 # Distance from each scored position to each position read; negative ones lie ahead and are masked.
 _DISTANCE = (np.arange(SCORED)[:, None] + CONTEXT - 1) - np.arange(READ)[None, :]
 _AHEAD = _DISTANCE < 0
 
 
-def token_classes(left: np.ndarray, right: np.ndarray, vocabulary: int) -> np.ndarray:
+def token_classes(count: np.ndarray, company: np.ndarray) -> np.ndarray:
     """A class for every token, by k-means on which frequent tokens stand beside it.
 
-    `left` and `right` are neighbouring tokens.  Tokens not seen form class 0
-    with whatever else falls there.
+    `count` says how often each token of the vocabulary occurs; `company` has a
+    row for every token that does, with how often each of the frequent tokens
+    stands before or after it.  Tokens that never occur form class 0 with
+    whatever else falls there.
     """
-    seen, flat = np.unique(np.concatenate([left, right]), return_inverse=True)
-    classes = np.zeros(vocabulary, np.int64)
+    seen = np.flatnonzero(count)
+    classes = np.zeros(len(count), np.int64)
     if len(seen) <= CLASSES:
         classes[seen] = np.arange(len(seen)) % CLASSES
         return classes
-    a, b = flat[: len(left)], flat[len(left) :]
-    count = np.bincount(flat, minlength=len(seen)).astype(float)
-    often = np.argsort(-count, kind="stable")[:256]
-    column = np.full(len(seen), -1)
-    column[often] = np.arange(len(often))
-    company = np.zeros((len(seen), 2 * len(often)))
-    for token, beside, shift in ((a, b, 0), (b, a, len(often))):
-        known = column[beside] >= 0
-        company += np.bincount(token[known] * company.shape[1] + column[beside[known]] + shift, minlength=company.size).reshape(company.shape)
+    count = count[seen].astype(float)
     company = np.sqrt(company / np.maximum(company.sum(1, keepdims=True), 1))
-    centres = company[often[:CLASSES]]
+    centres = company[np.argsort(-count, kind="stable")[:CLASSES]]
     for _ in range(12):
         nearest = np.argmin((centres**2).sum(1) - 2 * company @ centres.T, axis=1)
-        member = (nearest[:, None] == np.arange(CLASSES)) * count[:, None]
+        member = ((nearest[:, None] == np.arange(CLASSES)) * count[:, None]).astype(np.float32)
         size = member.sum(0)
         centres = np.where(size[:, None] > 0, member.T @ company / np.maximum(size, 1)[:, None], centres)
     classes[seen] = nearest
@@ -58,24 +58,32 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 class Attention:
-    """Tables of queries, keys, values and embeddings for each token, a weight for each distance, and the output layer."""
+    """Query, key, value and embedding of each token, a weight for each distance, and the output layer.
+
+    All weights stand in one table of WIDTH columns: the layers that tokens
+    share in the first rows, then a row for tokens never trained on, then a row
+    for each other token.
+    """
 
     def __init__(self, tokens: np.ndarray, vocabulary: int):
-        random = np.random.default_rng(7)
-        self.row = np.zeros(vocabulary, np.int32)  # tokens never trained on share row 0
-        self.row[tokens] = np.arange(1, len(tokens) + 1)
-        sizes = {"query": (len(tokens) + 1, _HEAD), "key": (len(tokens) + 1, _HEAD), "value": (len(tokens) + 1, _HEAD), "token": (len(tokens) + 1, _TOKEN)}
-        sizes |= {"distance": (READ,), "output": (_TOKEN + _HEAD, CLASSES), "bias": (CLASSES,)}
-        self.weights = {name: random.normal(0, 0.1, size).astype(np.float32) for name, size in sizes.items()}
+        self.row = np.full(vocabulary, _SHARED, np.int32)
+        self.row[tokens] = _SHARED + np.arange(1, len(tokens) + 1)
+        self.weights = np.random.default_rng(7).normal(0, 0.1, (_SHARED + 1 + len(tokens), WIDTH)).astype(np.float32)
+
+    def _layers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        output, bias, distance = np.split(self.weights[:_SHARED].ravel()[: _ENDS[-1]], _ENDS[:-1])
+        return output.reshape(-1, CLASSES), bias, distance
 
     def _forward(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        w, last = self.weights, rows[:, CONTEXT - 1 :]
-        query, key, value = w["query"][last], w["key"][rows], w["value"][rows]
+        output, bias, distance = self._layers()
+        met = self.weights[rows]
+        last = met[:, CONTEXT - 1 :]
+        query, key, value = last[..., :_HEAD], met[..., _HEAD : 2 * _HEAD], met[..., 2 * _HEAD : 3 * _HEAD]
         score = query @ key.transpose(0, 2, 1)
-        score += np.where(_AHEAD, np.float32(-1e9), w["distance"][np.maximum(_DISTANCE, 0)])
+        score += np.where(_AHEAD, np.float32(-1e9), distance[np.maximum(_DISTANCE, 0)])
         weight = _softmax(score)
-        hidden = np.concatenate([w["token"][last], weight @ value], axis=2)
-        logits = (hidden.reshape(-1, hidden.shape[2]) @ w["output"] + w["bias"]).reshape(*last.shape, CLASSES)
+        hidden = np.concatenate([last[..., 3 * _HEAD :], weight @ value], axis=2)
+        logits = (hidden.reshape(-1, hidden.shape[2]) @ output + bias).reshape(*last.shape[:2], CLASSES)
         return query, key, value, weight, hidden, logits
 
     def class_log10(self, read: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -87,43 +95,61 @@ class Attention:
         np.exp(logits, out=logits)
         return (picked - top - np.log(logits.sum(-1))) / np.float32(np.log(10))
 
-    def _gradients(self, rows: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
-        w, last = self.weights, rows[:, CONTEXT - 1 :]
+    def gradients(self, rows: np.ndarray, target: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the table that these windows use, and the gradient of each; only `real` targets count."""
+        output = self._layers()[0]
         query, key, value, weight, hidden, logits = self._forward(rows)
         error = _softmax(logits)
         np.put_along_axis(error, target[..., None], np.take_along_axis(error, target[..., None], 2) - 1, 2)
-        error /= target.size
+        error *= (real / np.float32(max(1, real.sum())))[..., None].astype(np.float32)
         flat = error.reshape(-1, CLASSES)
-        back = error @ w["output"].T
+        back = (flat @ output.T).reshape(*real.shape, -1)
         gathered = back[..., _TOKEN:]
         pull = gathered @ value.transpose(0, 2, 1)
         pull = weight * (pull - (pull * weight).sum(-1, keepdims=True))
-        out = {name: np.zeros_like(table) for name, table in w.items()}
-        np.add.at(out["token"], last, back[..., :_TOKEN])
-        np.add.at(out["value"], rows, weight.transpose(0, 2, 1) @ gathered)
-        np.add.at(out["query"], last, pull @ key)
-        np.add.at(out["key"], rows, pull.transpose(0, 2, 1) @ query)
-        out["distance"] = np.bincount(np.maximum(_DISTANCE, 0).ravel(), pull.sum(0).ravel(), READ).astype(np.float32)
-        out["output"], out["bias"] = hidden.reshape(-1, hidden.shape[2]).T @ flat, flat.sum(0)
-        return out
-
-    def train(self, read: np.ndarray, target: np.ndarray, epochs: int = 3, batch: int = 64, rate: float = 0.01) -> None:
-        """Adam on all windows, in a fixed shuffled order, with a falling rate."""
-        random = np.random.default_rng(8)
-        first = {name: np.zeros_like(table) for name, table in self.weights.items()}
-        second = {name: np.zeros_like(table) for name, table in self.weights.items()}
-        steps = epochs * -(-len(read) // batch)
-        step = 0
-        for _ in range(epochs):
-            order = random.permutation(len(read))
-            for at in range(0, len(order), batch):
-                step += 1
-                chosen = order[at : at + batch]
-                for name, gradient in self._gradients(self.row[read[chosen]], target[chosen]).items():
-                    first[name] += 0.1 * (gradient - first[name])
-                    second[name] += 0.01 * (gradient**2 - second[name])
-                    size = rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-                    self.weights[name] -= np.float32(size) * first[name] / (np.sqrt(second[name]) + np.float32(1e-8))
+        met = np.zeros((*rows.shape, WIDTH), np.float32)
+        met[:, CONTEXT - 1 :, :_HEAD] = pull @ key
+        met[..., _HEAD : 2 * _HEAD] = pull.transpose(0, 2, 1) @ query
+        met[..., 2 * _HEAD : 3 * _HEAD] = weight.transpose(0, 2, 1) @ gathered
+        met[:, CONTEXT - 1 :, 3 * _HEAD :] = back[..., :_TOKEN]
+        order = np.argsort(rows, axis=None, kind="stable")
+        used, starts = np.unique(rows.ravel()[order], return_index=True)
+        shared = np.zeros(_SHARED * WIDTH, np.float32)
+        distance = np.bincount(np.maximum(_DISTANCE, 0).ravel(), pull.sum(0).ravel(), READ)
+        shared[: _ENDS[-1]] = np.concatenate([(hidden.reshape(len(flat), -1).T @ flat).ravel(), flat.sum(0), distance])
+        return np.r_[np.arange(_SHARED), used], np.concatenate([shared.reshape(_SHARED, WIDTH), np.add.reduceat(met.reshape(-1, WIDTH)[order], starts)])
+
+
+class Learner:
+    """Trains a copy of a network on some of the texts and tells how far, and on how many tokens, each row of its table moved."""
+
+    def __init__(self, network: Attention, rate: float):
+        self.before, self.rate, self.step = network, rate, 0
+        self.network = copy.copy(network)
+        self.network.weights = network.weights.copy()
+        self.first, self.second = np.zeros_like(network.weights), np.zeros_like(network.weights)
+        self.met = np.zeros(len(network.weights), np.int64)
+
+    def learn(self, read: np.ndarray, target: np.ndarray, real: np.ndarray, batch: int = 64) -> None:
+        """Adam on all these windows, in a fixed shuffled order; a token's row moves only when the token is met."""
+        order = np.random.default_rng(len(read)).permutation(len(read))
+        for at in range(0, len(order), batch):
+            chosen = order[at : at + batch]
+            rows = self.network.row[read[chosen]]
+            used, gradient = self.network.gradients(rows, target[chosen], real[chosen])
+            self.step += 1
+            self.first[used] = first = 0.9 * self.first[used] + 0.1 * gradient
+            self.second[used] = second = 0.99 * self.second[used] + 0.01 * gradient**2
+            size = self.rate * np.sqrt(1 - 0.99**self.step) / (1 - 0.9**self.step)
+            self.network.weights[used] -= np.float32(size) * first / (np.sqrt(second) + np.float32(1e-8))
+            self.met += np.bincount(rows.ravel(), minlength=len(self.met))
+            self.met[:_SHARED] += real[chosen].sum()
+
+    def moves(self) -> tuple[np.ndarray, np.ndarray]:
+        """Rows that were met, and for each its move times the tokens behind it, then their number."""
+        rows = np.flatnonzero(self.met)
+        met = self.met[rows, None].astype(np.float32)
+        return rows, np.concatenate([(self.network.weights[rows] - self.before.weights[rows]) * met, met], axis=1)
 
 
 def windows(tokens: np.ndarray, starts: np.ndarray, start_token: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

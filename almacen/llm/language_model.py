@@ -1,8 +1,8 @@
 """Scores documents with a causal self-attention model over subword ids.
 
 The corpus gives the counts: how often each word occurs, and how often each
-subword follows each class of subwords.  The attention model, trained on windows
-from a bounded number of documents, says how likely each class is next; the
+subword follows each class of subwords.  The attention model, trained on all
+windows of the training documents, says how likely each class is next; the
 counts say how likely a subword is within its class.  Documents are scored in
 overlapping windows, each token once.  A plain word-frequency score of each
 document stands beside the model's.
@@ -24,12 +24,13 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almacen.llm.attention import CLASSES, READ, SCORED, Attention, token_classes, windows
+from almacen.llm.attention import CLASSES, SCORED, WIDTH, Attention, Learner, token_classes, windows
 from almacen.llm.common import read, stored
 
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The network learns from at most this many documents, and windows of each, spread over its whole text.
-SAMPLE_DOCUMENTS, SAMPLE_WINDOWS = 3000, 8
+PASSES, RATE = 3, 0.01  # times that the network reads all texts, and the step size of the first
+FREQUENT = 256  # subwords whose company tells the classes apart
+BLOCK = 64  # rows of the network's weights that are summed together
 # Words looked up on the spot; the counts of all others are joined.
 COMMON_WORDS = 1 << 18
 KEPT_WORDS = 900_000
@@ -93,28 +94,112 @@ def _few_at_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[at : at + DOCUMENTS_AT_ONCE]
 
 
-def train_network(documents: DataFrame, ranks: Broadcast) -> tuple[Attention, np.ndarray]:
-    """The attention model and the class of every subword, learnt from a fixed sample of the documents."""
-    place = F.xxhash64("doc_id", F.lit(1))
-    chosen = documents.select(place.alias("_place")).orderBy("_place").limit(SAMPLE_DOCUMENTS).agg(F.max("_place")).first()[0]
-    chosen = 0 if chosen is None else chosen
+def subword_ids(documents: DataFrame, ranks: Broadcast) -> DataFrame:
+    """The subword ids of every text, closed by the end token, as 32-bit integers."""
 
-    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lexicon = lexicon_of(ranks.value)
         for batch in _few_at_once(batches):
+            if len(lexicon) > KEPT_WORDS:
+                lexicon.forget()
             tokens, starts = lexicon.read(batch["text"].to_list())[2:]
-            seen, scored, text = windows(tokens, starts, lexicon.end)
-            whole = np.flatnonzero((text >= 0).all(1))
-            order = np.random.default_rng(len(whole)).permutation(whole)
-            kept = [i for group in pd.Series(order).groupby(text[order, 0]).groups.values() for i in order[group[:SAMPLE_WINDOWS]]]
-            yield pd.DataFrame({"tokens": [np.r_[seen[i], scored[i, -1]] for i in kept]}, dtype=object)
-
-    rows = documents.filter(place <= F.lit(chosen)).select("text").limit(2 * SAMPLE_DOCUMENTS).mapInPandas(sample, "tokens array<long>").toPandas()["tokens"]
-    lexicon = lexicon_of(ranks.value)
-    found = np.array(sorted(map(tuple, rows)), np.int64).reshape(-1, READ + 1)
-    classes = token_classes(found[:, :-1].ravel(), found[:, 1:].ravel(), lexicon.vocabulary)
-    network = Attention(np.unique(found), lexicon.vocabulary)
-    network.train(found[:, :-1], classes[found[:, -SCORED:]])
+            yield pd.DataFrame({"tokens": [part.tobytes() for part in np.split(tokens.astype(np.int32), starts[1:])]})
+
+    return stored(documents.select("text").mapInPandas(encode, "tokens binary"), "subwords")
+
+
+def _ids(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids of a few texts end to end, and where each text starts."""
+    for batch in _few_at_once(batches):
+        texts = [np.frombuffer(text, np.int32) for text in batch["tokens"]]
+        yield np.concatenate(texts), np.cumsum([0, *map(len, texts[:-1])])
+
+
+def _sums(rows: DataFrame) -> pd.DataFrame:
+    return rows.groupBy("key").agg(F.sum("n").alias("n")).toPandas()
+
+
+def learn_classes(texts: DataFrame, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often every subword occurs in all texts, and its class."""
+
+    def count_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        count = np.zeros(end + 1, np.int64)
+        for tokens, _ in _ids(batches):
+            count += np.bincount(tokens, minlength=len(count))
+        met = np.flatnonzero(count)
+        yield pd.DataFrame({"key": met, "n": count[met]})
+
+    found = _sums(texts.mapInPandas(count_tokens, "key long, n long"))
+    count = np.zeros(end + 1, np.int64)
+    count[found["key"]] = found["n"]
+    seen = np.flatnonzero(count)
+    often = seen[np.argsort(-count[seen], kind="stable")[:FREQUENT]]
+    column = np.full(end + 1, -1)
+    column[often] = np.arange(len(often))
+
+    def count_company(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: list[np.ndarray] = []
+
+        def sums() -> pd.DataFrame:
+            key, n = np.unique(np.concatenate(waiting), return_counts=True)
+            return pd.DataFrame({"key": key, "n": n})
+
+        for tokens, _ in _ids(batches):
+            before = np.r_[end, tokens[:-1]].astype(np.int64)
+            for token, beside, shift in ((before, tokens, 0), (tokens.astype(np.int64), before, FREQUENT)):
+                known = column[beside] >= 0
+                waiting.append(token[known] * 2 * FREQUENT + column[beside[known]] + shift)
+            if len(waiting) == 64:
+                yield sums()
+                waiting = []
+        if waiting:
+            yield sums()
+
+    company = np.zeros((len(seen), 2 * FREQUENT), np.float32)
+    if len(seen) > CLASSES:
+        found = _sums(texts.mapInPandas(count_company, "key long, n long"))
+        company[np.searchsorted(seen, found["key"] // (2 * FREQUENT)), found["key"] % (2 * FREQUENT)] = found["n"]
+    return count, token_classes(count, company)
+
+
+def train_network(texts: DataFrame, end: int) -> tuple[Attention, np.ndarray]:
+    """The attention model and the class of every subword, learnt from every window of all texts.
+
+    In each pass every task trains a copy of the model on its texts.  The new
+    weights are the mean over the copies, each weighted by how many tokens
+    moved that row of the weights, so a subword that few tasks met is learnt
+    from those.  The sums are made in tasks; only their total is collected.
+    """
+    count, classes = learn_classes(texts, end)
+    network = Attention(np.flatnonzero(count), len(count))
+    for turn in range(PASSES):
+        shared = texts.sparkSession.sparkContext.broadcast((network, classes))
+        rate = RATE * (1 - turn / PASSES) ** 2
+
+        def learn(batches: Iterator[pd.DataFrame], shared: Broadcast = shared, rate: float = rate) -> Iterator[pd.DataFrame]:
+            network, classes = shared.value
+            learner = Learner(network, rate)
+            for tokens, starts in _ids(batches):
+                seen, scored, text = windows(tokens, starts, end)
+                learner.learn(seen, classes[scored], text >= 0)
+            rows, moves = learner.moves()
+            blocks, at = np.unique(rows // BLOCK, return_index=True)
+            parts = [(r.astype(np.int64).tobytes(), m.tobytes()) for r, m in zip(np.split(rows, at[1:]), np.split(moves, at[1:]))] if len(rows) else []
+            yield pd.DataFrame({"block": blocks, "task": TaskContext.get().partitionId(), "rows": [r for r, _ in parts], "moves": [m for _, m in parts]})
+
+        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for block, rows, moves in zip(batch["block"], batch["rows"], batch["moves"]):
+                    sums = total.setdefault(block, np.zeros((BLOCK, WIDTH + 1)))
+                    sums[np.frombuffer(rows, np.int64) % BLOCK] += np.frombuffer(moves, np.float32).reshape(-1, WIDTH + 1)
+            yield pd.DataFrame({"block": list(total), "sums": [sums.tobytes() for sums in total.values()]})
+
+        moved = texts.mapInPandas(learn, "block long, task long, rows binary, moves binary")
+        for block, sums in moved.repartition("block").sortWithinPartitions("task").mapInPandas(add, "block long, sums binary").collect():
+            part = network.weights[block * BLOCK : (block + 1) * BLOCK]
+            sums = np.frombuffer(sums).reshape(BLOCK, WIDTH + 1)[: len(part)]
+            part += (sums[:, :-1] / np.maximum(sums[:, -1:], 1)).astype(np.float32)
     return network, classes
 
 
@@ -199,7 +284,7 @@ def score_documents(documents: DataFrame, held_out: Column, ranks_file: str | No
         ranks = spark.sparkContext.broadcast(f.read())
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = rows.filter(~F.col("held_out"))
-    network, classes = train_network(training, ranks)
+    network, classes = train_network(subword_ids(training, ranks), lexicon_of(ranks.value).end)
     counts = corpus_counts(training, ranks, classes)
     words = counts.filter("kind = 'word'")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()

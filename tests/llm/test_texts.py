@@ -123,6 +123,15 @@ def test_model_scores(documents, prose):
     assert language_model.score_documents(documents([]), out_of_training).count() == 0
 
 
+def test_model_learns_from_short_texts(documents):
+    """Made-up texts of one sentence each, too short to fill a window."""
+    sentences = ["red apples fall far", "the old man sleeps", "we went home early"]
+    rows = [(i, sentences[i % 3]) for i in range(12_000)]
+    found = language_model.score_documents(documents(rows).coalesce(1), F.col("doc_id") % 10 == 0).toPandas()
+    tried = found[found["held_out"]]
+    assert tried["score"].sum() > tried["base_score"].sum()
+
+
 def test_model_probabilities_sum_to_one():
     network = Attention(np.arange(5), 10)
     read = np.random.default_rng(0).integers(0, 10, (1, READ))
