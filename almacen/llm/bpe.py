@@ -18,7 +18,7 @@ import json
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import ahocorasick
 import numpy as np
@@ -212,11 +212,11 @@ def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadc
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode_documents(documents: DataFrame, path: str | None = None) -> DataFrame:
+def encode_documents(documents: DataFrame, path: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Token ids of every text and the text that they decode to.
 
-    Columns: doc_id, n_tokens, ids (little-endian unsigned 32-bit integers),
-    decoded.  A special token written out in a text becomes that token.  Null
+    Columns: doc_id, those named in `keep`, n_tokens, ids (little-endian
+    unsigned 32-bit integers), decoded.  A special token written out in a text becomes that token.  Null
     and empty texts have no ids.  Repeated rows give repeated results.
     """
     shared = broadcast_vocabulary(documents.sparkSession, path)
@@ -226,10 +226,12 @@ def encode_documents(documents: DataFrame, path: str | None = None) -> DataFrame
         for batch in batches:
             ids = [vocabulary.encode(text) for text in batch["text"]]
             decoded = [vocabulary.decode(x) for x in ids]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(x) // 4 for x in ids], "ids": ids, "decoded": decoded})
+            yield batch[kept].assign(n_tokens=[len(x) // 4 for x in ids], ids=ids, decoded=decoded)
 
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInPandas(encode, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids binary, decoded string")
+    kept = ["doc_id", *keep]
+    rows = documents.select(*kept, F.coalesce("text", F.lit("")).alias("text"))
+    fields = "".join(f"{name} {documents.schema[name].dataType.simpleString()}, " for name in kept)
+    return rows.mapInPandas(encode, f"{fields}n_tokens long, ids binary, decoded string")
 
 
 def token_digests(documents: DataFrame, path: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ encoded to token ids.  Each stage works on what the one before it has written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almacen.llm import bpe, mixing, near_copies, quality
@@ -31,9 +31,23 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return mixing.mixed_documents(docs)
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """Adds `place`, the number of each row (from 0) in the order in which sorted rows were written.
+
+    `docs` must come straight from files.  Spark reads those in an order of its
+    own; the numbers in their names and the rows in each keep the one written.
+    """
+    part = F.regexp_extract("_file", r"part-(\d+)", 1)
+    before = Window.orderBy(F.length(part), part, "_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = docs.groupBy(F.col("_metadata.file_name").alias("_file")).count()
+    starts = files.select("_file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    rows = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return rows.join(F.broadcast(starts), "_file").select(*docs.columns, (F.col("_start") + F.col("_row")).alias("place"))
+
+
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
-    return bpe.encode_documents(docs).select("doc_id", "n_tokens", "ids")
+    """Token ids of every document, with its place in training order."""
+    return bpe.encode_documents(in_written_order(docs), keep=["place"]).select("place", "doc_id", "n_tokens", "ids")
 
 
 STAGES = [
