@@ -19,7 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 # Comments and what browsers never show, whole; an unclosed one runs to the end.
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# A head up to its closing tag.  One without, which HTML allows, ends at the first text or element that cannot stand in a head.
+_HEAD = re.compile(
+    r"""<head(?=[\s/>])(?:[^<]++|<(?!/head\b|body\b))*+</head\s*>
+    |<head(?=[\s/>])[^>]*>(?:\s++|</?(?:base|basefont|bgsound|link|meta)\b[^>]*>|<title\b[^>]*>(?:(?:[^<]++|<(?!/title\b|body\b))*+</title\s*>|[^<]*))*+""",
+    re.X | re.I,
+)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^<>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-z][^<>]*>", re.I)
@@ -32,7 +38,7 @@ SCHEMA = """warc_type string, record_id string, refers_to string, target_uri str
 
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, a line for each block of it."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
+    text = _TAG.sub("", _BREAK.sub("\n", _HEAD.sub(" ", _HIDDEN.sub(" ", page))))
     return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text).replace("\r", "\n"))).strip()
 
 

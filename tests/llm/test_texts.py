@@ -108,6 +108,15 @@ def test_archive_records(spark):
     assert warc.derive_records(responses.limit(0)).count() == 0
 
 
+def test_page_text_after_a_head_left_open():
+    # Made-up pages for this test.
+    head = "<html><head><meta charset=utf-8><title>A <b> title</title><script>var t='</head>'</script><link rel=icon>"
+    for body in ("<body class=x><p>One</p>two", "<p>One</p>two", "\nOne<br>two", "</head><body>One<p>two", "<body>One<pre>two</head></pre>"):
+        assert warc.plain_text(head + body) == "One\ntwo"
+    assert warc.plain_text("<head><title>Not closed<p>One") == "One"
+    assert warc.plain_text("<header>One</header>two") == "One\ntwo"
+
+
 def test_model_scores(documents, prose):
     rows = [(i, prose(i, 60)) for i in range(60)] + [(100, None), (101, ""), (102, "Unseen WORDS here"), (103, prose(1, 3000))]
     out_of_training = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
