@@ -245,14 +245,22 @@ def vector_top_k(embeddings: DataFrame, k: int = 10, key: str = "vec_id") -> Dat
     )
 
 
+def tables_needed(bits: int, near: float = 0.7, found: float = 0.995) -> int:
+    """Hash tables in which a neighbour of cosine `near` shares a bucket of `bits` signs at least once with chance `found`."""
+    together = (1 - math.acos(near) / math.pi) ** bits
+    return math.ceil(math.log(1 - found) / math.log(1 - together))
+
+
 def similar_products(vectores: DataFrame, k: int = 5, tables: int = 20, bucket: int = 32, seed: int = 11) -> DataFrame:
     """Approximate k most similar other products per product embedding.
 
-    Random-hyperplane hashing (Charikar 2002): each of `tables` hash tables
-    takes the signs of a few random projections as a bucket, so vectors at a
-    small angle tend to share a bucket in some table.  The number of
-    projections grows with the logarithm of the table, so that a bucket holds
-    about `bucket` vectors and the work stays in proportion to the catalog.
+    Random-hyperplane hashing (Charikar 2002): each hash table takes the signs
+    of a few random projections as a bucket, so vectors at a small angle tend to
+    share a bucket in some table.  The number of projections grows with the
+    logarithm of the catalog, so that a bucket holds about `bucket` vectors.
+    More projections part more neighbours, so the number of tables, at least
+    `tables`, grows too and the chance to find a neighbour does not fall; the
+    work grows with about the power 1.4 of the catalog.
     Candidates within each bucket are ranked exactly by the blocked kernel, and
     the lists of the tables are merged; similarities reported are exact
     cosines.  The planes come from a seed and the length of the vectors, so the
@@ -260,6 +268,7 @@ def similar_products(vectores: DataFrame, k: int = 5, tables: int = 20, bucket:
     """
     v = usable_vectors(vectores, "producto_id", "embedding")
     bits = max(1, math.ceil(math.log2(max(2, v.count() / bucket))))
+    tables = max(tables, tables_needed(bits))
 
     def hash_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         powers = 1 << np.arange(bits)

@@ -127,8 +127,35 @@ def test_similar_products_recall(spark, data_root, scale):
         assert all(abs(sims[j] - s) < 1e-5 for j, s in zip(g.vecino_id, g.similitud))
         fifth = -c[min(4, len(c) - 1)][0]
         truth = {j for s, j in c if -s >= fifth - 1e-12}
-        if len(g):
-            recalls.append(sum(j in truth for j in g.vecino_id) / len(g))
-        else:
-            recalls.append(0.0)
+        recalls.append(sum(j in truth for j in g.vecino_id) / min(5, len(c)))
     assert np.mean(recalls) >= 0.9
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_similar_products_recall_holds_as_the_catalog_grows(spark, data_root, scale):
+    """Of all five true neighbours, missing rows counted as misses."""
+    vectores = spark.read.parquet(f"{data_root}/{scale}/vectores_productos.parquet")
+    got = similarity.similar_products(vectores).toPandas()
+    hits = wanted = 0
+    for _, part in similarity.usable_vectors(vectores, "producto_id", "embedding").toPandas().groupby("dim"):
+        unit = np.stack(part["v"].to_list())
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        sims = unit @ unit.T
+        np.fill_diagonal(sims, -np.inf)
+        k = min(5, len(part) - 1)
+        if k:
+            fifth = pd.Series(np.partition(sims, -k, axis=1)[:, -k], part["id"])
+            mine = got[got["producto_id"].isin(part["id"])]
+            hits += (mine["similitud"].to_numpy() >= fifth[mine["producto_id"]].to_numpy() - 1e-9).sum()
+            wanted += k * len(part)
+    print(f"{scale}: recall {hits / wanted:.4f}")
+    assert hits / wanted >= 0.97
+
+
+def test_similar_products_finds_distant_neighbours(spark):
+    """Made-up catalog of groups of six, any two of a group at a cosine of about 0.7."""
+    r = np.random.default_rng(4)
+    unit = r.normal(size=(1000, 1, 256)) * np.sqrt(0.7) + r.normal(size=(1000, 6, 256)) * np.sqrt(0.3)
+    table = spark.createDataFrame(pd.DataFrame({"producto_id": range(6000), "embedding": unit.reshape(6000, 256).tolist()}))
+    got = similarity.similar_products(table).toPandas()
+    assert (got["producto_id"] // 6 == got["vecino_id"] // 6).sum() >= 0.98 * 5 * 6000
