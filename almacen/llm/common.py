@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,3 +51,19 @@ def running_totals(rows: DataFrame, group: str, keys: list[str], value: str, out
     summed = cut.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0)))
     joined = summed.join(starts, (F.col(group).eqNullSafe(F.col("_group"))) & (F.col("_part") == F.col("_p")))
     return joined.select(*rows.columns, (F.col("_start") + F.col("_within")).alias(out))
+
+
+def exact_integers(*groups: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """Rounds down vectors of one length, as matrices of a type in which inner products between them are exact.
+
+    Beyond 64 bits that type is Python's own integer, which is slow but never overflows.
+    """
+    found = [np.floor(np.stack(list(vectors)).astype(np.float64)) for vectors in groups]
+    greatest = [float(np.abs(v).max(initial=0)) for v in found]
+    if max(greatest) ** 2 * found[0].shape[1] < 2**62:
+        return [v.astype(np.int64) for v in found]
+    return [np.array([[int(x) for x in row] for row in v.tolist()], object).reshape(v.shape) for v in found]
+
+
+def within_64_bits(number: int) -> int:
+    return max(-(2**63), min(2**63 - 1, number))
