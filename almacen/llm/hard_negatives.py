@@ -99,7 +99,8 @@ def _search(anchors: DataFrame, others: DataFrame, shelf: str, same_label: bool,
         return max(1, -(-largest // block))
 
     def numbers(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        # Long like the remainder of a hash: rows of both sides meet only if their keys have one type.
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
 
     mine, theirs = blocks(anchors), blocks(others)
     place = F.xxhash64("id")
@@ -124,7 +125,8 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     negative_score.  Rows without an id, label or vector, or with a null or
     non-finite component, take no part.  Of rows with the same id the one with
     the greatest label, then vector, counts.  Only vectors of equal length are
-    compared.  Scores beyond 64 bits are given as the nearest that fits.
+    compared.  Scores beyond 64 bits are given as the nearest that fits,
+    and those of different blocks then count as equal.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < F.lit(float("inf"))))
     whole = vectors.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("embedding").isNotNull() & finite)

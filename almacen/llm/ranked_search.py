@@ -108,11 +108,11 @@ def count_terms(documents: DataFrame, queries: Queries) -> Collection:
 class Ranking:
     """The best documents so far for each query, among those given to `add`."""
 
-    def __init__(self, queries: Queries, collection: Collection, k: int):
-        self.queries, self.collection, self.k = queries, collection, k
+    def __init__(self, queries: Queries, collection: Collection, k: int, width: int):
+        self.queries, self.collection, self.k, self.width = queries, collection, k, width
         self.weights = collection.weights()
-        self.column = np.array([zlib.crc32(term) % WIDTH for term in queries.number], np.int64)
-        self.lookup = np.zeros((WIDTH, len(queries.ids)))
+        self.column = np.array([zlib.crc32(term) % width for term in queries.number], np.int64)
+        self.lookup = np.zeros((width, len(queries.ids)))
         for query, (term, times) in enumerate(zip(queries.terms, queries.repeats)):
             np.add.at(self.lookup[:, query], self.column[term], times)
         self.best = [(np.empty(0, np.int64), np.empty(0, np.int64)) for _ in queries.ids]  # scores, documents
@@ -124,7 +124,7 @@ class Ranking:
     def add(self, ids: np.ndarray, texts: pd.Series) -> None:
         sizes, text, term, times = _occurrences(texts, self.queries.number)
         impact = self.impacts(sizes, text, term, times)
-        sketch = np.zeros((len(ids), WIDTH))
+        sketch = np.zeros((len(ids), self.width))
         np.maximum.at(sketch, (text, self.column[term]), impact)
         # One more than a rounding error of these sums, so that a bound is never below the score.
         bounds = (sketch @ self.lookup) * (1 + 1e-9)
@@ -151,7 +151,7 @@ class Ranking:
         self.best[query] = scores, found
 
 
-def rank_documents(documents: DataFrame, items: DataFrame, k: int = BEST) -> DataFrame:
+def rank_documents(documents: DataFrame, items: DataFrame, k: int = BEST, width: int = WIDTH) -> DataFrame:
     """The k documents of the highest score above 0 for each item: item_id, rank (from 1), doc_id, score.
 
     `documents` has doc_id and text, `items` has item_id and text.  Equal scores
@@ -159,6 +159,7 @@ def rank_documents(documents: DataFrame, items: DataFrame, k: int = BEST) -> Dat
     found.  Documents without an id count in the statistics but are not ranked;
     repeated rows are ranked each on its own.  Of items with the same id only
     the one with the greatest text is ranked, and items without an id are not.
+    Narrower sketches take less time to make but rule out fewer documents.
     """
     spark = documents.sparkSession
     once = items.filter("item_id is not null").groupBy("item_id").agg(F.max("text").alias("text"))
@@ -169,7 +170,7 @@ def rank_documents(documents: DataFrame, items: DataFrame, k: int = BEST) -> Dat
         shared = spark.sparkContext.broadcast((queries, count_terms(documents, queries)))
 
         def rank(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            ranking = Ranking(*shared.value, k)
+            ranking = Ranking(*shared.value, k, width)
             for batch in batches:
                 for start in range(0, len(batch), TOGETHER):
                     some = batch.iloc[start : start + TOGETHER]

@@ -14,12 +14,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almacen.llm.common import read, stored
+from almacen.llm.common import exact_integers, read, stored, within_64_bits
 
 SCALE = 256
 BLOCK = 8192
-# Beyond this size of a scaled component, 64-bit sums over long vectors could overflow.
-LIMIT = 2**26
 
 
 def threshold_top_k(vectors: np.ndarray, ids: np.ndarray, lists: np.ndarray, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
@@ -60,20 +58,20 @@ def _search_block(k: int):
     def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(block):
-            vectors = np.stack(block["v"].to_list()).astype(np.int64)
+            vectors, wanted = exact_integers(block["v"], queries["v"])
             ids = block["id"].to_numpy()
             lists = np.argsort(vectors.T, axis=1, kind="stable").astype(np.int32)
-            for own, query in zip(queries["id"], queries["v"]):
-                best = threshold_top_k(vectors, ids, lists, np.asarray(query, np.int64), own, k)
-                found += [(own, i, s) for s, i in best]
+            for own, query in zip(queries["id"], wanted):
+                best = threshold_top_k(vectors, ids, lists, query, own, k)
+                found += [(own, i, within_64_bits(s)) for s, i in best]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
 
     return search
 
 
 def scaled(vector: Column) -> Column:
-    """floor(256 x) of every component as a long."""
-    return F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE))
+    """256 x of every component."""
+    return F.transform(vector, lambda x: x.cast("double") * SCALE)
 
 
 def _numbers(n: int) -> Column:
@@ -81,15 +79,16 @@ def _numbers(n: int) -> Column:
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int, block: int = BLOCK) -> DataFrame:
-    """The k highest integer inner products of each query with all other vectors.
+    """The k highest inner products of each query with all other vectors, components x counting as floor(256 x).
 
     Columns: query_id, rank (from 1), vec_id, score; fewer than k rows when
     there are fewer other vectors.  Vectors that are null, or hold a null or
-    non-finite component, or one of magnitude 2^18 or more, take no part; nor do
-    rows without an id.  Rows with the same id count once, by their greatest
-    vector.  Only vectors of equal length are compared.
+    non-finite component, take no part; nor do rows without an id.  Rows with
+    the same id count once, by their greatest vector.  Only vectors of equal
+    length are compared.  Scores beyond 64 bits are given as the nearest that
+    fits, and those of different blocks then count as equal.
     """
-    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < F.lit(LIMIT / SCALE)))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < F.lit(float("inf"))))
     whole = vectors.filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable)
     rows = stored(
         whole.groupBy("vec_id").agg(F.max(scaled(F.col("embedding"))).alias("v")).select(F.col("vec_id").alias("id"), "v", F.size("v").alias("dims"), is_query.alias("is_query")),
