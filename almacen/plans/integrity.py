@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almacen.operators import integrity, reports
+from almacen.sources.current import CurrentTables
 from almacen.sources.tables import Store
 from almacen.sources.workspace import new_run_folder
 
@@ -52,20 +53,23 @@ def update_with_audit(spark: SparkSession, folder: str, now: dt.datetime = DEFAU
     return integrity.update_with_audit(s.productos, s.cambios_productos.select("producto_id"), now)
 
 
-def apply_product_changes(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Merge the change log into a new catalog snapshot and return the snapshot.
+def apply_product_changes(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW, root: str | None = None) -> DataFrame:
+    """Merge the change log into the catalog and make the result the current catalog of the store under `root`.
 
-    The new snapshot is written to a fresh folder; the stored catalog is read,
-    never overwritten, so it stays intact until the new one is complete.  The
-    number of changes that name no product is saved beside the snapshot.
+    The changes go to the catalog that is current there, or to that of `folder`
+    where none is.  The new catalog is written to a fresh folder and published
+    once it is complete, unless another writer published meanwhile.  The number
+    of changes that name no product is saved beside it.
     """
     s = Store(spark, folder)
-    out = new_run_folder(spark, "catalogo")
-    integrity.apply_product_changes(s.productos, s.cambios_productos, now).write.parquet(f"{out}/productos")
-    integrity.changes_without_product(s.productos, s.cambios_productos).agg(
+    current = CurrentTables(spark, root or new_run_folder(spark, "catalogo"))
+    productos = current.productos if "productos" in current else s.productos
+    out = current.new_folder("productos")
+    integrity.apply_product_changes(productos, s.cambios_productos, now).write.parquet(f"{current.root}/{out}")
+    integrity.changes_without_product(productos, s.cambios_productos).agg(
         F.count(F.lit(1)).alias("cambios_sin_producto")
-    ).write.parquet(f"{out}/cambios_sin_producto")
-    return spark.read.parquet(f"{out}/productos")
+    ).write.parquet(f"{current.root}/cambios_sin_producto/{out}")
+    return current.publish({"productos": [out]}).productos
 
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,23 +2,23 @@
 quarantine of rejected rows with the rule each broke, then publish the report
 views.
 
-Every load writes a new snapshot folder per table under the output folder
-and returns it, so a rerun replaces the current tables (the newest snapshot)
-instead of appending to them, and nothing already stored is deleted.  The
-tables are written once and read back, so later steps start from the written
-files, not from a re-run of the lineage.
+Every load writes a new snapshot folder per table under the output folder and
+returns it; nothing already stored is deleted.  Loading the whole store then
+publishes its tables together, so a rerun replaces the current tables instead of
+adding to them.  The tables are written once and read back, so later steps start
+from the written files, not from a re-run of the lineage.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almacen.operators import integrity, reports
 from almacen.schemas import TABLES, TableSpec
+from almacen.sources.current import CurrentTables, new_snapshot
 from almacen.sources.tables import Store, table_path
 from almacen.sources.workspace import new_run_folder
 
@@ -51,13 +51,14 @@ def _split_and_write(
     spec: TableSpec,
     out: str,
     quarantine: bool,
+    snapshot: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Write rows with NULL `regla` as the table and the rest as its quarantine.
 
     Both go to new snapshot folders (`<out>/<table>/<snapshot>`); a folder
     that already exists is never written into.
     """
-    snapshot = f"carga-{dt.datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+    snapshot = snapshot or new_snapshot()
     accepted_path = f"{out}/{spec.name}/{snapshot}"
     quarantine_path = f"{out}/cuarentena/{spec.name}/{snapshot}"
     flagged = flagged.persist()
@@ -199,28 +200,32 @@ def flag_aristas(aristas: DataFrame, node_ids: DataFrame) -> DataFrame:
     return j.withColumn("regla", rule).select(*spec.names, "regla")
 
 
-def load_categorias(spark: SparkSession, categorias: DataFrame, out: str, quarantine: bool = True):
-    return _split_and_write(spark, flag_categorias(categorias), TABLES["categorias"], out, quarantine)
+def load_categorias(spark: SparkSession, categorias: DataFrame, out: str, quarantine: bool = True, snapshot: str | None = None):
+    return _split_and_write(spark, flag_categorias(categorias), TABLES["categorias"], out, quarantine, snapshot)
 
 
-def load_productos(spark: SparkSession, productos: DataFrame, out: str, quarantine: bool = True):
-    return _split_and_write(spark, flag_productos(productos), TABLES["productos"], out, quarantine)
+def load_productos(spark: SparkSession, productos: DataFrame, out: str, quarantine: bool = True, snapshot: str | None = None):
+    return _split_and_write(spark, flag_productos(productos), TABLES["productos"], out, quarantine, snapshot)
 
 
 def load_clientes(
-    spark: SparkSession, clientes: DataFrame, out: str, existing: DataFrame | None = None, quarantine: bool = True
+    spark: SparkSession, clientes: DataFrame, out: str, existing: DataFrame | None = None, quarantine: bool = True, snapshot: str | None = None
 ):
-    return _split_and_write(spark, flag_clientes(clientes, existing), TABLES["clientes"], out, quarantine)
+    return _split_and_write(spark, flag_clientes(clientes, existing), TABLES["clientes"], out, quarantine, snapshot)
 
 
-def load_ventas(spark: SparkSession, ventas: DataFrame, product_ids: DataFrame, out: str, quarantine: bool = True):
-    return _split_and_write(spark, flag_ventas(ventas, product_ids), TABLES["ventas"], out, quarantine)
+def load_ventas(
+    spark: SparkSession, ventas: DataFrame, product_ids: DataFrame, out: str, quarantine: bool = True, snapshot: str | None = None
+):
+    return _split_and_write(spark, flag_ventas(ventas, product_ids), TABLES["ventas"], out, quarantine, snapshot)
 
 
-def load_road_graph(spark: SparkSession, nodos: DataFrame, aristas: DataFrame, out: str, quarantine: bool = True):
+def load_road_graph(
+    spark: SparkSession, nodos: DataFrame, aristas: DataFrame, out: str, quarantine: bool = True, snapshot: str | None = None
+):
     """Accepted junctions, then segments whose endpoints are accepted junctions."""
-    n_ok, n_q = _split_and_write(spark, flag_nodos(nodos), TABLES["nodos"], out, quarantine)
-    a_ok, a_q = _split_and_write(spark, flag_aristas(aristas, n_ok.select("id")), TABLES["aristas"], out, quarantine)
+    n_ok, n_q = _split_and_write(spark, flag_nodos(nodos), TABLES["nodos"], out, quarantine, snapshot)
+    a_ok, a_q = _split_and_write(spark, flag_aristas(aristas, n_ok.select("id")), TABLES["aristas"], out, quarantine, snapshot)
     return (n_ok, n_q), (a_ok, a_q)
 
 
@@ -263,18 +268,21 @@ def publish_views(spark: SparkSession, ventas: str, productos: str) -> DataFrame
 
 
 def initialize_store(spark: SparkSession, raw: Store, out: str) -> DataFrame:
-    """Load every store table in dependency order, then publish the views.
+    """Load every store table in dependency order, make them current together, then publish the views.
 
     One row per table with the rows accepted and rejected.  For sales, extra
-    copies of a repeated id count in neither.
+    copies of a repeated id count in neither.  `CurrentTables(spark, out)` reads
+    the tables; loading again into the same folder replaces them.
     """
+    current, snapshot = CurrentTables(spark, out), new_snapshot()
     results = {}
-    results["categorias"] = load_categorias(spark, raw.categorias, out)
-    results["productos"] = load_productos(spark, raw.productos, out)
-    results["clientes"] = load_clientes(spark, raw.clientes, out)
-    results["ventas"] = load_ventas(spark, raw.ventas, results["productos"][0].select("id"), out)
-    (results["nodos"], results["aristas"]) = load_road_graph(spark, raw.nodos, raw.aristas, out)
-    publish_views(spark, *(results[name][0].inputFiles()[0].rsplit("/", 1)[0] for name in ("ventas", "productos")))
+    results["categorias"] = load_categorias(spark, raw.categorias, out, snapshot=snapshot)
+    results["productos"] = load_productos(spark, raw.productos, out, snapshot=snapshot)
+    results["clientes"] = load_clientes(spark, raw.clientes, out, snapshot=snapshot)
+    results["ventas"] = load_ventas(spark, raw.ventas, results["productos"][0].select("id"), out, snapshot=snapshot)
+    (results["nodos"], results["aristas"]) = load_road_graph(spark, raw.nodos, raw.aristas, out, snapshot=snapshot)
+    current = current.publish({name: [f"{name}/{snapshot}"] for name in results})
+    publish_views(spark, current.location("ventas"), current.location("productos"))
     rows = None
     for name in ("categorias", "productos", "clientes", "ventas", "nodos", "aristas"):
         ok, q = results[name]
