@@ -1,5 +1,6 @@
 """Routing over the road network: least distance or travel time from a
-junction, reachability from the hub, isochrones and connected networks.
+junction, the routes themselves, reachability from the hub, isochrones and
+connected networks.
 
 Distances are found by a partition-centric relaxation: junctions are split
 into tiles of bounded size, each round runs an exact Dijkstra inside every
@@ -12,6 +13,8 @@ round, not the whole computation).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,73 +52,50 @@ def reversed_segments(segments: DataFrame) -> DataFrame:
     return segments.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")
 
 
-# Kinds of value rows exchanged with the per-tile step.
-KNOWN, OFFER, IMPROVED = 0, 1, 2
+# Kinds of value rows: what a tile knows of its nodes, and offers to nodes.
+KNOWN, OFFER = 0, 1
+VALUES = "tile int, node long, d {cost}, hops int, kind int"
 
 
 def _tile_kernel(budget: float | None):
     """Per-tile step: exact multi-source Dijkstra over the tile's own segments.
 
-    Input: the tile's segments (src, dst, w, dst_tile) and its values
-    (node, d, kind) where kind KNOWN is a known value and OFFER an offer.
-    Offers that beat the known value seed the search; the output holds every
-    node of the tile whose value improved (IMPROVED) and offers to nodes of
-    other tiles reached across the tile border (OFFER).
+    Input: the tile's segments (src, dst, w, dst_tile) and its values, KNOWN and
+    OFFER.  Offers that beat the known values seed the search.  Output: every
+    value of the tile as KNOWN, and offers to nodes of other tiles reached across
+    the border.  Of values of equal cost the one with fewer hops is less.
     """
 
     def run(key, edges, values):
         import heapq
 
-        import numpy as np
         import pandas as pd
 
         tile = key[0]
-        known = {}
-        for n, d in zip(values.loc[values.kind == KNOWN, "node"], values.loc[values.kind == KNOWN, "d"]):
-            known[int(n)] = float(d)
-        best = {}
-        for n, d in zip(values.loc[values.kind == OFFER, "node"], values.loc[values.kind == OFFER, "d"]):
-            n, d = int(n), float(d)
-            if d < known.get(n, np.inf) and d < best.get(n, np.inf):
-                best[n] = d
-        out_nodes, out_d, out_kind = [], [], []
-        if best:
-            adj = {}
-            for u, v, w, vt in zip(edges["src"], edges["dst"], edges["w"], edges["dst_tile"]):
-                adj.setdefault(int(u), []).append((int(v), float(w), int(vt) == tile))
-            heap = [(d, n) for n, d in best.items()]
-            heapq.heapify(heap)
-            offers = {}
-            done = set()
-            while heap:
-                d, u = heapq.heappop(heap)
-                if u in done or d > best.get(u, np.inf):
+        rows = list(zip(values["node"].tolist(), values["d"].tolist(), values["hops"].tolist(), values["kind"].tolist()))
+        best = {node: (d, hops) for node, d, hops, kind in rows if kind == KNOWN}
+        heap = [(d, hops, node) for node, d, hops, kind in rows if kind == OFFER]
+        heapq.heapify(heap)
+        ways = {}
+        for src, dst, w, dst_tile in zip(edges["src"].tolist(), edges["dst"].tolist(), edges["w"].tolist(), edges["dst_tile"].tolist()):
+            ways.setdefault(src, []).append((dst, w, dst_tile))
+        offers = {}
+        while heap:
+            d, hops, node = heapq.heappop(heap)
+            if node in best and best[node] <= (d, hops):
+                continue
+            best[node] = (d, hops)
+            for other, w, other_tile in ways.get(node, ()):
+                value = (d + w, hops + 1)
+                if budget is not None and value[0] > budget:
                     continue
-                done.add(u)
-                out_nodes.append(u)
-                out_d.append(d)
-                out_kind.append(IMPROVED)
-                for v, w, inside in adj.get(u, ()):
-                    nd = d + w
-                    if budget is not None and nd > budget:
-                        continue
-                    if inside:
-                        if nd < best.get(v, np.inf) and nd < known.get(v, np.inf):
-                            best[v] = nd
-                            heapq.heappush(heap, (nd, v))
-                    elif nd < offers.get(v, np.inf):
-                        offers[v] = nd
-            for v, d in offers.items():
-                out_nodes.append(v)
-                out_d.append(d)
-                out_kind.append(OFFER)
-        return pd.DataFrame(
-            {
-                "node": np.asarray(out_nodes, dtype=np.int64),
-                "d": np.asarray(out_d, dtype=np.float64),
-                "kind": np.asarray(out_kind, dtype=np.int32),
-            }
-        )
+                if other_tile != tile:
+                    offers[other_tile, other] = min(value, offers.get((other_tile, other), value))
+                elif other not in best or value < best[other]:
+                    heapq.heappush(heap, (*value, other))
+        found = [(tile, node, *value, KNOWN) for node, value in best.items()]
+        found += [(*to, *value, OFFER) for to, value in offers.items()]
+        return pd.DataFrame(found, columns=["tile", "node", "d", "hops", "kind"])
 
     return run
 
@@ -128,16 +108,23 @@ def least_values(
     budget: float | None = None,
     tile_size: int = 4096,
 ) -> DataFrame:
-    """(node, d): the least seed value plus path weight over directed segments.
+    """(node, d, hops): the least seed value plus path weight over directed segments.
+
+    `hops` is the number of segments on the path, the fewest among equally light
+    paths.  Weights and seed values are both doubles or both longs.
 
     Junctions are range-partitioned by id into tiles of about `tile_size`
     nodes (neighbouring junctions tend to share a tile).  Each round runs, in
     every tile holding offers, an exact Dijkstra over the tile's own segments
     from the offers that beat the known values; offers across tile borders
     feed the next round.  Rounds therefore count border crossings of the
-    best paths, not hops, and a task holds one tile.  Every round's output is
-    written to `run` and read back, cutting the lineage.
+    best paths, not hops, and a task holds one tile.
+
+    A tile's values are written anew in each round in which it takes part, and
+    read from the last of those rounds only; tiles at rest are not touched.  A
+    round starts from written tables, so a lost executor costs one round.
     """
+    schema = VALUES.format(cost=segments.schema["w"].dataType.simpleString())
     nodes = (
         segments.select(F.col("src").alias("node"))
         .unionByName(segments.select(F.col("dst").alias("node")))
@@ -156,36 +143,30 @@ def least_values(
         f"{run}/tramos"
     )
     tiled_edges = spark.read.parquet(f"{run}/tramos")
-    seeds.select("node", F.col("d").cast("double").alias("d")).write.parquet(f"{run}/semillas/ronda=0")
-    kernel = _tile_kernel(budget)
-    schema = "node long, d double, kind int"
+
+    def latest_values() -> DataFrame:
+        last = spark.read.parquet(f"{run}/activas").groupBy("tile").agg(F.max("ronda").alias("ronda"))
+        known = spark.read.schema(f"{schema}, ronda int").parquet(f"{run}/valores").filter(F.col("kind") == KNOWN)
+        return known.join(last, ["tile", "ronda"]).select("tile", "node", "d", "hops", "kind")
+
+    first = seeds.groupBy("node").agg(F.min("d").alias("d")).join(tile_of, "node")
+    first.select("tile", "node", "d", F.lit(0).alias("hops"), F.lit(OFFER).alias("kind")).write.parquet(f"{run}/ofertas/ronda=0")
     rnd = 0
     while True:
-        improvements = f"{run}/mejoras"
-        known = (
-            spark.read.parquet(improvements).groupBy("node").agg(F.min("d").alias("d"))
-            if rnd > 0
-            else spark.createDataFrame([], "node long, d double")
-        )
-        offered = spark.read.parquet(f"{run}/semillas/ronda={rnd}")
-        values = known.withColumn("kind", F.lit(KNOWN)).unionByName(offered.withColumn("kind", F.lit(OFFER)))
-        active = offered.join(tile_of, "node").select("tile").distinct()
-        values = values.join(tile_of, "node").join(active, "tile", "left_semi").select("tile", "node", "d", "kind")
-        out = tiled_edges.join(active, "tile", "left_semi").groupBy("tile").cogroup(values.groupBy("tile")).applyInPandas(kernel, schema)
-        out.write.parquet(f"{run}/salida/ronda={rnd}")
-        result = spark.read.parquet(f"{run}/salida/ronda={rnd}")
-        result.filter(F.col("kind") == IMPROVED).select("node", "d").write.mode("append").parquet(improvements)
+        offered = spark.read.schema(schema).parquet(f"{run}/ofertas/ronda={rnd}")
+        values = offered.unionByName(latest_values()) if rnd else offered
+        offered.select("tile").distinct().write.parquet(f"{run}/activas/ronda={rnd}")
+        active = spark.read.parquet(f"{run}/activas/ronda={rnd}")
+        values = values.join(active, "tile", "left_semi")
+        out = tiled_edges.join(active, "tile", "left_semi").groupBy("tile").cogroup(values.groupBy("tile")).applyInPandas(_tile_kernel(budget), schema)
+        out.write.partitionBy("kind").parquet(f"{run}/valores/ronda={rnd}")
+        known = latest_values().select("tile", "node", F.struct("d", "hops").alias("known"))
+        sent = spark.read.schema(schema).parquet(f"{run}/valores/ronda={rnd}").filter(F.col("kind") == OFFER)
+        best = sent.groupBy("tile", "node").agg(F.min(F.struct("d", "hops")).alias("v")).join(known, ["tile", "node"], "left")
+        fresh = best.filter(F.col("known").isNull() | (F.col("v") < F.col("known"))).select("tile", "node", "v.*", F.lit(OFFER).alias("kind"))
         rnd += 1
-        all_known = spark.read.parquet(improvements).groupBy("node").agg(F.min("d").alias("known"))
-        offers = result.filter(F.col("kind") == OFFER).groupBy("node").agg(F.min("d").alias("d"))
-        fresh = offers.join(all_known, "node", "left").filter(
-            F.col("known").isNull() | (F.col("d") < F.col("known"))
-        ).select("node", "d")
-        if _write_round(fresh, f"{run}/semillas/ronda={rnd}") == 0:
-            break
-    first = spark.read.parquet(f"{run}/semillas/ronda=0")
-    found = spark.read.parquet(improvements).select("node", "d")
-    return first.unionByName(found).groupBy("node").agg(F.min("d").alias("d"))
+        if _write_round(fresh, f"{run}/ofertas/ronda={rnd}") == 0:
+            return latest_values().select("node", "d", "hops")
 
 
 def least_costs(
@@ -223,6 +204,43 @@ def road_travel_times(spark: SparkSession, nodos: DataFrame, aristas: DataFrame,
     return out.join(back, "nodo_id", "full")
 
 
+def fastest_routes(
+    spark: SparkSession, nodos: DataFrame, aristas: DataFrame, source: int, tile_size: int = 4096
+) -> DataFrame:
+    """The fastest route from `source` to every junction it reaches, as each junction's last segment.
+
+    Following `nodo_previo` back from any junction reads its route street by
+    street.  Routes are ordered by time, then by number of segments; a segment
+    that takes no time still counts as one, so no junction leads back to itself.
+
+    Times are added up as whole numbers of a small fraction of a minute, so that
+    a route takes exactly as long as its parts, in any order.  The fraction is at
+    most 2^-28 minutes for ten thousand million segments of a minute.
+    """
+    minutes = F.col("tiempo_estimado").cast("double")
+    usable = aristas.filter(minutes.isNotNull() & ~F.isnan(minutes) & (minutes >= 0) & (minutes < float("inf")))
+    for end in ("nodo_origen", "nodo_destino"):
+        usable = usable.join(nodos.select(F.col("id").alias(end)), end, "left_semi")
+    # No route is longer than all segments together, which must fit 62 bits.
+    longest = usable.agg(F.sum(minutes)).first()[0] or 0.0
+    scale = 2.0 ** min(40, 62 - math.frexp(longest + 1)[1])
+    segments = usable.select("id", F.col("nodo_origen").alias("src"), F.col("nodo_destino").alias("dst"), F.round(minutes * scale).cast("long").alias("w"))
+
+    start = nodos.filter(F.col("id") == source).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("d")).distinct()
+    reached = least_values(spark, segments.select("src", "dst", "w"), start, new_run_folder(spark, "rutas"), tile_size=tile_size)
+    begin = reached.select(F.col("node").alias("src"), F.col("d").alias("d_src"), F.col("hops").alias("hops_src"))
+    end = reached.select(F.col("node").alias("dst"), "d", "hops")
+    on_route = (F.col("d_src") + F.col("w") == F.col("d")) & (F.col("hops_src") + 1 == F.col("hops"))
+    last = segments.join(begin, "src").join(end, "dst").filter(on_route).groupBy("dst").agg(F.min(F.struct("id", "src")).alias("last"))
+    return reached.join(last, F.col("node") == F.col("dst"), "left").select(
+        F.col("node").alias("nodo_id"),
+        (F.col("d") / scale).alias("minutos"),
+        F.col("last.id").alias("arista_id"),
+        F.col("last.src").alias("nodo_previo"),
+        F.col("hops").alias("tramos"),
+    )
+
+
 def isochrone_minutes(
     spark: SparkSession, nodos: DataFrame, aristas: DataFrame, origen: int, limite: float
 ) -> DataFrame:

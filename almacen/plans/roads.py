@@ -19,6 +19,11 @@ def road_travel_times(spark: SparkSession, folder: str, hub: int = HUB_NODE) ->
     return roads.road_travel_times(spark, s.nodos, s.aristas, hub)
 
 
+def fastest_routes(spark: SparkSession, folder: str, source: int = HUB_NODE) -> DataFrame:
+    s = Store(spark, folder)
+    return roads.fastest_routes(spark, s.nodos, s.aristas, source)
+
+
 def road_reachability(spark: SparkSession, folder: str, hub: int = HUB_NODE) -> DataFrame:
     s = Store(spark, folder)
     return roads.road_reachability(spark, s.nodos, s.aristas, hub)

@@ -1,10 +1,10 @@
-"""Runnable similarity-search jobs over a folder of stored tables."""
+"""Runnable similarity-search and recommendation jobs over a folder of stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almacen.operators import similarity
+from almacen.operators import recommendations, similarity
 from almacen.sources.tables import Store
 
 
@@ -28,3 +28,8 @@ def vector_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_products(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.similar_products(Store(spark, folder).vectores_productos, 5)
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return recommendations.bought_together(s.ventas, s.productos)

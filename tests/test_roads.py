@@ -122,3 +122,40 @@ def test_made_up_graph_with_parallel_segments_self_loops_and_bad_rows(spark):
         assert got == {1: 0.0, 2: 3.0, 3: 7.0}
     comps = {r.nodo_id: (r.componente, r.tamano) for r in roads.road_components(spark, nodos, aristas, 1).collect()}
     assert comps == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4)}
+
+
+def check_routes(rows, nodos, aristas, source):
+    """Every row must extend the row of the junction before it by a real segment."""
+    ids = set(nodos.id)
+    a = aristas[aristas.nodo_origen.isin(ids) & aristas.nodo_destino.isin(ids) & (aristas.tiempo_estimado >= 0)]
+    segments = {int(r.id): r for r in a.itertuples()}
+    found = {r.nodo_id: r for r in rows}
+    assert len(found) == len(rows)
+    least = dijkstra(adjacency(a, "tiempo_estimado"), source)
+    assert found.keys() == least.keys()
+    for node, r in found.items():
+        assert abs(r.minutos - least[node]) < 1e-6
+        if node == source:
+            assert (r.minutos, r.tramos, r.arista_id, r.nodo_previo) == (0, 0, None, None)
+            continue
+        last, before = segments[r.arista_id], found[r.nodo_previo]
+        assert (last.nodo_origen, last.nodo_destino) == (r.nodo_previo, node)
+        assert abs(r.minutos - before.minutos - last.tiempo_estimado) < 1e-8 and r.tramos == before.tramos + 1
+
+
+@pytest.mark.parametrize("tile_size", [4096, 7])
+def test_fastest_routes_can_be_read_back(spark, graph, tile_size):
+    nodos, aristas, _, _ = graph
+    check_routes(roads.fastest_routes(spark, nodos, aristas, HUB, tile_size).collect(), nodos.toPandas(), aristas.toPandas(), HUB)
+
+
+def test_segments_that_take_no_time_make_no_loop(spark):
+    """An invented ring without travel time, parallel segments, sums that floating point would round."""
+    nodos = pd.DataFrame({"id": range(1, 9)})
+    ways = [(1, 2, 0.1), (2, 3, 0.0), (3, 4, 0.0), (4, 2, 0.0), (3, 2, 0.0), (2, 2, 0.0), (4, 5, 0.2), (1, 5, 0.3), (5, 1, 0.0), (1, 2, 0.1), (6, 7, 1.0), (5, 8, float("nan")), (5, 8, 1e7)]
+    aristas = pd.DataFrame([(i, *w) for i, w in enumerate(ways, 1)], columns=["id", "nodo_origen", "nodo_destino", "tiempo_estimado"])
+    for tile_size in (1, 4096):
+        rows = roads.fastest_routes(spark, spark.createDataFrame(nodos), spark.createDataFrame(aristas), 1, tile_size).collect()
+        check_routes(rows, nodos, aristas, 1)
+        assert {r.nodo_id: r.tramos for r in rows} == {1: 0, 2: 1, 3: 2, 4: 3, 5: 1, 8: 2}
+    assert roads.fastest_routes(spark, spark.createDataFrame(nodos), spark.createDataFrame(aristas), 99).count() == 0
