@@ -22,13 +22,6 @@ from almacen.operators.integrity import assign_serial_ids
 from almacen.sources.workspace import new_run_folder
 
 
-def _write_round(df: DataFrame, path: str) -> int:
-    """Write one round's rows and return how many there were, in the same job."""
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("filas")).write.parquet(path)
-    return obs.get["filas"]
-
-
 def usable_segments(aristas: DataFrame, nodos: DataFrame, weight: str | None) -> DataFrame:
     """(src, dst, w) for segments between existing junctions with a usable weight.
 
@@ -52,8 +45,8 @@ def reversed_segments(segments: DataFrame) -> DataFrame:
     return segments.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")
 
 
-# Kinds of value rows: what a tile knows of its nodes, and offers to nodes.
-KNOWN, OFFER = 0, 1
+# Kinds of value rows: what a tile knows of its nodes, offers to nodes, and a mark that the tile's values are new.
+KNOWN, OFFER, CHANGED = 0, 1, 2
 VALUES = "tile int, node long, d {cost}, hops int, kind int"
 
 
@@ -61,9 +54,10 @@ def _tile_kernel(budget: float | None):
     """Per-tile step: exact multi-source Dijkstra over the tile's own segments.
 
     Input: the tile's segments (src, dst, w, dst_tile) and its values, KNOWN and
-    OFFER.  Offers that beat the known values seed the search.  Output: every
-    value of the tile as KNOWN, and offers to nodes of other tiles reached across
-    the border.  Of values of equal cost the one with fewer hops is less.
+    OFFER.  Offers that beat the known values seed the search.  Output, if there
+    are any: every value of the tile as KNOWN, and offers to nodes of other tiles
+    reached across the border.  Of values of equal cost the one with fewer hops
+    is less.
     """
 
     def run(key, edges, values):
@@ -74,6 +68,7 @@ def _tile_kernel(budget: float | None):
         tile = key[0]
         rows = list(zip(values["node"].tolist(), values["d"].tolist(), values["hops"].tolist(), values["kind"].tolist()))
         best = {node: (d, hops) for node, d, hops, kind in rows if kind == KNOWN}
+        before = dict(best)
         heap = [(d, hops, node) for node, d, hops, kind in rows if kind == OFFER]
         heapq.heapify(heap)
         ways = {}
@@ -93,8 +88,11 @@ def _tile_kernel(budget: float | None):
                     offers[other_tile, other] = min(value, offers.get((other_tile, other), value))
                 elif other not in best or value < best[other]:
                     heapq.heappush(heap, (*value, other))
-        found = [(tile, node, *value, KNOWN) for node, value in best.items()]
-        found += [(*to, *value, OFFER) for to, value in offers.items()]
+        found = []
+        if best != before:
+            found = [(tile, 0, 0, 0, CHANGED)]
+            found += [(tile, node, *value, KNOWN) for node, value in best.items()]
+            found += [(*to, *value, OFFER) for to, value in offers.items()]
         return pd.DataFrame(found, columns=["tile", "node", "d", "hops", "kind"])
 
     return run
@@ -120,9 +118,9 @@ def least_values(
     feed the next round.  Rounds therefore count border crossings of the
     best paths, not hops, and a task holds one tile.
 
-    A tile's values are written anew in each round in which it takes part, and
-    read from the last of those rounds only; tiles at rest are not touched.  A
-    round starts from written tables, so a lost executor costs one round.
+    A tile's values are written anew in each round that improves them, and read
+    from the last of those rounds only; tiles at rest are not touched.  A round
+    is one job that starts from written tables, so a lost executor costs no more.
     """
     schema = VALUES.format(cost=segments.schema["w"].dataType.simpleString())
     nodes = (
@@ -144,29 +142,26 @@ def least_values(
     )
     tiled_edges = spark.read.parquet(f"{run}/tramos")
 
-    def latest_values() -> DataFrame:
-        last = spark.read.parquet(f"{run}/activas").groupBy("tile").agg(F.max("ronda").alias("ronda"))
-        known = spark.read.schema(f"{schema}, ronda int").parquet(f"{run}/valores").filter(F.col("kind") == KNOWN)
-        return known.join(last, ["tile", "ronda"]).select("tile", "node", "d", "hops", "kind")
-
     first = seeds.groupBy("node").agg(F.min("d").alias("d")).join(tile_of, "node")
-    first.select("tile", "node", "d", F.lit(0).alias("hops"), F.lit(OFFER).alias("kind")).write.parquet(f"{run}/ofertas/ronda=0")
-    rnd = 0
-    while True:
-        offered = spark.read.schema(schema).parquet(f"{run}/ofertas/ronda={rnd}")
-        values = offered.unionByName(latest_values()) if rnd else offered
-        offered.select("tile").distinct().write.parquet(f"{run}/activas/ronda={rnd}")
-        active = spark.read.parquet(f"{run}/activas/ronda={rnd}")
-        values = values.join(active, "tile", "left_semi")
-        out = tiled_edges.join(active, "tile", "left_semi").groupBy("tile").cogroup(values.groupBy("tile")).applyInPandas(_tile_kernel(budget), schema)
-        out.write.partitionBy("kind").parquet(f"{run}/valores/ronda={rnd}")
-        known = latest_values().select("tile", "node", F.struct("d", "hops").alias("known"))
-        sent = spark.read.schema(schema).parquet(f"{run}/valores/ronda={rnd}").filter(F.col("kind") == OFFER)
-        best = sent.groupBy("tile", "node").agg(F.min(F.struct("d", "hops")).alias("v")).join(known, ["tile", "node"], "left")
-        fresh = best.filter(F.col("known").isNull() | (F.col("v") < F.col("known"))).select("tile", "node", "v.*", F.lit(OFFER).alias("kind"))
-        rnd += 1
-        if _write_round(fresh, f"{run}/ofertas/ronda={rnd}") == 0:
-            return latest_values().select("node", "d", "hops")
+    first.select("tile", "node", "d", F.lit(0).alias("hops"), F.lit(OFFER).alias("kind")).write.partitionBy("kind").parquet(f"{run}/valores/ronda=0")
+    columns, rnd, offers = ["tile", "node", "d", "hops", "kind"], 0, 1
+    while offers:
+        written = spark.read.schema(f"{schema}, ronda int").parquet(f"{run}/valores")
+        offered = written.filter((F.col("kind") == OFFER) & (F.col("ronda") == rnd)).select(*columns)
+        active = offered.select("tile").distinct()
+        values = offered.unionByName(_latest_values(written).join(active, "tile", "left_semi"))
+        edges = tiled_edges.join(active, "tile", "left_semi")
+        out = edges.groupBy("tile").cogroup(values.groupBy("tile")).applyInPandas(_tile_kernel(budget), schema)
+        sent, rnd = Observation(), rnd + 1
+        out.observe(sent, F.count_if(F.col("kind") == OFFER).alias("n")).write.partitionBy("kind").parquet(f"{run}/valores/ronda={rnd}")
+        offers = sent.get["n"]
+    return _latest_values(spark.read.schema(f"{schema}, ronda int").parquet(f"{run}/valores")).select("node", "d", "hops")
+
+
+def _latest_values(written: DataFrame) -> DataFrame:
+    """The known values of every tile, from the last round that changed them."""
+    last = written.filter(F.col("kind") == CHANGED).groupBy("tile").agg(F.max("ronda").alias("ronda"))
+    return written.filter(F.col("kind") == KNOWN).join(last, ["tile", "ronda"]).select("tile", "node", "d", "hops", "kind")
 
 
 def least_costs(
