@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_hash() -> Column:
+    """With an id, tells rows of `text` apart also where ids are repeated or null."""
+    return F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+
+
+def in_slices(batches: Iterable[pd.DataFrame], rows: int = 512) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, so that what is derived from long texts is not held for thousands of them."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
+
+
 def running_totals(rows: DataFrame, group: str, keys: list[str], value: str, out: str, first: Column | None = None) -> DataFrame:
     """Adds `out`: the sum of `value` over the rows before this one in its group.
 

@@ -33,7 +33,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almacen.llm.common import read, stored
+from almacen.llm.common import in_slices, read, stored, text_hash
 from almacen.llm.components import connected_components
 
 NGRAM = 5
@@ -110,10 +110,8 @@ def ngram_frequencies(documents: DataFrame, buckets: int) -> Frequencies:
     """Counts every n-gram of every document."""
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [ngram_set(text) for text in batch["text"]]
-            if not sets:
-                continue
             # The bucket stands for the upper bits, so 32 more bits of each hash are enough.
             hashes = np.sort(np.concatenate(sets))
             cuts = _cut(_buckets(hashes, buckets), buckets)
@@ -196,7 +194,7 @@ def key_groups(documents: DataFrame, buckets: int, shared: Broadcast) -> DataFra
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequencies = shared.value
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = {set_id(s): s for s in map(ngram_set, batch["text"]) if len(s)}
             if not sets:
                 continue
@@ -272,7 +270,7 @@ def verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFra
                     links.append((a, b))
             yield pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
-    placed = documents.select("doc_id", "text").join(sent, "doc_id").select(F.explode("to").alias("to"), F.col("set_id").alias("b"), "text")
+    placed = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(sent, "doc_id").select(F.explode("to").alias("to"), F.col("set_id").alias("b"), "text")
     met = placed.select("to.*", "b", "text").repartition("a", "task").sortWithinPartitions("a", "task", F.col("a") != F.col("b"))
     return met.mapInPandas(compare, "a long, b long").distinct()
 
@@ -317,7 +315,9 @@ def near_copies(documents: DataFrame) -> DataFrame:
     smallest doc_id that links of similarity 0.75 or more lead to).  Null and
     empty texts have no shingles and stand alone.  Rows without an id are
     compared with nothing and have no component.  Repeated rows each get the
-    same result.
+    same result.  Where an id is repeated with different texts, text_hash tells
+    its rows apart, and component, null without shingles, the components that
+    have it as their name.
     """
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -325,16 +325,17 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequencies = shared.value
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [ngram_set(text) for text in batch["text"]]
             met = [s[frequencies.ranks(s, buckets) > 0] for s in sets]  # n-grams of a single document are common to no two sets
             counts = [np.bincount((s % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES) for s in met]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": list(map(len, sets)), "set_id": [set_id(s) for s in sets], "counts": counts})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_shingles": list(map(len, sets)), "set_id": [set_id(s) for s in sets], "counts": counts})
 
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    profiles = stored(texts.mapInPandas(profile, f"doc_id {kind}, n_shingles long, set_id long, counts array<int>"), "shingles")
+    texts = documents.select("doc_id", text_hash().alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
+    profiles = stored(texts.mapInPandas(profile, f"doc_id {kind}, text_hash long, n_shingles long, set_id long, counts array<int>"), "shingles")
     sets = profiles.filter("doc_id is not null and n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("n"), F.first("counts").alias("counts"))
     groups = stored(key_groups(documents, buckets, shared), "groups")
+    shared.unpersist()
 
     first = stored(groups.select(F.get("members", 0).alias("a"), F.explode(F.slice("members", F.lit(2), F.size("members"))).alias("b")).distinct(), "pairs")
     links = stored(verified(first, documents, sets), "links")
@@ -344,21 +345,26 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
     joined = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "first_doc", F.coalesce("component", "set_id").alias("component"))
     joined = stored(joined, "components")
-    named = joined.join(joined.groupBy("component").agg(F.min("first_doc").alias("component_id")), "component").select("set_id", "component_id")
+    named = joined.join(joined.groupBy("component").agg(F.min("first_doc").alias("component_id")), "component").select("set_id", "component", "component_id")
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
     return profiles.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(alone, "component_id")).alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(alone, "component_id")).alias("component_id"), "text_hash", "component"
     )
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
     """The documents without near copies: of each component the one with the smallest id stays.
 
-    Of repeated rows with that id one stays; rows without an id all stay.
+    Of repeated rows one stays; of different texts under that id, one for each
+    component they belong to.  Rows without an id all stay.  All columns are
+    kept, whatever their names.
     """
-    kept = near_copies(documents).filter("doc_id = component_id").select("doc_id").distinct()
-    chosen = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return chosen.unionByName(documents.filter(F.col("doc_id").isNull()))
+    found = near_copies(documents).filter("doc_id is not null")
+    alone = F.when(F.col("component").isNull(), F.struct("doc_id", "text_hash"))
+    kept = found.groupBy("component", alone).agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select("kept").distinct()
+    rows = documents.select(F.struct(*documents.columns).alias("document"), F.struct("doc_id", text_hash().alias("text_hash")).alias("kept"))
+    chosen = rows.join(kept, "kept", "left_semi").dropDuplicates(["kept"])
+    return chosen.unionByName(rows.filter("document.doc_id is null")).select("document.*")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almacen.llm.common import read, stored
+from almacen.llm.common import read, stored, text_hash
 
 FEATURES = 192
 KERNEL_WIDTH = 4.0
@@ -60,14 +60,14 @@ def statistics(text: str) -> list[float]:
 
 
 def document_statistics(documents: DataFrame) -> DataFrame:
-    """doc_id and stats of every document; a null text counts as empty."""
+    """doc_id, text_hash and stats of every document; a null text counts as empty."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in filter(len, batches):
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "stats": [statistics(text) for text in batch["text"]]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "stats": [statistics(text) for text in batch["text"]]})
 
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInPandas(measure, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, stats array<double>")
+    rows = documents.select("doc_id", text_hash().alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
+    return rows.mapInPandas(measure, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text_hash long, stats array<double>")
 
 
 class Kernel:
@@ -172,7 +172,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Quality of every document, learnt from the labelled ones that are not held out.
 
     Columns: doc_id, held_out, score (0 to 1), predicted (1 from a score of
-    0.3).  A fifth of the ids is held out.  Labels that are null or name no
+    0.3), text_hash.  A fifth of the ids is held out.  Labels that are null or name no
     document are not used; of repeated labels the highest counts.  Empty and
     null texts are scored like others; without any label every score is 0.5.
     Repeated documents keep a row each.
@@ -185,10 +185,10 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model(batch["stats"]) if isinstance(model, Model) else model})
+                yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "score": model(batch["stats"]) if isinstance(model, Model) else model})
 
-    scored = stats.mapInPandas(score, f"doc_id {stats.schema['doc_id'].dataType.simpleString()}, score double")
-    return scored.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"))
+    scored = stats.mapInPandas(score, f"doc_id {stats.schema['doc_id'].dataType.simpleString()}, text_hash long, score double")
+    return scored.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"), "text_hash")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

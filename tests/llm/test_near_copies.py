@@ -49,6 +49,12 @@ def test_one_document_of_each_group_stays(documents, prose):
     assert sorted(kept.dropna()) == [3, 8, 9] and kept.isna().sum() == 1
 
 
+def test_a_null_text_under_the_id_of_a_near_copy(documents, prose):
+    rows = [(1, prose(1, 50)), (1, None), (2, prose(1, 50) + " y"), (3, prose(1, 50) + " z")]
+    found = sorted(tuple(r)[:3] for r in near_copies(documents(rows)).collect())
+    assert found == [(1, 0, 1), (1, 46, 1), (2, 47, 1), (3, 47, 1)]
+
+
 def test_empty_table(documents):
     assert near_copies(documents([])).count() == 0
 
