@@ -28,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almacen.llm.common import read
+from almacen.llm.common import in_slices, read
 
 # The byte-level split pattern of the vocabulary, and the white space it knows.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -36,7 +36,7 @@ SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Cuts text where no piece can cross: before a word with its leading space, and around white space.
 CHUNKS = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 # Memory of a worker: entries kept, and the longest text kept.
-KEPT, KEPT_LENGTH = 1_000_000, 48
+KEPT, KEPT_LENGTH = 1 << 18, 48
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -223,7 +223,7 @@ def encode_documents(documents: DataFrame, path: str | None = None, keep: Sequen
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = vocabulary_of(shared.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = [vocabulary.encode(text) for text in batch["text"]]
             decoded = [vocabulary.decode(x) for x in ids]
             yield batch[kept].assign(n_tokens=[len(x) // 4 for x in ids], ids=ids, decoded=decoded)
