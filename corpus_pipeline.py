@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from almacen.llm import bpe, mixing, near_copies, quality
 from almacen.llm.common import read, stored, text_hash
 
+MOST_FILES = 100_000  # whose names and sizes are sent to every executor, some megabytes
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects.
@@ -56,6 +58,8 @@ def in_written_order(docs: DataFrame) -> DataFrame:
     before = Window.orderBy(F.length(part), part, "name").rowsBetween(Window.unboundedPreceding, -1)
     files = docs.groupBy(F.col("_metadata.file_name").alias("name")).count()
     starts = files.select("name", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    if len(docs.inputFiles()) <= MOST_FILES:  # else the planner's way, which moves the texts
+        starts = F.broadcast(starts)
     return rows.join(starts, F.col("file") == F.col("name")).select((F.col("start") + F.col("row")).alias("place"), "doc_id", "text")
 
 
