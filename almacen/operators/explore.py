@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almacen.functions.columns import round_half_even_scaled
-from almacen.operators.reports import sales_detail
+from almacen.operators.reports import sales_with_category
 
 PRODUCT_COLUMNS = [
     "id",
@@ -216,7 +216,7 @@ def sampled_stock_price_pairs(productos: DataFrame, fraction: float = 0.01, seed
 
 def sales_by_category(ventas: DataFrame, productos: DataFrame) -> DataFrame:
     """Transactions, units and revenue per category over sales with a known product."""
-    d = sales_detail(ventas, productos).filter(F.col("categoria").isNotNull())
+    d = sales_with_category(ventas, productos, "cantidad", "total").filter(F.col("categoria").isNotNull())
     agg = d.groupBy("categoria").agg(
         F.count(F.lit(1)).alias("num_transacciones"),
         F.coalesce(F.sum(F.col("cantidad").cast("long")), F.lit(0).cast("long")).alias("cantidad"),

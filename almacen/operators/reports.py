@@ -145,6 +145,16 @@ def sales_detail(ventas: DataFrame, productos: DataFrame) -> DataFrame:
     )
 
 
+def sales_with_category(ventas: DataFrame, productos: DataFrame, *columns: str) -> DataFrame:
+    """Each sale of a known product: its id, the given sale columns and the product's category.
+
+    Only these columns are read and shuffled.
+    """
+    s = distinct_sales(ventas.filter(F.col("producto_id").isNotNull()), ["id", "producto_id", *columns])
+    p = productos.select(F.col("id").alias("producto_id"), "categoria")
+    return s.join(p, "producto_id").select("id", *columns, "categoria")
+
+
 def _sales_by_product_and_email(ventas: DataFrame) -> DataFrame:
     """Sales pre-aggregated to (producto_id, cliente_email).
 
@@ -287,8 +297,7 @@ def dashboard(ventas: DataFrame, productos: DataFrame, as_of: dt.date | None = N
 
 def sales_totals(ventas: DataFrame, productos: DataFrame) -> DataFrame:
     """Sale count, revenue and mean ticket over sales with a known product."""
-    d = sales_detail(ventas, productos)
-    agg = d.agg(
+    agg = sales_with_category(ventas, productos, "total").agg(
         F.count(F.lit(1)).alias("ventas"),
         F.coalesce(money_sum("total"), F.lit(0).cast("decimal(20,2)")).alias("ingresos"),
         F.sum("total").alias("_s"),
@@ -328,18 +337,19 @@ def sale_total_mismatch(ventas: DataFrame, productos: DataFrame) -> DataFrame:
 
     The few that differ are picked before copies are removed.
     """
-    d = sales_detail(ventas.filter(F.col("total") != F.col("precio_unitario") * F.col("cantidad")), productos)
+    subtotal = F.col("precio_unitario") * F.col("cantidad")
+    d = sales_with_category(ventas.filter(F.col("total") != subtotal), productos, "precio_unitario", "cantidad", "total")
     return d.select(
-        "venta_id",
+        F.col("id").alias("venta_id"),
         "total",
-        "subtotal_calculado",
-        (F.col("total") - F.col("subtotal_calculado")).cast("decimal(22,2)").alias("diferencia"),
+        subtotal.alias("subtotal_calculado"),
+        (F.col("total") - subtotal).cast("decimal(22,2)").alias("diferencia"),
     )
 
 
 def monthly_category_revenue(ventas: DataFrame, productos: DataFrame) -> DataFrame:
     """Sales, units and revenue per calendar month and category over the whole history."""
-    d = sales_detail(ventas.filter(F.col("fecha_venta").isNotNull()), productos)
+    d = sales_with_category(ventas.filter(F.col("fecha_venta").isNotNull()), productos, "fecha_venta", "cantidad", "total")
     return d.groupBy(month_start("fecha_venta").alias("mes"), "categoria").agg(
         F.count(F.lit(1)).alias("ventas"),
         F.sum(F.col("cantidad").cast("long")).alias("unidades"),

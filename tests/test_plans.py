@@ -4,9 +4,11 @@ top-k is not a full sort, and the reports run without Python UDFs."""
 import os
 import re
 
+import pandas as pd
 import pytest
 
 from almacen.operators import explore, reports
+from jobs import job
 
 
 def plan(df) -> str:
@@ -80,3 +82,20 @@ def test_month_lookup_reads_only_that_month(spark, tables, tmp_path):
     assert re.search(r"PartitionFilters: \[.*\(mes#\d+ = 2024-03-01\)", scan)
     rows = month.select("fecha_venta").collect()
     assert rows and all(r.fecha_venta.strftime("%Y-%m") == "2024-03" for r in rows)
+
+
+@pytest.mark.parametrize("name", ["sales_by_category", "sales_totals", "monthly_category_revenue", "sale_total_mismatch"])
+def test_sales_reports_read_no_customer_columns(spark, sf0001, name):
+    plan = job(name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "cantidad" in plan or "total" in plan
+    assert "cliente_" not in plan and "descripcion" not in plan
+
+
+def test_top_products_brief_equals_a_plain_count(spark, sf0001):
+    sales = pd.read_parquet(f"{sf0001}/ventas.parquet").drop_duplicates("id")
+    products = pd.read_parquet(f"{sf0001}/productos.parquet")
+    units = sales.groupby("producto_id")["cantidad"].sum()
+    products["units"] = products["id"].map(units).fillna(0).astype(int)
+    best = products.sort_values(["units", "id"], ascending=[False, True]).head(5)
+    got = job("top_products_brief")(spark, sf0001).collect()
+    assert [(r["nombre"], r["total_vendido"]) for r in got] == list(zip(best["nombre"], best["units"]))
