@@ -4,9 +4,9 @@ A block of a document is a run of as many words as a template has.  A block
 matches when it holds at least a given share of the template's distinct words.
 Words of the templates are ordered by how many documents hold them, rarest
 first.  A matching block must hold one of a template's first words in that order
-(its prefix), so only blocks around those rare words are looked at; blocks too
-short for the threshold, and words too late in the order to leave enough others,
-are passed over.
+(its prefix), so only blocks around those rare words are looked at.  The first of
+a block's words in that order leaves only later ones to be shared, so a block
+with too few of these is passed over before its words are compared.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -66,9 +67,10 @@ class BlockIndex:
     def __init__(self, wanted: Sequence[Template], frequency: Mapping[bytes, int]):
         self.templates = [(t, frozenset(t.words), math.ceil(t.share * len(set(t.words)) - 1e-9)) for t in wanted]
         self.by_word: dict[bytes, list[int]] = defaultdict(list)
+        every = sorted(frozenset().union(*(words for _, words, _ in self.templates)), key=lambda w: (frequency.get(w, 0), w))
+        self.place = {word: place for place, word in enumerate(every)}
         for i, (_, words, need) in enumerate(self.templates):
-            ordered = sorted(words, key=lambda w: (frequency.get(w, 0), w))
-            for word in ordered[: len(words) - need + 1]:
+            for word in sorted(words, key=self.place.__getitem__)[: len(words) - need + 1]:
                 self.by_word[word].append(i)
         self.prefixes = frozenset(self.by_word)
 
@@ -85,8 +87,11 @@ class BlockIndex:
                 size = len(template.words)
                 if len(words) < need or (template.exact and len(words) < size):
                     continue
-                for start in range(max(0, at - size + 1), max(0, min(at, len(words) - size)) + 1):
-                    if (i, start) in looked:
+                first, last = max(0, at - size + 1), max(0, min(at, len(words) - size))
+                # Places up to each word that hold this word of the template or one later in the order.
+                later = [0, *accumulate(w in wanted and self.place[w] >= self.place[word] for w in words[first : last + size])]
+                for start in range(first, last + 1):
+                    if later[min(start + size, len(words)) - first] - later[start - first] < need or (i, start) in looked:
                         continue
                     looked.add((i, start))
                     block = words[start : start + size]
