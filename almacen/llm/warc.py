@@ -18,17 +18,23 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+# The rest of a tag.  A ">" in a quoted value does not end it; a quote that is never closed counts as text of the tag.
+_REST = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+# A title up to its closing tag.
+_WHOLE_TITLE = rf"<title\b{_REST}(?:[^<]++|<(?!/title\b|body\b))*+</title\s*>"
 # Comments and what browsers never show, whole; an unclosed one runs to the end.
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)|{_WHOLE_TITLE}", re.S | re.I)
 # A head up to its closing tag.  One without, which HTML allows, ends at the first text or element that cannot stand in a head.
 _HEAD = re.compile(
-    r"""<head(?=[\s/>])(?:[^<]++|<(?!/head\b|body\b))*+</head\s*>
-    |<head(?=[\s/>])[^>]*>(?:\s++|</?(?:base|basefont|bgsound|link|meta)\b[^>]*>|<title\b[^>]*>(?:(?:[^<]++|<(?!/title\b|body\b))*+</title\s*>|[^<]*))*+""",
+    rf"""<head(?=[\s/>])(?:[^<]++|<(?!/head\b|body\b))*+</head\s*>
+    |<head(?=[\s/>]){_REST}(?:\s++|</?(?:base|basefont|bgsound|link|meta)\b{_REST}|<title\b{_REST}[^<]*)*+""",
     re.X | re.I,
 )
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^<>]*>", re.I)
-_TAG = re.compile(r"<[/!?a-z][^<>]*>", re.I)
+_TITLE = re.compile(rf"<title\b{_REST}(.*?)</title", re.S | re.I)
+_BREAK = re.compile(
+    r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b" + _REST, re.I
+)
+_TAG = re.compile(r"<[/!?a-z]" + _REST, re.I)
 _BLANKS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n[ \n]*")
 

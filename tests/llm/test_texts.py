@@ -117,6 +117,16 @@ def test_page_text_after_a_head_left_open():
     assert warc.plain_text("<header>One</header>two") == "One\ntwo"
 
 
+def test_page_text_with_quoted_values_and_without_a_head():
+    # Made-up pages for this test.
+    assert warc.plain_text("<p title='a>b'>hi<img alt = \"x > <y>\">there") == "hithere"
+    assert warc.plain_text("<p title=don't>hi</p>it's") == "hi\nit's"
+    assert warc.plain_text("<p title='open>hi</p>there") == "hi\nthere"
+    assert warc.plain_text("<!doctype html><title lang='a>b'>Shop & co</title><meta charset=utf-8><p>One") == "One"
+    assert warc.plain_text("<html><title>Shop</title><body data-x='>'>One") == "One"
+    assert warc.plain_text("1 < 2 and 3 > 2") == "1 < 2 and 3 > 2"
+
+
 def test_model_scores(documents, prose):
     rows = [(i, prose(i, 60)) for i in range(60)] + [(100, None), (101, ""), (102, "Unseen WORDS here"), (103, prose(1, 3000))]
     out_of_training = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
