@@ -33,7 +33,8 @@ FREQUENT = 256  # subwords whose company tells the classes apart
 BLOCK = 64  # rows of the network's weights that are summed together
 # Words looked up on the spot; the counts of all others are joined.
 COMMON_WORDS = 1 << 18
-KEPT_WORDS = 900_000
+KEPT_WORDS = 200_000
+PAIRS_AT_ONCE = 1 << 20  # neighbours sorted together when they are counted
 DOCUMENTS_AT_ONCE = 128
 WINDOWS_AT_ONCE = 256
 SMOOTHING = 0.1  # added to every count of a word or subword
@@ -67,10 +68,11 @@ class Lexicon(dict):
         split = [text.encode("utf-8", "surrogatepass").lower().split() for text in texts]
         sizes = np.fromiter(map(len, split), np.int64, len(split))
         words = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum()))
-        ends, tokens = np.array(self.ends), np.array(self.tokens, np.int64)
+        # Views, not copies; they must be gone before the next word is added.
+        ends, tokens = np.asarray(self.ends), np.asarray(self.tokens)
         lengths = ends[words + 1] - ends[words]
         before = np.r_[0, np.cumsum(lengths)]
-        ids = tokens[np.arange(before[-1]) + np.repeat(ends[words] - before[:-1], lengths)] if len(words) else np.empty(0, np.int64)
+        ids = tokens[np.arange(before[-1]) + np.repeat(ends[words] - before[:-1], lengths)] if len(words) else np.empty(0, np.int32)
         stops = before[np.cumsum(sizes)]
         closed = np.insert(ids, stops, self.end)
         return words, sizes, closed, np.r_[0, stops[:-1] + np.arange(1, len(sizes))]
@@ -103,7 +105,9 @@ def subword_ids(documents: DataFrame, ranks: Broadcast) -> DataFrame:
             if len(lexicon) > KEPT_WORDS:
                 lexicon.forget()
             tokens, starts = lexicon.read(batch["text"].to_list())[2:]
-            yield pd.DataFrame({"tokens": [part.tobytes() for part in np.split(tokens.astype(np.int32), starts[1:])]})
+            yield pd.DataFrame({"tokens": [part.tobytes() for part in np.split(tokens, starts[1:])]})
+        # Later tasks of this worker read subword ids, not words.
+        lexicon.forget()
 
     return stored(documents.select("text").mapInPandas(encode, "tokens binary"), "subwords")
 
@@ -134,26 +138,27 @@ def learn_classes(texts: DataFrame, end: int) -> tuple[np.ndarray, np.ndarray]:
     count[found["key"]] = found["n"]
     seen = np.flatnonzero(count)
     often = seen[np.argsort(-count[seen], kind="stable")[:FREQUENT]]
-    column = np.full(end + 1, -1)
+    kind = np.int32 if (end + 1) * 2 * FREQUENT < 1 << 31 else np.int64
+    column = np.full(end + 1, -1, kind)
     column[often] = np.arange(len(often))
 
     def count_company(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting: list[np.ndarray] = []
+        waiting, size = [np.empty(0, kind)], 0
 
         def sums() -> pd.DataFrame:
             key, n = np.unique(np.concatenate(waiting), return_counts=True)
-            return pd.DataFrame({"key": key, "n": n})
+            return pd.DataFrame({"key": key.astype(np.int64), "n": n})
 
         for tokens, _ in _ids(batches):
-            before = np.r_[end, tokens[:-1]].astype(np.int64)
-            for token, beside, shift in ((before, tokens, 0), (tokens.astype(np.int64), before, FREQUENT)):
+            before = np.r_[np.int32(end), tokens[:-1]]
+            for token, beside, shift in ((before, tokens, 0), (tokens, before, FREQUENT)):
                 known = column[beside] >= 0
-                waiting.append(token[known] * 2 * FREQUENT + column[beside[known]] + shift)
-            if len(waiting) == 64:
+                waiting.append(token[known].astype(kind) * (2 * FREQUENT) + column[beside[known]] + shift)
+                size += len(waiting[-1])
+            if size >= PAIRS_AT_ONCE:
                 yield sums()
-                waiting = []
-        if waiting:
-            yield sums()
+                waiting, size = [np.empty(0, kind)], 0
+        yield sums()
 
     company = np.zeros((len(seen), 2 * FREQUENT), np.float32)
     if len(seen) > CLASSES:
@@ -214,7 +219,7 @@ def corpus_counts(documents: DataFrame, ranks: Broadcast, classes: np.ndarray) -
 
         def word_rows() -> pd.DataFrame:
             met = np.flatnonzero(words)
-            return pd.DataFrame({"kind": "word", "key": np.array(lexicon.hashes)[met], "n": words[met]})
+            return pd.DataFrame({"kind": "word", "key": np.asarray(lexicon.hashes)[met], "n": words[met]})
 
         for batch in _few_at_once(batches):
             if len(lexicon) > KEPT_WORDS:
@@ -305,7 +310,7 @@ def score_documents(documents: DataFrame, held_out: Column, ranks_file: str | No
             if len(lexicon) > KEPT_WORDS:
                 lexicon.forget()
             numbers, sizes, tokens, starts = lexicon.read(batch["text"].to_list())
-            hashes = np.array(lexicon.hashes)[numbers]
+            hashes = np.asarray(lexicon.hashes)[numbers]
             at = np.searchsorted(keys, hashes)
             is_common = np.r_[keys, 0][at] == hashes
             is_common &= at < len(keys)
