@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from almacen.operators.reports import sales_per_product
+from almacen.operators.reports import distinct_sales
 
 
 def approx_customers_by_category(ventas: DataFrame, productos: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -35,18 +35,33 @@ def approx_price_quartiles(productos: DataFrame, accuracy: int = 10000) -> DataF
     return q.select("categoria", F.col("q")[0].alias("q1"), F.col("q")[1].alias("mediana"), F.col("q")[2].alias("q3"))
 
 
-def approx_top_products(ventas: DataFrame, k: int = 10) -> DataFrame:
-    """The k best-selling products by units.
+def approx_top_products(ventas: DataFrame, k: int = 10, spare: int = 3) -> DataFrame:
+    """The k best-selling products by units, counting only the sales of likely ones.
 
-    Units per product come from an aggregate with a map-side partial step, and
-    the k best are taken with a bounded top-k rather than a full sort, so no
-    step orders the whole product list.  The figures are exact, which is
-    within any approximation bound.
+    Counting each sale once needs a shuffle by sale id, which is what an exact
+    ranking of all products spends its time on.  Units with copies counted and
+    returns left out need none: tasks add them up by product, and they are at
+    least a product's true units.  So true units are found for the products with
+    the highest such totals first, `spare` times k more than are asked for.  The
+    k-th of them is a level that every best-seller reaches; products whose totals
+    reach it but that were not among the first are counted too, which is rare.
+    The result is therefore exact, also where very many sales are copies.
     """
-    per = sales_per_product(ventas)
-    top = per.select("producto_id", F.col("total_vendido").alias("unidades_aprox")).orderBy(
-        F.desc_nulls_last("unidades_aprox"), F.asc("producto_id")
-    ).limit(k)
-    w = Window.orderBy(F.desc_nulls_last("unidades_aprox"), F.asc("producto_id"))
-    # The window runs over the k rows left after the top-k.
-    return top.select(F.row_number().over(w).cast("int").alias("rango"), "producto_id", "unidades_aprox").orderBy("rango")
+    spark = ventas.sparkSession
+    sold = ventas.filter(F.col("producto_id").isNotNull()).select("id", "producto_id", "cantidad")
+    most = sold.groupBy("producto_id").agg(F.sum(F.greatest("cantidad", F.lit(0))).alias("tope"))
+    likely = most.orderBy(F.desc("tope"), "producto_id").limit(k * (1 + spare) + 1).collect()
+
+    def best(sales: DataFrame) -> list[Row]:
+        units = distinct_sales(sales, sales.columns).groupBy("producto_id").agg(F.sum("cantidad").alias("unidades"))
+        return units.orderBy(F.desc_nulls_last("unidades"), "producto_id").limit(k).collect()
+
+    first, beyond = likely[: k * (1 + spare)], likely[k * (1 + spare) :]
+    top = best(sold.filter(F.col("producto_id").isin([r["producto_id"] for r in first])))
+    if beyond:
+        level = top[-1]["unidades"]
+        if level is None or beyond[0]["tope"] >= level:
+            reach = most if level is None else most.filter(F.col("tope") >= level)
+            top = best(sold.join(reach, "producto_id", "left_semi"))
+    rows = [(rank, r["producto_id"], r["unidades"]) for rank, r in enumerate(top, 1)]
+    return spark.createDataFrame(rows, "rango int, producto_id bigint, unidades_aprox bigint")

@@ -51,8 +51,9 @@ def clustered_write(spark: SparkSession, ventas: DataFrame, productos: DataFrame
 
     Sales are partitioned by the month of `fecha_venta`, so a filter on the
     month reads only that month's folder; within it, rows are bucketed by
-    `producto_id` and sorted by `cliente_email`, so a product or customer
-    lookup reads few row groups.  NULL months get their own folder.  Products
+    `producto_id` and sorted by `cliente_email`, so a product lookup reads few row
+    groups.  A file holds e-mails from A to Z, so their range tells little; Bloom
+    filters let a customer lookup pass over row groups without that e-mail.  NULL months get their own folder.  Products
     are partitioned by `grupo`, their category with a mark in front, so that a
     NULL and an empty category stay apart; `categoria` itself is in the files.  The tables are registered as external tables over `path`, so
     readers see the bucketing.  Returns the written sales read back.
@@ -70,6 +71,9 @@ def clustered_write(spark: SparkSession, ventas: DataFrame, productos: DataFrame
         .partitionBy("mes")
         .bucketBy(buckets, "producto_id")
         .sortBy("cliente_email")
+        .option("parquet.bloom.filter.enabled#cliente_email", "true")
+        # Filters as large as the e-mails of a row group need, not of the greatest size.
+        .option("parquet.bloom.filter.adaptive.enabled", "true")
         .option("path", f"{path}/ventas")
         .format("parquet")
         .saveAsTable(sales_table)

@@ -61,3 +61,16 @@ def test_top_products_bound(spark, folder):
         assert per[r.producto_id] >= 0.9 * tenth
         assert abs(r.unidades_aprox - per[r.producto_id]) <= 0.01 * abs(per[r.producto_id])
     assert exact  # the ranking covers every product
+
+
+def test_top_products_where_most_rows_are_copies_or_returns(spark):
+    """Products that only look like best-sellers, because of copies and returns, hide none of the true ones."""
+    real = [(1000 + p, p, 10 + p) for p in range(30)]
+    copies = [(2000 + p, p, 9) for p in range(100, 160) for _ in range(20)]
+    returned = [(3000 + 2 * p + i, p, units) for p in range(200, 230) for i, units in enumerate((500, -499))]
+    rows = spark.createDataFrame(real + copies + returned + [(1, None, 999), (2, 300, None)], "id long, producto_id long, cantidad int")
+    got = [tuple(r) for r in approximate.approx_top_products(rows).collect()]
+    assert got == [(rank, 30 - rank, 40 - rank) for rank in range(1, 11)]
+    few = approximate.approx_top_products(rows.filter("producto_id >= 300 or producto_id < 2")).collect()
+    assert [tuple(r) for r in few] == [(1, 1, 11), (2, 0, 10), (3, 300, None)]
+    assert approximate.approx_top_products(rows.limit(0)).collect() == []

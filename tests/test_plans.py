@@ -1,13 +1,17 @@
 """Physical plans: filters reach the scan, only needed columns are read,
 top-k is not a full sort, and the reports run without Python UDFs."""
 
+import datetime as dt
 import os
 import re
 
+import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from almacen.operators import explore, reports
+from almacen.sources import sinks
 from jobs import job
 
 
@@ -68,12 +72,6 @@ def test_reports_stay_in_the_jvm(tables, build):
 
 
 def test_month_lookup_reads_only_that_month(spark, tables, tmp_path):
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
-    from almacen.sources import sinks
-
     v, p = tables
     written = sinks.clustered_write(spark, reports.distinct_sales(v), p, str(tmp_path / "layout"))
     assert written.count() == v.select("id").distinct().count()
@@ -84,6 +82,20 @@ def test_month_lookup_reads_only_that_month(spark, tables, tmp_path):
     assert rows and all(r.fecha_venta.strftime("%Y-%m") == "2024-03" for r in rows)
 
 
+def test_customer_lookups_pass_over_files_without_the_email(spark, tables, tmp_path):
+    # Made-up addresses, too many for a dictionary: those are kept without a filter, as they serve as one.
+    email = "format_string('customer-%07d@mail.example', id * 2)"
+    sales = spark.range(0, 150_000, 1, 1).selectExpr("id", "1L producto_id", "timestamp_ntz'2024-03-05' fecha_venta", f"{email} cliente_email")
+    sinks.clustered_write(spark, sales, tables[1].limit(5), str(tmp_path / "layout"), buckets=1)
+
+    def passed_over(address):
+        probe = f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{tmp_path}/layout/ventas/*/*.parquet', 'cliente_email', '{address}')"
+        return {row[0] for row in duckdb.sql(probe).fetchall()}
+
+    assert passed_over("customer-0100001@mail.example") == {True}
+    assert False in passed_over("customer-0100000@mail.example")
+
+
 @pytest.mark.parametrize("name", ["sales_by_category", "sales_totals", "monthly_category_revenue", "sale_total_mismatch"])
 def test_sales_reports_read_no_customer_columns(spark, sf0001, name):
     plan = job(name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
