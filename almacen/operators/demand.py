@@ -23,7 +23,7 @@ def _month_number(c: Column) -> Column:
 
 
 def expected_units(ventas: DataFrame, productos: DataFrame, mes: dt.date, half_life: float = HALF_LIFE, shared_months: float = SHARED_MONTHS) -> DataFrame:
-    """(id, unidades_previstas) of every product for the month that begins with `mes`.
+    """(id, stock, unidades_previstas) of every product for the month that begins with `mes`.
 
     A product is expected to sell its mean units of a month, in which recent
     months weigh more.  Products that sell rarely have few sales to go by, so some
@@ -45,9 +45,10 @@ def expected_units(ventas: DataFrame, productos: DataFrame, mes: dt.date, half_l
 
     since = F.greatest(F.least(F.coalesce("_desde", F.lit(now - 1)), _month_number(F.col("fecha_creacion"))), F.col("_inicio"))
     months = F.greatest(now - since, F.lit(0))
-    history = productos.select("id", "categoria", "fecha_creacion").join(sold, "id", "left").crossJoin(F.broadcast(start))
+    history = productos.select("id", "stock", "categoria", "fecha_creacion").join(sold, "id", "left").crossJoin(F.broadcast(start))
     history = history.select(
         "id",
+        "stock",
         "categoria",
         F.coalesce("_unidades", F.lit(0)).alias("_unidades"),
         # The sum of the weights of that many months.
@@ -56,7 +57,7 @@ def expected_units(ventas: DataFrame, productos: DataFrame, mes: dt.date, half_l
     shared = history.groupBy("categoria").agg(F.try_divide(F.sum("_unidades"), F.sum("_meses")).alias("_media")).withColumnRenamed("categoria", "_categoria")
     mean = (F.col("_unidades") + shared_months * PARTS * F.coalesce("_media", F.lit(0.0))) / (F.col("_meses") + shared_months * PARTS)
     known = history.join(shared, F.col("categoria").eqNullSafe(F.col("_categoria")))
-    return known.select("id", F.greatest(mean, F.lit(0.0)).alias("unidades_previstas"))
+    return known.select("id", "stock", F.greatest(mean, F.lit(0.0)).alias("unidades_previstas"))
 
 
 def restock_plan(ventas: DataFrame, productos: DataFrame, mes: dt.date) -> DataFrame:
@@ -65,6 +66,5 @@ def restock_plan(ventas: DataFrame, productos: DataFrame, mes: dt.date) -> DataF
     Negative stock is owed to customers and is ordered too.  Where stock is not
     known, the order is NULL.
     """
-    expected = productos.select("id", "stock").join(expected_units(ventas, productos, mes), "id")
     order = F.greatest(F.ceil(F.col("unidades_previstas") - F.col("stock")), F.lit(0).cast("long"))
-    return expected.select("id", "stock", "unidades_previstas", F.when(F.col("stock").isNotNull(), order).alias("pedido"))
+    return expected_units(ventas, productos, mes).withColumn("pedido", F.when(F.col("stock").isNotNull(), order))
