@@ -38,10 +38,9 @@ from almacen.llm.components import connected_components
 
 NGRAM = 5
 THRESHOLD = Fraction(3, 4)
-# N-grams are shared from 2 documents on and frequent from 32 on, or from a higher power of two if a table would overflow.
-SHARED_LEVEL, FREQUENT_LEVEL = 1, 5
-TABLE_BITS = 27
-MOST_MARKED = 1 << 24
+FREQUENT = 32  # documents from which on an n-gram is frequent
+# Bits of a table for each n-gram that it marks, and of any table.  One that gets fuller marks more by chance.
+BITS_EACH, MOST_BITS = 8, 1 << 28
 MEMBERS_PER_TASK = 512
 CLASSES = 32  # of n-grams, by hash; two sets share no more of a class than the one with fewer has
 EARLIER_GROUPS = 24  # groups of a set that are looked up to tell whether a pair has met before
@@ -87,8 +86,18 @@ def _cut(order: np.ndarray, buckets: int) -> np.ndarray:
     return np.searchsorted(order, np.arange(buckets + 1))
 
 
+def _low(hashes: np.ndarray) -> np.ndarray:
+    """32 bits that tell hashes of one bucket apart, which stands for their upper bits."""
+    return (_mixed(hashes) >> np.uint64(32)).astype(np.uint32)
+
+
+def _places(low: np.ndarray, size: int) -> np.ndarray:
+    """Where hashes are marked among the `size` bits of their bucket."""
+    return ((low.astype(np.uint64) * np.uint64(size)) >> np.uint64(32)).astype(np.int64)
+
+
 class Frequencies(NamedTuple):
-    """Bit tables, of fixed size, that mark the n-grams found in several and in many documents.
+    """Bit tables that mark the n-grams found in several and in many documents, bucket after bucket.
 
     An n-gram without a mark is in fewer documents.  One may be marked by
     chance, which costs time but loses nothing.
@@ -96,14 +105,18 @@ class Frequencies(NamedTuple):
 
     shared: np.ndarray
     frequent: np.ndarray
-    single: bool  # whether an n-gram that is not marked as shared is in one document only
 
     def ranks(self, ngrams: np.ndarray, buckets: int) -> np.ndarray:
         """0 for n-grams of a single document, 1 for rare, 2 for frequent ones."""
-        slots = _slots((_mixed(ngrams) >> np.uint64(32)).astype(np.uint32), _buckets(ngrams, buckets))
-        at, bit = slots >> 3, (slots & 7).astype(np.uint8)
-        shared = (self.shared[at] >> bit) & 1 if self.single else np.ones(len(ngrams), np.uint8)
-        return shared + (shared & (self.frequent[at] >> bit))
+        low, bucket = _low(ngrams), _buckets(ngrams, buckets).astype(np.int64)
+
+        def marked(table: np.ndarray) -> np.ndarray:
+            size = len(table) * 8 // buckets
+            at = bucket * size + _places(low, size)
+            return (table[at >> 3] >> (at & 7).astype(np.uint8)) & 1
+
+        shared = marked(self.shared)
+        return shared + (shared & marked(self.frequent))
 
 
 def ngram_frequencies(documents: DataFrame, buckets: int) -> Frequencies:
@@ -112,10 +125,9 @@ def ngram_frequencies(documents: DataFrame, buckets: int) -> Frequencies:
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_slices(batches):
             sets = [ngram_set(text) for text in batch["text"]]
-            # The bucket stands for the upper bits, so 32 more bits of each hash are enough.
             hashes = np.sort(np.concatenate(sets))
             cuts = _cut(_buckets(hashes, buckets), buckets)
-            low = (_mixed(hashes) >> np.uint64(32)).astype(np.uint32)
+            low = _low(hashes)
             yield pd.DataFrame({"bucket": range(buckets), "data": [_packed(low[a:b]) for a, b in zip(cuts, cuts[1:])]})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,27 +137,31 @@ def ngram_frequencies(documents: DataFrame, buckets: int) -> Frequencies:
                 found.setdefault(bucket, []).append(_unpacked(data))
         for bucket in list(found):
             values, counts = np.unique(np.concatenate(found.pop(bucket)), return_counts=True)
-            levels = np.frexp(counts)[1] - 1  # of n documents, the power of two in n
-            found_levels = [level for level in np.unique(levels).tolist() if level >= SHARED_LEVEL]
-            slots = [_slots(values[levels == level], bucket).astype(np.uint32) for level in found_levels]
-            if slots:
-                yield pd.DataFrame({"level": found_levels, "n": list(map(len, slots)), "slots": [x.tobytes() for x in slots]})
+            rare, frequent = values[(counts > 1) & (counts < FREQUENT)], values[counts >= FREQUENT]
+            yield pd.DataFrame({"bucket": [bucket], "n_rare": len(rare), "n_frequent": len(frequent), "rare": [rare.tobytes()], "frequent": [frequent.tobytes()]})
 
     parts = documents.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(spread, "bucket int, data binary")
-    counted = stored(parts.repartition(buckets, "bucket").mapInPandas(count, "level int, n long, slots binary"), "frequencies")
-    sizes = {row["level"]: row["n"] for row in counted.groupBy("level").agg(F.sum("n").alias("n")).collect()}
-    total, lowest = 0, max(sizes, default=0) + 1
-    while lowest > SHARED_LEVEL and total + sizes.get(lowest - 1, 0) <= MOST_MARKED:
-        lowest -= 1
-        total += sizes.get(lowest, 0)
+    fields = "bucket int, n_rare long, n_frequent long, rare binary, frequent binary"
+    counted = stored(parts.repartition(buckets, "bucket").mapInPandas(count, fields), "frequencies")
+
+    def table(*kinds: str) -> np.ndarray:
+        n = counted.agg(F.coalesce(F.sum(sum(F.col(f"n_{kind}") for kind in kinds)), F.lit(0))).first()[0]
+        size = 8 * (min(BITS_EACH * n, MOST_BITS) // (8 * buckets) + 1)
+
+        def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for row in batch.itertuples():
+                    marks = np.zeros(size, bool)
+                    for kind in kinds:
+                        marks[_places(np.frombuffer(getattr(row, kind), np.uint32), size)] = True
+                    yield pd.DataFrame({"bucket": [row.bucket], "bits": [np.packbits(marks, bitorder="little").tobytes()]})
 
-    def table(least: int) -> np.ndarray:
-        marks = np.zeros(1 << TABLE_BITS, bool)
-        for row in counted.filter(F.col("level") >= least).select("slots").toLocalIterator():
-            marks[np.frombuffer(row["slots"], np.uint32)] = True
-        return np.packbits(marks, bitorder="little")
+        bits = np.zeros((buckets, size // 8), np.uint8)
+        for bucket, data in counted.select("bucket", *kinds).mapInPandas(mark, "bucket int, bits binary").toLocalIterator():
+            bits[bucket] = np.frombuffer(data, np.uint8)
+        return bits.ravel()
 
-    return Frequencies(table(lowest), table(max(lowest, FREQUENT_LEVEL)), lowest == SHARED_LEVEL)
+    return Frequencies(table("rare", "frequent"), table("frequent"))
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -159,11 +175,6 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(low | (high << np.uint32(16)), dtype=np.uint32)
 
 
-def _slots(low: np.ndarray, bucket: int | np.ndarray) -> np.ndarray:
-    mixed = _mixed(low.astype(np.uint64) + (np.asarray(bucket, np.uint64) << np.uint64(32)))
-    return (mixed >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-
 def index_keys(ngrams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Keys of a set: different sets of the threshold similarity share at least one.
 
@@ -208,14 +219,13 @@ def key_groups(documents: DataFrame, buckets: int, shared: Broadcast) -> DataFra
             key, owner = key[order], owner[order]
             cuts = _cut(_buckets(key, buckets), buckets)
             spans = list(zip(cuts, cuts[1:]))
-            low = key.astype(np.uint32)
-            yield pd.DataFrame({"bucket": range(buckets), "keys": [low[a:b].tobytes() for a, b in spans], "owners": [owner[a:b].tobytes() for a, b in spans]})
+            yield pd.DataFrame({"bucket": range(buckets), "keys": [key[a:b].tobytes() for a, b in spans], "owners": [owner[a:b].tobytes() for a, b in spans]})
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in batches:
             for bucket, keys, owners in zip(batch["bucket"], batch["keys"], batch["owners"]):
-                parts.setdefault(bucket, []).append((np.frombuffer(keys, np.uint32), np.frombuffer(owners, np.int64)))
+                parts.setdefault(bucket, []).append((np.frombuffer(keys, np.uint64), np.frombuffer(owners, np.int64)))
         for bucket in list(parts):
             key, owner = map(np.concatenate, zip(*parts.pop(bucket)))
             order = np.lexsort((owner, key))

@@ -6,8 +6,9 @@ import re
 
 import numpy as np
 
+from almacen.llm import near_copies as operator
 from almacen.llm.components import connected_components
-from almacen.llm.near_copies import index_keys, near_copies, ngram_set, one_of_each, similar
+from almacen.llm.near_copies import index_keys, near_copies, ngram_frequencies, ngram_set, one_of_each, similar
 
 
 def shingles(text):
@@ -85,3 +86,13 @@ def test_long_chain_is_one_component(spark):
 def test_fewer_words_than_an_ngram():
     assert len(ngram_set("a b")) == 1 and len(ngram_set("")) == 0
     assert not np.array_equal(ngram_set("a b"), ngram_set("b a"))
+
+
+def test_single_ngrams_are_told_apart_whatever_the_table_holds(documents, prose, monkeypatch):
+    """Texts without a copy need no keys, also when more n-grams are shared than a table has room to mark apart."""
+    monkeypatch.setattr(operator, "MOST_BITS", 1 << 12)
+    rows = [(i, prose(i // 2, 60)) for i in range(80)] + [(100 + i, prose(1000 + i, 60)) for i in range(20)]
+    frequencies = ngram_frequencies(documents(rows), 8)
+    ranks = [frequencies.ranks(ngram_set(text), 8) for _, text in rows]
+    assert all(r.all() for r in ranks[:80])
+    assert not any(len(index_keys(ngram_set(text), r)) for (_, text), r in zip(rows[80:], ranks[80:]))
