@@ -9,8 +9,8 @@ prefixes, which hold the rarest trigrams, so a common trigram never produces
 all pairs of the texts holding it, and no qualifying pair is missed.  Every
 candidate is then verified with the exact similarity.
 
-Vector search compares blocks of vectors with a matrix product inside each
-task; only the best k of each block pair leave the task.
+Vector search compares large blocks of vectors with matrix products inside each
+task; only the best k of each vector in a block leave the task.
 """
 
 from __future__ import annotations
@@ -22,12 +22,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from almacen.functions.trigrams import jaccard, trigram_set
 from almacen.sources.workspace import new_run_folder
 
 # Slack subtracted before rounding prefix sizes up, so float error can only lengthen a prefix.
 _EPS = 1e-9
+# Vector search: bytes of the candidates that a task holds, parts that a group is cut into, and what is compared at once.
+BLOCK_BYTES, PARTS = 1 << 25, 8
+QUERIES_AT_ONCE, TILE, PAIRS_AT_ONCE = 512, 8192, 1 << 17
 
 
 def _token_sets(texts: DataFrame, key: str, text: str) -> DataFrame:
@@ -176,6 +180,130 @@ def usable_vectors(df: DataFrame, key: str, vec: str) -> DataFrame:
     return x.filter(norm2 > 0).select("id", "v", F.size("v").alias("dim"))
 
 
+def vector_type(vectors: DataFrame, vec: str) -> type:
+    return np.float32 if isinstance(vectors.schema[vec].dataType.elementType, FloatType) else np.float64
+
+
+def packed_vectors(vectors: DataFrame, key: str, vec: str) -> DataFrame:
+    """(id, dim, v) as `usable_vectors`, `v` being the bytes of the numbers in their stored type."""
+    number = vector_type(vectors, vec)
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(v=[np.asarray(v, number).tobytes() for v in batch["v"]])
+
+    return usable_vectors(vectors, key, vec).select("id", "dim", "v").mapInPandas(pack, "id long, dim int, v binary")
+
+
+def _merged(row: np.ndarray, near: np.ndarray, sims: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first k of each row by similarity, ties by smaller id."""
+    order = np.lexsort((near, -sims, row))
+    row, near, sims = row[order], near[order], sims[order]
+    first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]][: len(row)])
+    kept = np.arange(len(row)) - np.repeat(first, np.diff(np.r_[first, len(row)])) < k
+    return row[kept], near[kept], sims[kept]
+
+
+class _Block:
+    """Candidates that queries are compared with."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        norms = np.linalg.norm(vectors.astype(np.float64), axis=1)
+        usable = np.isfinite(norms)
+        self.ids, self.vectors, self.norms = ids[usable], vectors[usable], norms[usable]
+        self.unit = (self.vectors / self.norms[:, None]).astype(np.float32)
+
+    def best(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query id, candidate id, cosine) of the best k of each query, itself left out.
+
+        Products of 32-bit unit vectors, less their greatest error, choose the
+        pairs whose cosine is then computed in 64 bits.
+        """
+        query = _Block(ids, vectors)
+        error = (vectors.shape[1] + 8) * 2.0**-22
+        row, near, sims = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        floor = np.full(len(query.ids), -np.inf)
+        for at in range(0, len(self.ids), TILE):
+            found = query.unit @ self.unit[at : at + TILE].T
+            if at == 0 and found.shape[1] > k + 1:  # one of them may be the query itself
+                floor = np.partition(found, -k - 1, axis=1)[:, -k - 1].astype(np.float64)
+            hits = np.flatnonzero(found >= (floor - error).astype(np.float32)[:, None])
+            for part in np.split(hits, range(PAIRS_AT_ONCE, len(hits), PAIRS_AT_ONCE)):
+                q, c = np.divmod(part, found.shape[1])
+                c += at
+                other = query.ids[q] != self.ids[c]
+                q, c = q[other], c[other]
+                cosine = np.einsum("ij,ij->i", query.vectors[q], self.vectors[c], dtype=np.float64) / (query.norms[q] * self.norms[c])
+                row, near, sims = _merged(np.r_[row, q], np.r_[near, self.ids[c]], np.r_[sims, cosine], k)
+            full = np.flatnonzero(np.bincount(row, minlength=len(floor)) == k)
+            last = np.searchsorted(row, full, "right") - 1
+            floor[full] = np.maximum(floor[full], sims[last])
+        return query.ids[row], near, sims
+
+
+UNIT = ["grp", "blocks", "slices"]
+
+
+def dealt_to_tasks(candidates: DataFrame, queries: DataFrame, parts: int) -> DataFrame:
+    """Every vector once for each task that compares it: UNIT (which names the task), is_query, id, v.
+
+    The candidates of a group are cut into blocks that fit a task and its queries
+    into slices, at least `parts` of each if there are enough.  Every slice meets
+    every block, so a vector is sent once for each of them and not for each
+    thousand others.
+    """
+    size = F.max(F.length("v")).alias("bytes")
+    sizes = candidates.groupBy("grp").agg(F.count("*").alias("n"), size).join(queries.groupBy("grp").agg(F.count("*").alias("n_queries")), "grp")
+
+    def cuts(n: str, most: Column) -> Column:
+        return F.greatest(F.least(F.lit(parts), F.ceil(F.col(n) / 1024)), F.ceil(F.col(n) / most)).cast("int")
+
+    most = F.greatest(F.lit(BLOCK_BYTES) / F.col("bytes"), F.lit(1))
+    sizes = F.broadcast(sizes.select("grp", cuts("n", most).alias("blocks"), cuts("n_queries", 8 * most).alias("slices")))
+
+    def dealt(rows: DataFrame, own: str, others: str, is_query: bool) -> DataFrame:
+        mine = F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own)
+        return rows.join(sizes, "grp").select("grp", mine, F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(others), F.lit(is_query).alias("is_query"), "id", "v")
+
+    return dealt(candidates, "blocks", "slices", False).unionByName(dealt(queries, "slices", "blocks", True))
+
+
+def nearest_in_groups(candidates: DataFrame, queries: DataFrame, number: type, k: int, parts: int = 1) -> DataFrame:
+    """(id, rango, vecino_id, similitud): the best k candidates of each query by cosine, ties by smaller id.
+
+    Both tables hold (grp, id, v), `v` as in `packed_vectors`, of type `number`; a
+    query is compared with all candidates of its groups.
+    """
+    tasks = max(int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions")), parts * parts)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, block, waiting = None, None, []
+        for batch in batches:
+            for (*key, is_query), rows in batch.groupby([*UNIT, "is_query"], sort=False):
+                if key != place:
+                    place, block, waiting = key, None, []
+                ids, vectors = rows["id"].to_numpy(), np.frombuffer(b"".join(rows["v"]), number).reshape(len(rows), -1)
+                if not is_query:
+                    waiting.append((ids, vectors))
+                    continue
+                if block is None:
+                    block, waiting = _Block(*map(np.concatenate, zip(*waiting))), []
+                for at in range(0, len(ids), QUERIES_AT_ONCE):
+                    part = slice(at, at + QUERIES_AT_ONCE)
+                    yield pd.DataFrame(dict(zip(("id", "vecino_id", "similitud"), block.best(ids[part], vectors[part], k))))
+
+    found = dealt_to_tasks(candidates, queries, parts).repartition(tasks, *UNIT).sortWithinPartitions(*UNIT, "is_query").mapInPandas(compare, "id long, vecino_id long, similitud double")
+    found = found.repartition("id").groupBy("id", "vecino_id").agg(F.max("similitud").alias("similitud"))
+    w = Window.partitionBy("id").orderBy(F.desc("similitud"), F.asc("vecino_id"))
+    return found.withColumn("rango", F.row_number().over(w)).filter(F.col("rango") <= k).select("id", "rango", "vecino_id", "similitud")
+
+
+def vector_top_k(embeddings: DataFrame, k: int = 10, key: str = "vec_id") -> DataFrame:
+    """Exact k most similar other vectors of every vector (cosine; equal lengths only)."""
+    v = packed_vectors(embeddings, key, "embedding").withColumnRenamed("dim", "grp")
+    return nearest_in_groups(v, v, vector_type(embeddings, "embedding"), k, PARTS).select(F.col("id").alias(key), "rango", "vecino_id", "similitud")
+
+
 def _top_k_in_block_pairs(k: int):
     def run(batches):
         for pdf in batches:
@@ -236,15 +364,6 @@ def top_k_within_groups(vectors: DataFrame, k: int, block_rows: int = 1024) -> D
     return cands.withColumn("rango", F.row_number().over(w)).filter(F.col("rango") <= k)
 
 
-def vector_top_k(embeddings: DataFrame, k: int = 10, key: str = "vec_id") -> DataFrame:
-    """Exact k most similar other vectors of every vector (cosine; equal lengths only)."""
-    v = usable_vectors(embeddings, key, "embedding").select(F.col("dim").alias("grp"), "id", "v")
-    top = top_k_within_groups(v, k)
-    return top.select(
-        F.col("id").alias(key), F.col("rango").cast("int").alias("rango"), "vecino_id", "similitud"
-    )
-
-
 def tables_needed(bits: int, near: float = 0.7, found: float = 0.995) -> int:
     """Hash tables in which a neighbour of cosine `near` shares a bucket of `bits` signs at least once with chance `found`."""
     together = (1 - math.acos(near) / math.pi) ** bits

@@ -159,3 +159,29 @@ def test_similar_products_finds_distant_neighbours(spark):
     table = spark.createDataFrame(pd.DataFrame({"producto_id": range(6000), "embedding": unit.reshape(6000, 256).tolist()}))
     got = similarity.similar_products(table).toPandas()
     assert (got["producto_id"] // 6 == got["vecino_id"] // 6).sum() >= 0.98 * 5 * 6000
+
+
+def test_vector_top_k_with_blocks_of_few_vectors(spark, monkeypatch):
+    """Equal vectors come by id, wherever their blocks and slices are compared."""
+    monkeypatch.setattr(similarity, "BLOCK_BYTES", 100 * 8 * 4)
+    monkeypatch.setattr(similarity, "TILE", 30)
+    monkeypatch.setattr(similarity, "PAIRS_AT_ONCE", 70)
+    r = np.random.default_rng(3)
+    vectors = np.repeat(r.integers(-3, 4, (40, 8)), 20, axis=0).astype(np.float32)
+    vectors[:, 0] += 5
+    table = pd.DataFrame({"vec_id": r.permutation(800), "embedding": vectors.tolist()})
+    got = similarity.vector_top_k(spark.createDataFrame(table, "vec_id long, embedding array<float>")).toPandas()
+    group = dict(zip(table["vec_id"], np.arange(800) // 20))
+    members = table.groupby(np.arange(800) // 20)["vec_id"].apply(sorted)
+    assert len(got) == 8000
+    for i, rows in got.sort_values("rango").groupby("vec_id"):
+        assert list(rows["vecino_id"]) == [j for j in members[group[i]] if j != i][:10]
+
+
+def test_vectors_are_not_sent_once_for_each_thousand_others(spark):
+    """The number of copies of a vector stays the same while blocks fit a task."""
+    copies = []
+    for n in (20_000, 80_000):
+        v = spark.range(n).selectExpr("1 as grp", "id", "cast('abcdefgh' as binary) as v")
+        copies.append(similarity.dealt_to_tasks(v, v, 8).count() / n)
+    assert copies == [16, 16]
