@@ -15,7 +15,6 @@ task; only the best k of each vector in a block leave the task.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +31,7 @@ _EPS = 1e-9
 # Vector search: bytes of the candidates that a task holds, parts that a group is cut into, and what is compared at once.
 BLOCK_BYTES, PARTS = 1 << 25, 8
 QUERIES_AT_ONCE, TILE, PAIRS_AT_ONCE = 512, 8192, 1 << 17
+SAMPLE_VALUES = 1 << 22
 
 
 def _token_sets(texts: DataFrame, key: str, text: str) -> DataFrame:
@@ -304,103 +304,56 @@ def vector_top_k(embeddings: DataFrame, k: int = 10, key: str = "vec_id") -> Dat
     return nearest_in_groups(v, v, vector_type(embeddings, "embedding"), k, PARTS).select(F.col("id").alias(key), "rango", "vecino_id", "similitud")
 
 
-def _top_k_in_block_pairs(k: int):
-    def run(batches):
-        for pdf in batches:
-            out_q, out_n, out_s = [], [], []
-            for qi, qv, ci, cv in zip(pdf["qids"], pdf["qvecs"], pdf["cids"], pdf["cvecs"]):
-                qids = np.asarray(qi, dtype=np.int64)
-                cids = np.asarray(ci, dtype=np.int64)
-                q = np.asarray(list(qv), dtype=np.float64)
-                c = np.asarray(list(cv), dtype=np.float64)
-                sims = (q @ c.T) / np.outer(np.linalg.norm(q, axis=1), np.linalg.norm(c, axis=1))
-                # A vector is never its own neighbour: push it past every real candidate.
-                self_hit = qids[:, None] == cids[None, :]
-                sims[self_hit] = -np.inf
-                ids = np.broadcast_to(cids, sims.shape)
-                # Per row: similarity descending, then smaller id; keep the first k.
-                order = np.lexsort((ids, -sims), axis=1)[:, :k]
-                top_s = np.take_along_axis(sims, order, axis=1)
-                top_n = np.take_along_axis(ids, order, axis=1)
-                keep = np.isfinite(top_s)
-                out_q.append(np.broadcast_to(qids[:, None], top_s.shape)[keep])
-                out_n.append(top_n[keep])
-                out_s.append(top_s[keep])
-            if out_q:
-                yield pd.DataFrame(
-                    {"id": np.concatenate(out_q), "vecino_id": np.concatenate(out_n), "similitud": np.concatenate(out_s)}
-                )
-
-    return run
-
-
-def top_k_within_groups(vectors: DataFrame, k: int, block_rows: int = 1024) -> DataFrame:
-    """Best k neighbours (by cosine) of each vector among the vectors of its group.
-
-    `vectors` holds (grp, id, v).  Each group is cut into blocks of about
-    `block_rows` vectors; every pair of blocks in a group is compared in one
-    task with a matrix product, keeping only the best k per query vector, and
-    the per-block candidates are merged with a window over each query vector's
-    at most k * blocks candidates.  A vector may sit in several groups (as with
-    hashing into several tables); its candidates are merged across them.
-    """
-    sizes = vectors.groupBy("grp").agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.select("grp", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("nb"))
-    blocked = vectors.join(sizes, "grp").withColumn("blk", F.pmod(F.xxhash64("id"), F.col("nb")).cast("int"))
-    blocks = blocked.groupBy("grp", "blk", "nb").agg(
-        F.collect_list("id").alias("ids"), F.collect_list("v").alias("vecs")
-    )
-    q = blocks.select(
-        "grp",
-        F.col("ids").alias("qids"),
-        F.col("vecs").alias("qvecs"),
-        F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("cblk"),
-    )
-    c = blocks.select("grp", F.col("blk").alias("cblk"), F.col("ids").alias("cids"), F.col("vecs").alias("cvecs"))
-    pairs = q.join(c, ["grp", "cblk"]).select("qids", "qvecs", "cids", "cvecs")
-    cands = pairs.mapInPandas(_top_k_in_block_pairs(k), "id long, vecino_id long, similitud double")
-    cands = cands.groupBy("id", "vecino_id").agg(F.max("similitud").alias("similitud"))
-    w = Window.partitionBy("id").orderBy(F.desc("similitud"), F.asc("vecino_id"))
-    return cands.withColumn("rango", F.row_number().over(w)).filter(F.col("rango") <= k)
+def cell_centres(sample: np.ndarray, cells: int) -> np.ndarray:
+    """Directions around which the vectors of a sample lie, by k-means on the sphere."""
+    unit = (sample / np.linalg.norm(sample, axis=1, keepdims=True)).astype(np.float32)
+    centres = unit[:cells]
+    for _ in range(8):
+        nearest = np.concatenate([np.argmax(part @ centres.T, axis=1) for part in np.array_split(unit, len(unit) // 4096 + 1)])
+        order = np.argsort(nearest, kind="stable")
+        used, starts = np.unique(nearest[order], return_index=True)
+        sums = np.add.reduceat(unit[order], starts)
+        centres = centres.copy()
+        centres[used] = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.float32(1e-12))
+    return centres
 
 
-def tables_needed(bits: int, near: float = 0.7, found: float = 0.995) -> int:
-    """Hash tables in which a neighbour of cosine `near` shares a bucket of `bits` signs at least once with chance `found`."""
-    together = (1 - math.acos(near) / math.pi) ** bits
-    return math.ceil(math.log(1 - found) / math.log(1 - together))
-
-
-def similar_products(vectores: DataFrame, k: int = 5, tables: int = 20, bucket: int = 32, seed: int = 11) -> DataFrame:
+def similar_products(vectores: DataFrame, k: int = 5, cell: int = 4096, probes: int = 16) -> DataFrame:
     """Approximate k most similar other products per product embedding.
 
-    Random-hyperplane hashing (Charikar 2002): each hash table takes the signs
-    of a few random projections as a bucket, so vectors at a small angle tend to
-    share a bucket in some table.  The number of projections grows with the
-    logarithm of the catalog, so that a bucket holds about `bucket` vectors.
-    More projections part more neighbours, so the number of tables, at least
-    `tables`, grows too and the chance to find a neighbour does not fall; the
-    work grows with about the power 1.4 of the catalog.
-    Candidates within each bucket are ranked exactly by the blocked kernel, and
-    the lists of the tables are merged; similarities reported are exact
-    cosines.  The planes come from a seed and the length of the vectors, so the
-    result is reproducible and vectors of every length take part.
+    An inverted file: every vector belongs to the cell of its nearest centre and
+    is compared with all vectors of the `probes` cells nearest to it.  A cell
+    holds about `cell` vectors, so work and data moved grow with the catalog, not
+    with its square.  Up to `probes` cells all pairs are compared, which is
+    exact.  Centres are fitted on a sample of at most SAMPLE_VALUES numbers,
+    chosen by a hash of the id; every vector is indexed.  Similarities reported
+    are exact cosines, and vectors of every length take part, each with its like.
     """
-    v = usable_vectors(vectores, "producto_id", "embedding")
-    bits = max(1, math.ceil(math.log2(max(2, v.count() / bucket))))
-    tables = max(tables, tables_needed(bits))
-
-    def hash_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        powers = 1 << np.arange(bits)
+    spark = vectores.sparkSession
+    path = new_run_folder(spark, "vectores")
+    packed = packed_vectors(vectores, "producto_id", "embedding")
+    packed.write.parquet(path)
+    v = spark.read.schema(packed.schema).parquet(path)
+    number = vector_type(vectores, "embedding")
+    centres = {}
+    for dim, n in v.groupBy("dim").count().filter(F.col("count") > cell * probes).collect():
+        sample = v.filter(F.col("dim") == dim).orderBy(F.xxhash64("id"), "id").limit(max(probes, SAMPLE_VALUES // dim)).select("v").toPandas()["v"]
+        vectors = np.frombuffer(b"".join(sample), number).reshape(-1, dim).astype(np.float64)
+        vectors = vectors[np.isfinite(np.linalg.norm(vectors, axis=1))]
+        centres[dim] = cell_centres(vectors, min(-(-n // cell), max(1, len(vectors) // 16)))
+    shared = spark.sparkContext.broadcast(centres)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for dim, part in batch.groupby("dim"):
-                planes = np.random.default_rng(seed + dim).standard_normal((dim, tables * bits))
-                signs = (np.stack(part["v"].to_list()) @ planes >= 0).reshape(len(part), tables, bits)
-                names = [[f"{dim}:{t}:{code}" for t, code in enumerate(row)] for row in (signs @ powers).tolist()]
-                yield pd.DataFrame({"id": part["id"], "v": part["v"], "grps": names})
-
-    hashed = v.select("id", "v", "dim").mapInPandas(hash_vectors, "id long, v array<double>, grps array<string>")
-    groups = hashed.select(F.explode("grps").alias("grp"), "id", "v")
-    top = top_k_within_groups(groups, k)
-    return top.select(
-        F.col("id").alias("producto_id"), F.col("rango").cast("int").alias("rango"), "vecino_id", "similitud"
-    )
+            for dim, rows in batch.groupby("dim"):
+                cells = np.zeros((len(rows), 1), np.int64)
+                if dim in shared.value:
+                    near = np.frombuffer(b"".join(rows["v"]), number).reshape(-1, dim) @ shared.value[dim].T
+                    cells = np.argsort(-near, axis=1, kind="stable")[:, :probes]
+                yield pd.DataFrame({"id": rows["id"], "v": rows["v"], "grps": list((cells << 32) + dim)})
+
+    path = new_run_folder(spark, "celdas")
+    v.mapInPandas(place, "id long, v binary, grps array<long>").write.parquet(path)
+    placed = spark.read.parquet(path)
+    top = nearest_in_groups(placed.select(F.get("grps", 0).alias("grp"), "id", "v"), placed.select(F.explode("grps").alias("grp"), "id", "v"), number, k, 1 if centres else PARTS)
+    return top.select(F.col("id").alias("producto_id"), "rango", "vecino_id", "similitud")

@@ -185,3 +185,17 @@ def test_vectors_are_not_sent_once_for_each_thousand_others(spark):
         v = spark.range(n).selectExpr("1 as grp", "id", "cast('abcdefgh' as binary) as v")
         copies.append(similarity.dealt_to_tasks(v, v, 8).count() / n)
     assert copies == [16, 16]
+
+
+def test_similar_products_in_cells(spark):
+    """Made-up catalog of many kinds of products, compared within a few of its cells."""
+    r = np.random.default_rng(6)
+    vectors = np.repeat(r.normal(size=(300, 16)), 20, axis=0) + r.normal(size=(6000, 16)) * 0.4
+    table = pd.DataFrame({"producto_id": range(6000), "embedding": vectors.tolist()})
+    got = similarity.similar_products(spark.createDataFrame(table), cell=100, probes=12).toPandas()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    sims = unit @ unit.T
+    np.fill_diagonal(sims, -np.inf)
+    fifth = np.partition(sims, -5, axis=1)[:, -5]
+    assert len(got) == 30000
+    assert (got["similitud"].to_numpy() >= fifth[got["producto_id"]] - 1e-9).mean() >= 0.9
