@@ -225,8 +225,9 @@ class _Block:
         floor = np.full(len(query.ids), -np.inf)
         for at in range(0, len(self.ids), TILE):
             found = query.unit @ self.unit[at : at + TILE].T
-            if at == 0 and found.shape[1] > k + 1:  # one of them may be the query itself
-                floor = np.partition(found, -k - 1, axis=1)[:, -k - 1].astype(np.float64)
+            if at == 0 and found.shape[1] > k:
+                found[query.ids[:, None] == self.ids[None, :TILE]] = -np.inf
+                floor = np.partition(found, -k, axis=1)[:, -k].astype(np.float64)
             hits = np.flatnonzero(found >= (floor - error).astype(np.float32)[:, None])
             for part in np.split(hits, range(PAIRS_AT_ONCE, len(hits), PAIRS_AT_ONCE)):
                 q, c = np.divmod(part, found.shape[1])
