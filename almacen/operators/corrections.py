@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from almacen.functions.columns import ntz_literal
-from almacen.operators.reports import PRODUCT_CONTENT, SALE_COLUMNS, distinct_sales, reloaded_duplicates
+from almacen.operators.reports import PRODUCT_CONTENT, SALE_COLUMNS, reloaded_duplicates
+from almacen.sources.workspace import new_run_folder
 
 
 class Cleaned(NamedTuple):
@@ -28,11 +29,15 @@ def without_reloads(productos: DataFrame, ventas: DataFrame) -> Cleaned:
     Sales of a removed product move to the one that stays first, since that can
     make copies of sales which named different products.  NULL equals NULL, and
     text compares exactly.  Copies are found by an aggregate on all columns, so a
-    row loaded thousands of times is reduced before it is shuffled.
+    row loaded thousands of times is reduced before it is shuffled, and whole
+    sales are shuffled once.  Removed products, mostly few, are written first, so
+    that the join with the sales is planned by their real number.
     """
-    copies = reloaded_duplicates(productos, PRODUCT_CONTENT)
+    path = new_run_folder(productos.sparkSession, "repetidos")
+    reloaded_duplicates(productos, PRODUCT_CONTENT).write.parquet(path)
+    copies = productos.sparkSession.read.parquet(path)
     removed = copies.select(F.col("id").alias("producto_id"), F.col("original_id").alias("_queda"))
-    moved = distinct_sales(ventas).join(removed, "producto_id", "left").withColumn("producto_id", F.coalesce("_queda", "producto_id")).select(*SALE_COLUMNS)
+    moved = ventas.select(*SALE_COLUMNS).join(removed, "producto_id", "left").withColumn("producto_id", F.coalesce("_queda", "producto_id")).select(*SALE_COLUMNS)
     kept = moved.groupBy(*SALE_COLUMNS[1:]).agg(F.min("id").alias("id")).select(*SALE_COLUMNS)
 
     def record(table: str, rows: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from almacen.functions.columns import (
     thousands_money_text,
     two_decimals_text,
 )
+from almacen.sources.workspace import new_run_folder
 
 SALE_COLUMNS = [
     "id",
@@ -406,12 +407,16 @@ def reloaded_duplicates(df: DataFrame, content_columns: list[str]) -> DataFrame:
     """Rows equal in every content column (NULL equal to NULL) under different ids.
 
     One row per non-original member of each group: id and the group's smallest
-    id.  Groups are found by a hash aggregate on the content columns (partial
-    aggregation first, so a large group is not gathered in one task); only
-    groups of two or more are joined back, with NULL-safe equality.  No pairs
-    are generated.
+    id.  Rows may come repeatedly.  A hash of the content, which is all that most
+    rows send, finds those that may have an equal; only these are written, grouped by
+    their content (partial aggregation first, so a large group is not gathered in
+    one task) and joined back, with NULL-safe equality.  No pairs are generated.
     """
-    rows = df.select("id", *content_columns)
+    rows = df.select("id", *content_columns, F.xxhash64(*content_columns).alias("_hash"))
+    several = rows.groupBy("_hash").agg(F.min("id").alias("_first"), F.max("id").alias("_last")).filter("_first < _last").select("_hash")
+    path = new_run_folder(df.sparkSession, "repetidos")
+    rows.join(several, "_hash", "left_semi").select("id", *content_columns).distinct().write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
     groups = (
         rows.groupBy(*content_columns)
         .agg(F.min("id").alias("original_id"), F.count(F.lit(1)).alias("_n"))
@@ -426,7 +431,7 @@ def reloaded_duplicates(df: DataFrame, content_columns: list[str]) -> DataFrame:
 
 def reloaded_sale_duplicates(ventas: DataFrame) -> DataFrame:
     """Sales loaded twice under different ids: equal in every column but the id."""
-    return reloaded_duplicates(distinct_sales(ventas), SALE_COLUMNS[1:])
+    return reloaded_duplicates(ventas, SALE_COLUMNS[1:])
 
 
 PRODUCT_CONTENT = [

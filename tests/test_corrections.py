@@ -40,6 +40,12 @@ def test_cleaning_again_removes_nothing(spark, data_root, tmp_path):
     assert spark.read.parquet(str(first)).count() > 0 and spark.read.parquet(str(second)).count() == 0
 
 
+def test_whole_sales_are_shuffled_once(spark):
+    productos = spark.createDataFrame([product(1, "a", None), product(5, "a", None)], PRODUCTOS.struct())
+    cleaned = corrections.without_reloads(productos, spark.createDataFrame([sale(10, 5), sale(11, 1)], VENTAS.struct()))
+    assert cleaned.ventas._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 @pytest.fixture()
 def categorias(spark):
     return spark.createDataFrame([(3, "Electrónica", None, False), (1, "ELECTRONICA", None, True), (2, "Hogar y jardín", None, True)], CATEGORIAS.struct())
