@@ -35,6 +35,16 @@ def test_bought_together(spark, part):
     assert got == brute_force(sales, range(1, 61))
 
 
+def test_popular_products_are_shared_out(spark):
+    """Made-up sales: some products are in most baskets, and their pairs are counted by several tasks."""
+    r = random.Random(8)
+    sales = [(f"c{c}@x", p) for c in range(120) for p in {1, 2, *(r.randrange(1, 40) for _ in range(9))}]
+    ventas = spark.createDataFrame(sales, "cliente_email string, producto_id long")
+    productos = spark.createDataFrame([(i,) for i in range(1, 41)], "id long")
+    got = recommendations.bought_together(ventas, productos, part=4, pairs_per_task=2000, share=300)
+    assert sorted(map(tuple, got.collect())) == brute_force(sales, range(1, 41))
+
+
 def test_nobody_bought_anything(spark):
     ventas = spark.createDataFrame([], "cliente_email string, producto_id long")
     assert recommendations.bought_together(ventas, spark.createDataFrame([(1,)], "id long")).count() == 0
