@@ -4,10 +4,10 @@ nearest-neighbour search over embedding vectors.
 Text joins use prefix filtering (Chaudhuri, Ganti and Kaushik 2006; Bayardo,
 Ma and Srikant 2007): trigrams are ordered from rarest to most common, and two
 sets whose Jaccard index reaches t must share a trigram among the first
-|A| - ceil(t |A|) + 1 of either set.  Candidates are generated only from those
-prefixes, which hold the rarest trigrams, so a common trigram never produces
-all pairs of the texts holding it, and no qualifying pair is missed.  Every
-candidate is then verified with the exact similarity.
+|A| - ceil(t |A|) + 1 of either set, and fewer of the smaller one.  Sets meet
+only under those, their rarest trigrams, and are compared there by short bit
+sketches, many at once.  No qualifying pair is missed.  The few pairs left are
+then verified with the exact similarity.
 
 Vector search compares large blocks of vectors with matrix products inside each
 task; only the best k of each vector in a block leave the task.
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
@@ -28,30 +29,116 @@ from almacen.sources.workspace import new_run_folder
 
 # Slack subtracted before rounding prefix sizes up, so float error can only lengthen a prefix.
 _EPS = 1e-9
+# Text joins: buckets in which tokens are counted, and texts holding a token from which on its candidates are split.
+BUCKETS, CANDIDATES = 1 << 16, 1 << 16
 # Vector search: bytes of the candidates that a task holds, parts that a group is cut into, and what is compared at once.
 BLOCK_BYTES, PARTS = 1 << 25, 8
 QUERIES_AT_ONCE, TILE, PAIRS_AT_ONCE = 512, 8192, 1 << 17
 SAMPLE_VALUES = 1 << 22
 
 
-def _token_sets(texts: DataFrame, key: str, text: str) -> DataFrame:
-    return texts.select(F.col(key).alias("k"), trigram_set(F.col(text)).alias("g"))
+def _numbered_sets(texts: DataFrame) -> DataFrame:
+    """(k, t, g, tokens): a number for each text that has trigrams, these and their hashes; computed once."""
+    spark = texts.sparkSession
+    path = new_run_folder(spark, "trigramas")
+    sets = texts.select("t", trigram_set(F.col("t")).alias("g"))
+    sets.select(F.monotonically_increasing_id().alias("k"), "t", "g", F.transform("g", lambda g: F.xxhash64(g)).alias("tokens")).write.parquet(path)
+    return spark.read.parquet(path).filter(F.size("g") > 0)
 
 
-def _ordered_prefixes(sets: DataFrame, ranks: DataFrame, threshold: float) -> DataFrame:
-    """Each set's tokens in global rarity order, exploded over its prefix.
+def _token_counts(*sets: DataFrame) -> np.ndarray:
+    """How many texts hold the tokens of each of BUCKETS buckets."""
+    counts = np.zeros(BUCKETS, np.int64)
+    for part in sets:
+        tokens = part.select(F.explode("tokens").alias("token"))
+        for row in tokens.groupBy(F.col("token").bitwiseAND(F.lit(BUCKETS - 1)).alias("bucket")).count().collect():
+            counts[row["bucket"]] += row["count"]
+    return counts
 
-    Rows: k, n (the set's size), pre (the prefix), pos (1-based position of
-    `token` in the prefix), token.
+
+def _least_common(sizes: np.ndarray | int, threshold: float) -> np.ndarray:
+    """Tokens that two sets with that many in all must share to reach the threshold."""
+    return np.ceil(sizes * (threshold / (1 + threshold)) - _EPS).astype(np.int64)
+
+
+def _prefixes(sets: DataFrame, counts: Broadcast, threshold: float, is_query: bool) -> DataFrame:
+    """The rarest tokens of each set, a row for each: token, part, is_query, n (the set's size), k, and two sketches.
+
+    Queries look for sets of their own size or larger, so fewer tokens will do.
+    The candidates of a frequent token are dealt to several parts, and its
+    queries go to all of them.
     """
-    exploded = sets.select("k", F.explode("g").alias("token"))
-    ranked = exploded.join(ranks, "token")
-    per_set = ranked.groupBy("k").agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("_o"))
-    per_set = per_set.select("k", F.transform("_o", lambda e: e["token"]).alias("o"))
-    n = F.size("o")
-    keep = n - F.ceil(n * F.lit(threshold) - F.lit(_EPS)) + 1
-    with_prefix = per_set.select("k", n.alias("n"), F.slice("o", F.lit(1), keep).alias("pre"))
-    return with_prefix.select("*", F.posexplode("pre").alias("pos", "token")).withColumn("pos", F.col("pos") + 1)
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            size = batch["tokens"].map(len).to_numpy()
+            start = np.cumsum(size) - size
+            token, owner = np.concatenate(batch["tokens"].to_list()), np.repeat(np.arange(len(size)), size)
+            # A bit of a sketch says whether the tokens that fall on it are odd in number.
+            sketches = [np.bitwise_xor.reduceat(np.int64(1) << (token >> shift & 63), start) for shift in (20, 40)]
+            count = counts.value[token & (BUCKETS - 1)]
+            order = np.lexsort((token, count, owner))
+            least = _least_common(2 * size, threshold) if is_query else np.ceil(size * threshold - _EPS).astype(np.int64)
+            order = order[np.arange(len(token)) - start[owner] <= (size - least)[owner]]
+            parts, owner = -(-count[order] // CANDIDATES), owner[order]
+            k = batch["k"].to_numpy()[owner]
+            if is_query:
+                order, owner, k = (np.repeat(x, parts) for x in (order, owner, k))
+                part = np.arange(len(order)) - np.repeat(np.cumsum(parts) - parts, parts)
+            else:
+                part = k % parts
+            yield pd.DataFrame({"token": token[order], "part": part, "is_query": is_query, "n": size[owner], "k": k, "sketch": sketches[0][owner], "second": sketches[1][owner]})
+
+    return sets.select("k", "tokens").mapInPandas(cut, "token long, part long, is_query boolean, n long, k long, sketch long, second long")
+
+
+def _close_sets(block: pd.DataFrame, queries: pd.DataFrame, threshold: float) -> Iterator[pd.DataFrame]:
+    """Pairs (query, k) that may reach the threshold; both tables are sorted by size.
+
+    Sets differ in at least as many tokens as their sketches differ in bits.
+    """
+    sizes, sketch, second, k = (block[name].to_numpy() for name in ("n", "sketch", "second", "k"))
+    for n, rows in queries.groupby("n"):
+        low, high = np.searchsorted(sizes, [n, int(n / threshold + _EPS) + 1])
+        if low == high:
+            continue
+        both = n + sizes[low:high]
+        apart = np.minimum(both - 2 * _least_common(both, threshold), 64).astype(np.uint8)
+        step = max(1, PAIRS_AT_ONCE // (high - low))
+        for at in range(0, len(rows), step):
+            part = rows.iloc[at : at + step]
+            q, c = np.nonzero(np.bitwise_count((part["sketch"].to_numpy()[:, None] ^ sketch[low:high]).view(np.uint64)) <= apart)
+            near = np.bitwise_count((part["second"].to_numpy()[q] ^ second[low:high][c]).view(np.uint64)) <= apart[c]
+            if near.any():
+                yield pd.DataFrame({"query": part["k"].to_numpy()[q[near]], "k": k[low:high][c[near]]})
+
+
+def likely_pairs(queries: DataFrame, candidates: DataFrame, counts: Broadcast, threshold: float) -> DataFrame:
+    """(query, k): every pair of sets that reaches the threshold with the query not the larger one, and few others.
+
+    Pairs are compared where they meet, under a token of both prefixes; only
+    those whose sketches agree leave the task.
+    """
+    unit = ["token", "part"]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, block, waiting = None, None, []
+        for batch in batches:
+            for (*key, is_query), rows in batch.groupby([*unit, "is_query"], sort=False):
+                if key != place:
+                    place, block, waiting = key, None, []
+                if not is_query:
+                    waiting.append(rows)
+                elif block is not None or waiting:
+                    if block is None:
+                        block, waiting = pd.concat(waiting), []
+                    yield from _close_sets(block, rows, threshold)
+
+    rows = _prefixes(candidates, counts, threshold, False).unionByName(_prefixes(queries, counts, threshold, True))
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *unit).sortWithinPartitions(*unit, "is_query", "n").mapInPandas(compare, "query long, k long")
 
 
 def similarity_join(left: DataFrame, right: DataFrame, threshold: float, self_join: bool = False) -> DataFrame:
@@ -59,41 +146,24 @@ def similarity_join(left: DataFrame, right: DataFrame, threshold: float, self_jo
 
     `left` and `right` hold distinct texts in a column `t`.  With `self_join`
     they are the same frame and each unordered pair is reported once, a < b.
-
-    A pair is generated once, from its first shared prefix token (no earlier
-    token of a's prefix lies in b's prefix), and only when the sizes allow the
-    threshold (t |a| <= |b| <= |a| / t) and the tokens left after that shared
-    one can still supply the overlap the threshold needs.  Survivors are
-    verified with the exact similarity; no pair is lost by the filters.
+    Pairs that pass the filters are verified with the exact similarity; none is
+    lost by the filters.
     """
     assert threshold > 0
-    t = F.lit(threshold)
-    ls = _token_sets(left, "t", "t").filter(F.size("g") > 0)
-    rs = ls if self_join else _token_sets(right, "t", "t").filter(F.size("g") > 0)
-    everything = ls if self_join else ls.unionByName(rs)
-    # Document frequency of each trigram: how many texts hold it (rarest first).
-    ranks = everything.select(F.explode("g").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    lp = _ordered_prefixes(ls, ranks, threshold)
-    rp = lp if self_join else _ordered_prefixes(rs, ranks, threshold)
-    a = lp.select(*[F.col(c).alias(f"{c}_a") for c in ("k", "n", "pre", "pos")], "token")
-    b = rp.select(*[F.col(c).alias(f"{c}_b") for c in ("k", "n", "pre", "pos")], "token")
-    cond = [
-        a["token"] == b["token"],
-        b["n_b"] >= F.ceil(a["n_a"] * t - F.lit(_EPS)),
-        b["n_b"] * t <= a["n_a"] + F.lit(_EPS),
-    ]
+    ls = _numbered_sets(left)
+    rs = ls if self_join else _numbered_sets(right)
+    counts = left.sparkSession.sparkContext.broadcast(_token_counts(ls) if self_join else _token_counts(ls, rs))
+    found = likely_pairs(ls, rs, counts, threshold).select(F.col("query").alias("k_a"), F.col("k").alias("k_b"))
     if self_join:
-        cond.append(a["k_a"] < b["k_b"])
-    j = a.join(b, cond)
-    first_shared = F.size(F.array_intersect(F.slice("pre_a", F.lit(1), F.col("pos_a") - 1), F.col("pre_b"))) == 0
-    needed = F.ceil((t / (F.lit(1.0) + t)) * (F.col("n_a") + F.col("n_b")) - F.lit(_EPS))
-    reachable = F.lit(1) + F.least(F.col("n_a") - F.col("pos_a"), F.col("n_b") - F.col("pos_b"))
-    cand = j.filter(first_shared & (reachable >= needed)).select(F.col("k_a").alias("a"), F.col("k_b").alias("b"))
-    # Only surviving candidates fetch their full trigram sets for verification.
-    ga = ls.select(F.col("k").alias("a"), F.col("g").alias("g_a"))
-    gb = rs.select(F.col("k").alias("b"), F.col("g").alias("g_b"))
-    scored = cand.join(ga, "a").join(gb, "b").select("a", "b", jaccard(F.col("g_a"), F.col("g_b")).alias("similitud"))
-    return scored.filter(F.col("similitud") >= t)
+        found = found.filter("k_a <> k_b").select(F.least("k_a", "k_b").alias("k_a"), F.greatest("k_a", "k_b").alias("k_b"))
+    else:
+        found = found.unionByName(likely_pairs(rs, ls, counts, threshold).select(F.col("k").alias("k_a"), F.col("query").alias("k_b")))
+    # Only these pairs fetch their texts and full trigram sets.
+    a = ls.select(F.col("k").alias("k_a"), F.col("t").alias("a"), F.col("g").alias("g_a"))
+    b = rs.select(F.col("k").alias("k_b"), F.col("t").alias("b"), F.col("g").alias("g_b"))
+    scored = found.distinct().join(a, "k_a").join(b, "k_b").select("a", "b", jaccard(F.col("g_a"), F.col("g_b")).alias("similitud"))
+    scored = scored.filter(F.col("similitud") >= F.lit(threshold))
+    return scored.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similitud") if self_join else scored
 
 
 def trigram_match(productos: DataFrame, categorias: DataFrame, threshold: float = 0.3) -> DataFrame:

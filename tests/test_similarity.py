@@ -199,3 +199,30 @@ def test_similar_products_in_cells(spark):
     fifth = np.partition(sims, -5, axis=1)[:, -5]
     assert len(got) == 30000
     assert (got["similitud"].to_numpy() >= fifth[got["producto_id"]] - 1e-9).mean() >= 0.9
+
+
+def test_names_that_share_words_are_not_all_verified(spark):
+    """Made-up names of one kind of product, told apart by a number only."""
+    numbers = np.random.default_rng(2).permutation(np.arange(1000, 10000))[:3000]
+    names = [f"Televisor Max QB-{n}" for n in numbers]
+    sets = [grams(name) for name in names]
+    texts = spark.createDataFrame([(name,) for name in names], "t string")
+    numbered = similarity._numbered_sets(texts)
+    counts = spark.sparkContext.broadcast(similarity._token_counts(numbered))
+    likely = similarity.likely_pairs(numbered, numbered, counts, 0.8).filter("query < k").distinct().count()
+    got = {(r.a, r.b) for r in similarity.similarity_join(texts, texts, 0.8, self_join=True).collect()}
+    exp = {tuple(sorted((names[i], names[j]))) for i in range(3000) for j in range(i) if jac(sets[i], sets[j]) >= 0.8}
+    assert got == exp
+    assert len(exp) <= likely < 3 * len(exp)
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6, 0.8, 1.0])
+def test_similarity_join_with_split_candidates(spark, monkeypatch, threshold):
+    """Made-up texts of few letters, whose frequent trigrams are dealt to several parts."""
+    monkeypatch.setattr(similarity, "CANDIDATES", 20)
+    monkeypatch.setattr(similarity, "PAIRS_AT_ONCE", 50)
+    r = np.random.default_rng(5)
+    left, right = ({"".join(r.choice(list("ab c"), r.integers(1, 12))) for _ in range(150)} for _ in range(2))
+    frames = [spark.createDataFrame([(t,) for t in sorted(texts)], "t string") for texts in (left, right)]
+    got = {(row.a, row.b): row.similitud for row in similarity.similarity_join(*frames, threshold).collect()}
+    assert got == {(a, b): jac(grams(a), grams(b)) for a in left for b in right if jac(grams(a), grams(b)) >= threshold}
