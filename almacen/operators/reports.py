@@ -24,6 +24,8 @@ from almacen.functions.columns import (
 )
 from almacen.sources.workspace import new_run_folder
 
+# Tasks that compare the sales of one split of the files, which are compressed there.
+TASKS_PER_SPLIT = 8
 SALE_COLUMNS = [
     "id",
     "producto_id",
@@ -46,6 +48,16 @@ def distinct_sales(ventas: DataFrame, columns: list[str] = SALE_COLUMNS) -> Data
     return ventas.select(*columns).distinct()
 
 
+def dealt_by_id(ventas: DataFrame) -> DataFrame:
+    """The rows of a stored table, those of an id together, in more parts the larger the table is.
+
+    A task that removes copies holds the sales it compares, so on a large table
+    parts of a fixed number would outgrow its memory.  A small table stays as it is.
+    """
+    tasks = TASKS_PER_SPLIT * ventas.rdd.getNumPartitions()
+    return ventas.repartition(tasks, "id") if tasks > int(ventas.sparkSession.conf.get("spark.sql.shuffle.partitions")) else ventas
+
+
 # ---------------------------------------------------------------- lookups
 
 
@@ -130,7 +142,7 @@ def sales_detail(ventas: DataFrame, productos: DataFrame) -> DataFrame:
     p = productos.select(
         F.col("id").alias("_pid"), F.col("nombre").alias("producto_nombre"), "categoria"
     )
-    s = distinct_sales(ventas.filter(F.col("producto_id").isNotNull()))
+    s = distinct_sales(dealt_by_id(ventas.filter(F.col("producto_id").isNotNull())))
     j = s.join(p, s["producto_id"] == p["_pid"], "inner")
     return j.select(
         F.col("id").alias("venta_id"),
@@ -322,7 +334,7 @@ def customer_purchase_summary(ventas: DataFrame) -> DataFrame:
     (email, product) followed by one on the email, so a customer with a huge
     share of the sales is never gathered into one task.
     """
-    s = distinct_sales(ventas.filter(F.col("cliente_email").isNotNull()))
+    s = distinct_sales(dealt_by_id(ventas.filter(F.col("cliente_email").isNotNull())))
     return s.groupBy("cliente_email").agg(
         F.count(F.lit(1)).alias("ventas"),
         F.sum(F.col("cantidad").cast("long")).alias("unidades"),

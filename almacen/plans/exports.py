@@ -46,7 +46,7 @@ def json_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def clustered_write(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
-    return sinks.clustered_write(spark, reports.distinct_sales(s.ventas), s.productos, new_run_folder(spark, "layout"))
+    return sinks.clustered_write(spark, reports.distinct_sales(reports.dealt_by_id(s.ventas)), s.productos, new_run_folder(spark, "layout"))
 
 
 def snapshot_export(spark: SparkSession, folder: str, stamp: str | None = None) -> DataFrame:

@@ -94,3 +94,15 @@ def test_sale_reports_remove_copies_without_sorting(spark, data_root):
     v, p = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("ventas", "productos"))
     plan = reports.category_sales_summary(v, p)._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan
+
+
+def test_a_task_holds_no_more_sales_of_a_larger_table(spark):
+    """Copies of a sale meet in one part, and parts grow in number, not in size."""
+    largest = []
+    for splits in (4, 16):
+        rows = spark.range(0, splits * 10_000, 1, splits)
+        sales = reports.dealt_by_id(rows.unionByName(rows.filter("id % 100 = 0")))
+        parts = sales.groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("n"), F.count_distinct("id").alias("ids")).agg(F.max("n"), F.sum("ids")).first()
+        assert parts[1] == splits * 10_000
+        largest.append(parts[0])
+    assert largest[1] < 1.3 * largest[0]
