@@ -40,7 +40,7 @@ NGRAM = 5
 THRESHOLD = Fraction(3, 4)
 FREQUENT = 32  # documents from which on an n-gram is frequent
 # Bits of a table for each n-gram that it marks, and of any table.  One that gets fuller marks more by chance.
-BITS_EACH, MOST_BITS = 8, 1 << 28
+BITS_EACH, MOST_BITS = 8, 1 << 30
 MEMBERS_PER_TASK = 512
 CLASSES = 32  # of n-grams, by hash; two sets share no more of a class than the one with fewer has
 EARLIER_GROUPS = 24  # groups of a set that are looked up to tell whether a pair has met before
@@ -119,6 +119,11 @@ class Frequencies(NamedTuple):
         return shared + (shared & marked(self.frequent))
 
 
+def bucket_bits(n: int, buckets: int) -> int:
+    """Bits of each bucket of a table that marks n n-grams."""
+    return 8 * (min(BITS_EACH * n, MOST_BITS) // (8 * buckets) + 1)
+
+
 def ngram_frequencies(documents: DataFrame, buckets: int) -> Frequencies:
     """Counts every n-gram of every document."""
 
@@ -146,7 +151,7 @@ def ngram_frequencies(documents: DataFrame, buckets: int) -> Frequencies:
 
     def table(*kinds: str) -> np.ndarray:
         n = counted.agg(F.coalesce(F.sum(sum(F.col(f"n_{kind}") for kind in kinds)), F.lit(0))).first()[0]
-        size = 8 * (min(BITS_EACH * n, MOST_BITS) // (8 * buckets) + 1)
+        size = bucket_bits(n, buckets)
 
         def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:

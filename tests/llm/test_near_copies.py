@@ -96,3 +96,8 @@ def test_single_ngrams_are_told_apart_whatever_the_table_holds(documents, prose,
     ranks = [frequencies.ranks(ngram_set(text), 8) for _, text in rows]
     assert all(r.all() for r in ranks[:80])
     assert not any(len(index_keys(ngram_set(text), r)) for (_, text), r in zip(rows[80:], ranks[80:]))
+
+
+def test_tables_grow_with_the_corpus():
+    """Up to a hundred million shared n-grams each has as many bits as in a small corpus."""
+    assert all(operator.bucket_bits(n, 200) * 200 >= 8 * n for n in (10**5, 10**7, 10**8))
