@@ -33,6 +33,16 @@ def test_mix_meets_targets(documents):
     assert mixing.plan_mix(documents([])).count() == 0
 
 
+def test_each_pass_has_an_order_of_its_own(documents):
+    rows = [(i, "w " * (20 if i < 10 else 1), "a") for i in range(1010)]
+    plan = mixing.plan_mix(documents(rows), weights=[1.0], curves=[(1.0, 1.0)]).toPandas().set_index("doc_id")
+    long = plan.loc[range(10), "positions"].map(min)
+    assert long.min() < 0.3 < long.max()
+    twice = np.stack(plan["positions"][plan["positions"].map(len) == 2])
+    assert len(twice) == 410 and abs(np.corrcoef(twice.T)[0, 1]) < 0.2
+    assert np.histogram(np.concatenate(plan["positions"]), [0, 0.5, 1])[0].min() > 600
+
+
 def test_time_inverts_the_integral_of_a_curve(spark):
     for curve in mixing.CURVES:
         shares = np.linspace(0, 1, 41)
