@@ -50,13 +50,6 @@ def token_classes(count: np.ndarray, company: np.ndarray) -> np.ndarray:
     return classes
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(-1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(-1, keepdims=True)
-    return x
-
-
 class Attention:
     """Query, key, value and embedding of each token, a weight for each distance, and the output layer.
 
@@ -75,49 +68,61 @@ class Attention:
         return output.reshape(-1, CLASSES), bias, distance
 
     def _forward(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What each layer gives, with scored tokens and windows along the last axes, so that sums over classes or tokens read run along whole rows."""
         output, bias, distance = self._layers()
-        met = self.weights[rows]
+        met = self.weights.take(rows, 0)
         last = met[:, CONTEXT - 1 :]
         query, key, value = last[..., :_HEAD], met[..., _HEAD : 2 * _HEAD], met[..., 2 * _HEAD : 3 * _HEAD]
-        score = query @ key.transpose(0, 2, 1)
-        score += np.where(_AHEAD, np.float32(-1e9), distance[np.maximum(_DISTANCE, 0)])
-        weight = _softmax(score)
-        hidden = np.concatenate([last[..., 3 * _HEAD :], weight @ value], axis=2)
-        logits = (hidden.reshape(-1, hidden.shape[2]) @ output + bias).reshape(*last.shape[:2], CLASSES)
+        weight = key @ np.ascontiguousarray(query.transpose(0, 2, 1))
+        weight += np.where(_AHEAD, np.float32(-1e9), distance[np.maximum(_DISTANCE, 0)]).T
+        weight -= weight.max(1, keepdims=True)
+        np.exp(weight, out=weight)
+        weight /= weight.sum(1, keepdims=True)
+        hidden = np.concatenate([last[..., 3 * _HEAD :], weight.transpose(0, 2, 1) @ value], axis=2).reshape(-1, _TOKEN + _HEAD)
+        logits = np.ascontiguousarray(output.T) @ hidden.T
+        logits += bias[:, None]
         return query, key, value, weight, hidden, logits
 
     def class_log10(self, read: np.ndarray, target: np.ndarray) -> np.ndarray:
         """log10 probability of each target class; `read` holds READ tokens a window, `target` SCORED classes."""
         logits = self._forward(self.row[read])[-1]
-        picked = np.take_along_axis(logits, target[..., None], 2)[..., 0]
-        top = logits.max(-1)
-        logits -= top[..., None]
+        logits -= logits.max(0)
+        picked = logits[target.ravel(), np.arange(target.size)]
         np.exp(logits, out=logits)
-        return (picked - top - np.log(logits.sum(-1))) / np.float32(np.log(10))
+        return ((picked - np.log(logits.sum(0))) / np.float32(np.log(10))).reshape(target.shape)
 
     def gradients(self, rows: np.ndarray, target: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the table that these windows use, and the gradient of each; only `real` targets count."""
         output = self._layers()[0]
-        query, key, value, weight, hidden, logits = self._forward(rows)
-        error = _softmax(logits)
-        np.put_along_axis(error, target[..., None], np.take_along_axis(error, target[..., None], 2) - 1, 2)
-        error *= (real / np.float32(max(1, real.sum())))[..., None].astype(np.float32)
-        flat = error.reshape(-1, CLASSES)
-        back = (flat @ output.T).reshape(*real.shape, -1)
-        gathered = back[..., _TOKEN:]
-        pull = gathered @ value.transpose(0, 2, 1)
-        pull = weight * (pull - (pull * weight).sum(-1, keepdims=True))
+        query, key, value, weight, hidden, error = self._forward(rows)
+        error -= error.max(0)
+        np.exp(error, out=error)
+        share = real.ravel() / np.float32(max(1, real.sum()))
+        error *= share / error.sum(0)
+        error[target.ravel(), np.arange(target.size)] -= share
+        back = (output @ error).reshape(-1, *real.shape)
+        gathered = np.ascontiguousarray(back[_TOKEN:].transpose(1, 0, 2))
+        pull = value @ gathered
+        pull -= (back[_TOKEN:] * hidden.T[_TOKEN:].reshape(-1, *real.shape)).sum(0)[:, None]
+        pull *= weight
         met = np.zeros((*rows.shape, WIDTH), np.float32)
-        met[:, CONTEXT - 1 :, :_HEAD] = pull @ key
-        met[..., _HEAD : 2 * _HEAD] = pull.transpose(0, 2, 1) @ query
-        met[..., 2 * _HEAD : 3 * _HEAD] = weight.transpose(0, 2, 1) @ gathered
-        met[:, CONTEXT - 1 :, 3 * _HEAD :] = back[..., :_TOKEN]
-        order = np.argsort(rows, axis=None, kind="stable")
-        used, starts = np.unique(rows.ravel()[order], return_index=True)
-        shared = np.zeros(_SHARED * WIDTH, np.float32)
-        distance = np.bincount(np.maximum(_DISTANCE, 0).ravel(), pull.sum(0).ravel(), READ)
-        shared[: _ENDS[-1]] = np.concatenate([(hidden.reshape(len(flat), -1).T @ flat).ravel(), flat.sum(0), distance])
-        return np.r_[np.arange(_SHARED), used], np.concatenate([shared.reshape(_SHARED, WIDTH), np.add.reduceat(met.reshape(-1, WIDTH)[order], starts)])
+        met[:, CONTEXT - 1 :, :_HEAD] = pull.transpose(0, 2, 1) @ key
+        met[..., _HEAD : 2 * _HEAD] = pull @ query
+        met[..., 2 * _HEAD : 3 * _HEAD] = weight @ gathered.transpose(0, 2, 1)
+        met[:, CONTEXT - 1 :, 3 * _HEAD :] = back[:_TOKEN].transpose(1, 2, 0)
+        # Numbers the rows in use without sorting them: of equal ones, the last to write its place is kept.
+        flat, place = rows.ravel(), np.arange(rows.size)
+        number = np.empty(len(self.weights), np.int64)
+        number[flat] = place
+        used = flat[number[flat] == place]
+        number[used] = np.arange(len(used))
+        cell = (number[flat] * WIDTH)[:, None] + np.arange(WIDTH)
+        sums = np.bincount(cell.ravel(), met.ravel(), len(used) * WIDTH).reshape(-1, WIDTH)
+        gradient = np.zeros((_SHARED + len(used), WIDTH), np.float32)
+        distance = np.bincount(np.maximum(_DISTANCE, 0).T.ravel(), pull.sum(0).ravel(), READ)
+        gradient[:_SHARED].reshape(-1)[: _ENDS[-1]] = np.concatenate([(error @ hidden).T.ravel(), error.sum(1), distance])
+        gradient[_SHARED:] = sums
+        return np.r_[np.arange(_SHARED), used], gradient
 
 
 class Learner:
@@ -133,17 +138,24 @@ class Learner:
     def learn(self, read: np.ndarray, target: np.ndarray, real: np.ndarray, batch: int = 64) -> None:
         """Adam on all these windows, in a fixed shuffled order; a token's row moves only when the token is met."""
         order = np.random.default_rng(len(read)).permutation(len(read))
+        table = self.network.row[read]
         for at in range(0, len(order), batch):
             chosen = order[at : at + batch]
-            rows = self.network.row[read[chosen]]
-            used, gradient = self.network.gradients(rows, target[chosen], real[chosen])
+            used, gradient = self.network.gradients(table[chosen], target[chosen], real[chosen])
             self.step += 1
-            self.first[used] = first = 0.9 * self.first[used] + 0.1 * gradient
-            self.second[used] = second = 0.99 * self.second[used] + 0.01 * gradient**2
-            size = self.rate * np.sqrt(1 - 0.99**self.step) / (1 - 0.9**self.step)
-            self.network.weights[used] -= np.float32(size) * first / (np.sqrt(second) + np.float32(1e-8))
-            self.met += np.bincount(rows.ravel(), minlength=len(self.met))
-            self.met[:_SHARED] += real[chosen].sum()
+            first, second, weights = self.first.take(used, 0), self.second.take(used, 0), self.network.weights.take(used, 0)
+            first += np.float32(0.1) * (gradient - first)
+            gradient *= gradient
+            second += np.float32(0.01) * (gradient - second)
+            self.first[used], self.second[used] = first, second
+            first *= np.float32(self.rate * np.sqrt(1 - 0.99**self.step) / (1 - 0.9**self.step))
+            np.sqrt(second, out=second)
+            second += np.float32(1e-8)
+            first /= second
+            weights -= first
+            self.network.weights[used] = weights
+        self.met += np.bincount(table.ravel(), minlength=len(self.met))
+        self.met[:_SHARED] += real.sum()
 
     def moves(self) -> tuple[np.ndarray, np.ndarray]:
         """Rows that were met, and for each its move times the tokens behind it, then their number."""

@@ -156,3 +156,17 @@ def test_model_probabilities_sum_to_one():
     read = np.random.default_rng(0).integers(0, 10, (1, READ))
     every = [network.class_log10(read, np.full((1, SCORED), c)) for c in range(CLASSES)]
     assert np.allclose(sum(10.0**x for x in every), 1, atol=1e-4)
+
+
+def test_gradients_match_small_steps():
+    r = np.random.default_rng(1)
+    network = Attention(np.arange(30), 40)
+    network.weights = weights = r.normal(0, 0.5, network.weights.shape)
+    read, target, real = r.integers(0, 40, (3, READ)), r.integers(0, CLASSES, (3, SCORED)), r.random((3, SCORED)) < 0.8
+    used, gradient = network.gradients(network.row[read], target, real)
+    step = r.normal(0, 1e-4, weights.shape)
+    loss = []
+    for network.weights in (weights - step, weights + step):
+        loss.append(-network.class_log10(read, target)[real].mean() * math.log(10))
+    assert len(set(used)) == len(used)
+    assert loss[1] - loss[0] == pytest.approx(2 * (gradient * step[used]).sum(), rel=1e-3)
