@@ -23,6 +23,15 @@ _SHARED = -(-int(_ENDS[-1]) // WIDTH)
 # Distance from each scored position to each position read; negative ones lie ahead and are masked.
 _DISTANCE = (np.arange(SCORED)[:, None] + CONTEXT - 1) - np.arange(READ)[None, :]
 _AHEAD = _DISTANCE < 0
+_ONES = np.ones((1, READ), np.float32)
+
+
+def _greatest(values: np.ndarray) -> np.ndarray:
+    """The maximum along the middle axis, by comparing halves: they lie in long rows, which `max` would take apart."""
+    while values.shape[1] > 1:
+        half = -(-values.shape[1] // 2)
+        values = np.maximum(values[:, :half], values[:, -half:])
+    return values
 
 
 def token_classes(count: np.ndarray, company: np.ndarray) -> np.ndarray:
@@ -59,29 +68,31 @@ class Attention:
     """
 
     def __init__(self, tokens: np.ndarray, vocabulary: int):
-        self.row = np.full(vocabulary, _SHARED, np.int32)
+        # The smallest type, as 16-bit numbers are sorted fastest.
+        self.row = np.full(vocabulary, _SHARED, np.min_scalar_type(_SHARED + len(tokens)))
         self.row[tokens] = _SHARED + np.arange(1, len(tokens) + 1)
         self.weights = np.random.default_rng(7).normal(0, 0.1, (_SHARED + 1 + len(tokens), WIDTH)).astype(np.float32)
 
-    def _layers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        output, bias, distance = np.split(self.weights[:_SHARED].ravel()[: _ENDS[-1]], _ENDS[:-1])
-        return output.reshape(-1, CLASSES), bias, distance
+    def _layers(self) -> tuple[np.ndarray, np.ndarray]:
+        """The output layer, whose last row is the bias, and the distance weights."""
+        flat = self.weights[:_SHARED].reshape(-1)
+        return flat[: _ENDS[1]].reshape(-1, CLASSES), flat[_ENDS[1] : _ENDS[2]]
 
     def _forward(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         """What each layer gives, with scored tokens and windows along the last axes, so that sums over classes or tokens read run along whole rows."""
-        output, bias, distance = self._layers()
+        output, distance = self._layers()
         met = self.weights.take(rows, 0)
         last = met[:, CONTEXT - 1 :]
         query, key, value = last[..., :_HEAD], met[..., _HEAD : 2 * _HEAD], met[..., 2 * _HEAD : 3 * _HEAD]
         weight = key @ np.ascontiguousarray(query.transpose(0, 2, 1))
         weight += np.where(_AHEAD, np.float32(-1e9), distance[np.maximum(_DISTANCE, 0)]).T
-        weight -= weight.max(1, keepdims=True)
+        weight -= _greatest(weight)
         np.exp(weight, out=weight)
-        weight /= weight.sum(1, keepdims=True)
-        hidden = np.concatenate([last[..., 3 * _HEAD :], weight.transpose(0, 2, 1) @ value], axis=2).reshape(-1, _TOKEN + _HEAD)
-        logits = np.ascontiguousarray(output.T) @ hidden.T
-        logits += bias[:, None]
-        return query, key, value, weight, hidden, logits
+        weight /= _ONES @ weight
+        hidden = np.ones((_TOKEN + _HEAD + 1, len(rows), SCORED), met.dtype)
+        hidden[:_TOKEN] = last[..., 3 * _HEAD :].transpose(2, 0, 1)
+        hidden[_TOKEN:-1] = (value.transpose(0, 2, 1) @ weight).transpose(1, 0, 2)
+        return query, key, value, weight, hidden, output.T @ hidden.reshape(len(hidden), -1)
 
     def class_log10(self, read: np.ndarray, target: np.ndarray) -> np.ndarray:
         """log10 probability of each target class; `read` holds READ tokens a window, `target` SCORED classes."""
@@ -100,29 +111,26 @@ class Attention:
         share = real.ravel() / np.float32(max(1, real.sum()))
         error *= share / error.sum(0)
         error[target.ravel(), np.arange(target.size)] -= share
-        back = (output @ error).reshape(-1, *real.shape)
-        gathered = np.ascontiguousarray(back[_TOKEN:].transpose(1, 0, 2))
+        back = (error.T @ output[:-1].T).reshape(*real.shape, -1)
+        gathered = np.ascontiguousarray(back[..., _TOKEN:].transpose(0, 2, 1))
         pull = value @ gathered
-        pull -= (back[_TOKEN:] * hidden.T[_TOKEN:].reshape(-1, *real.shape)).sum(0)[:, None]
+        pull -= (gathered * hidden[_TOKEN:-1].transpose(1, 0, 2)).sum(1, keepdims=True)
         pull *= weight
         met = np.zeros((*rows.shape, WIDTH), np.float32)
         met[:, CONTEXT - 1 :, :_HEAD] = pull.transpose(0, 2, 1) @ key
         met[..., _HEAD : 2 * _HEAD] = pull @ query
-        met[..., 2 * _HEAD : 3 * _HEAD] = weight @ gathered.transpose(0, 2, 1)
-        met[:, CONTEXT - 1 :, 3 * _HEAD :] = back[:_TOKEN].transpose(1, 2, 0)
-        # Numbers the rows in use without sorting them: of equal ones, the last to write its place is kept.
-        flat, place = rows.ravel(), np.arange(rows.size)
-        number = np.empty(len(self.weights), np.int64)
-        number[flat] = place
-        used = flat[number[flat] == place]
-        number[used] = np.arange(len(used))
-        cell = (number[flat] * WIDTH)[:, None] + np.arange(WIDTH)
-        sums = np.bincount(cell.ravel(), met.ravel(), len(used) * WIDTH).reshape(-1, WIDTH)
-        gradient = np.zeros((_SHARED + len(used), WIDTH), np.float32)
+        met[..., 2 * _HEAD : 3 * _HEAD] = weight @ back[..., _TOKEN:]
+        met[:, CONTEXT - 1 :, 3 * _HEAD :] = back[..., :_TOKEN]
+        order = np.argsort(rows, None, kind="stable")
+        found = rows.ravel()[order]
+        first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
+        gradient = np.zeros((_SHARED + len(first), WIDTH), np.float32)
+        np.add.reduceat(met.reshape(-1, WIDTH).take(order, 0), first, out=gradient[_SHARED:])
         distance = np.bincount(np.maximum(_DISTANCE, 0).T.ravel(), pull.sum(0).ravel(), READ)
-        gradient[:_SHARED].reshape(-1)[: _ENDS[-1]] = np.concatenate([(error @ hidden).T.ravel(), error.sum(1), distance])
-        gradient[_SHARED:] = sums
-        return np.r_[np.arange(_SHARED), used], gradient
+        shared = gradient[:_SHARED].reshape(-1)
+        shared[: _ENDS[1]] = (hidden.reshape(len(hidden), -1) @ error.T).ravel()
+        shared[_ENDS[1] : _ENDS[2]] = distance
+        return np.r_[np.arange(_SHARED), found[first]], gradient
 
 
 class Learner:

@@ -35,6 +35,7 @@ BLOCK = 64  # rows of the network's weights that are summed together
 COMMON_WORDS = 1 << 18
 KEPT_WORDS = 200_000
 PAIRS_AT_ONCE = 1 << 20  # neighbours sorted together when they are counted
+WORDS_AT_ONCE = 1 << 21  # the same for words
 DOCUMENTS_AT_ONCE = 128
 WINDOWS_AT_ONCE = 256
 SMOOTHING = 0.1  # added to every count of a word or subword
@@ -48,7 +49,6 @@ class Lexicon(dict):
         super().__init__()
         tokens = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.end = len(tokens)
-        self.vocabulary = self.end + 1
         self.split = tiktoken.Encoding("subwords", pat_str=PIECES, mergeable_ranks=tokens, special_tokens={}).encode_ordinary
         self.forget()
 
@@ -64,18 +64,18 @@ class Lexicon(dict):
         return number
 
     def read(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Word numbers of the texts end to end, the number of words of each, their subword ids, each text closed by the end token, and where each starts."""
+        """Hashes of the words of the texts end to end, the number of words of each, their subword ids, each text closed by the end token, and where each starts."""
         split = [text.encode("utf-8", "surrogatepass").lower().split() for text in texts]
         sizes = np.fromiter(map(len, split), np.int64, len(split))
         words = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum()))
         # Views, not copies; they must be gone before the next word is added.
-        ends, tokens = np.asarray(self.ends), np.asarray(self.tokens)
+        ends, tokens, hashes = np.asarray(self.ends), np.asarray(self.tokens), np.asarray(self.hashes)
         lengths = ends[words + 1] - ends[words]
         before = np.r_[0, np.cumsum(lengths)]
         ids = tokens[np.arange(before[-1]) + np.repeat(ends[words] - before[:-1], lengths)] if len(words) else np.empty(0, np.int32)
         stops = before[np.cumsum(sizes)]
         closed = np.insert(ids, stops, self.end)
-        return words, sizes, closed, np.r_[0, stops[:-1] + np.arange(1, len(sizes))]
+        return hashes[words], sizes, closed, np.r_[0, stops[:-1] + np.arange(1, len(sizes))]
 
 
 _lexicons: dict[str, Lexicon] = {}
@@ -96,39 +96,50 @@ def _few_at_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[at : at + DOCUMENTS_AT_ONCE]
 
 
-def subword_ids(documents: DataFrame, ranks: Broadcast) -> DataFrame:
-    """The subword ids of every text, closed by the end token, as 32-bit integers."""
+def encoded(documents: DataFrame, ranks: Broadcast, kind: np.dtype) -> DataFrame:
+    """Every document with the hashes of its words and its subword ids, closed by the end token, in place of its text.
+
+    All later steps read these, so that texts are split into words and subwords
+    once.  `kind` is the type of the ids.
+    """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lexicon = lexicon_of(ranks.value)
         for batch in _few_at_once(batches):
             if len(lexicon) > KEPT_WORDS:
                 lexicon.forget()
-            tokens, starts = lexicon.read(batch["text"].to_list())[2:]
-            yield pd.DataFrame({"tokens": [part.tobytes() for part in np.split(tokens, starts[1:])]})
-        # Later tasks of this worker read subword ids, not words.
+            words, sizes, tokens, starts = lexicon.read(batch["text"].to_list())
+            parts = np.split(words, np.cumsum(sizes)[:-1]), np.split(tokens.astype(kind), starts[1:])
+            yield batch[["doc_id", "held_out"]].assign(**{name: [x.tobytes() for x in part] for name, part in zip(("words", "tokens"), parts)})
+        # Later tasks of this worker read numbers, not words.
         lexicon.forget()
 
-    return stored(documents.select("text").mapInPandas(encode, "tokens binary"), "subwords")
+    doc_id = documents.schema["doc_id"].dataType.simpleString()
+    return stored(documents.mapInPandas(encode, f"doc_id {doc_id}, held_out boolean, words binary, tokens binary"), "subwords")
+
 
+def _joined(arrays: pd.Series, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Stored arrays end to end, and the length of each."""
+    return np.frombuffer(b"".join(arrays), kind), np.fromiter(map(len, arrays), np.int64, len(arrays)) // np.dtype(kind).itemsize
 
-def _ids(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+
+def _ids(batches: Iterator[pd.DataFrame], kind: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The ids of a few texts end to end, and where each text starts."""
     for batch in _few_at_once(batches):
-        texts = [np.frombuffer(text, np.int32) for text in batch["tokens"]]
-        yield np.concatenate(texts), np.cumsum([0, *map(len, texts[:-1])])
+        tokens, sizes = _joined(batch["tokens"], kind)
+        yield tokens.astype(np.int32), np.cumsum(sizes) - sizes
 
 
 def _sums(rows: DataFrame) -> pd.DataFrame:
     return rows.groupBy("key").agg(F.sum("n").alias("n")).toPandas()
 
 
-def learn_classes(texts: DataFrame, end: int) -> tuple[np.ndarray, np.ndarray]:
+def learn_classes(texts: DataFrame, end: int, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """How often every subword occurs in all texts, and its class."""
 
     def count_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = np.zeros(end + 1, np.int64)
-        for tokens, _ in _ids(batches):
+        for tokens, _ in _ids(batches, kind):
             count += np.bincount(tokens, minlength=len(count))
         met = np.flatnonzero(count)
         yield pd.DataFrame({"key": met, "n": count[met]})
@@ -138,26 +149,26 @@ def learn_classes(texts: DataFrame, end: int) -> tuple[np.ndarray, np.ndarray]:
     count[found["key"]] = found["n"]
     seen = np.flatnonzero(count)
     often = seen[np.argsort(-count[seen], kind="stable")[:FREQUENT]]
-    kind = np.int32 if (end + 1) * 2 * FREQUENT < 1 << 31 else np.int64
-    column = np.full(end + 1, -1, kind)
+    wide = np.int32 if (end + 1) * 2 * FREQUENT < 1 << 31 else np.int64
+    column = np.full(end + 1, -1, wide)
     column[often] = np.arange(len(often))
 
     def count_company(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, size = [np.empty(0, kind)], 0
+        waiting, size = [np.empty(0, wide)], 0
 
         def sums() -> pd.DataFrame:
             key, n = np.unique(np.concatenate(waiting), return_counts=True)
             return pd.DataFrame({"key": key.astype(np.int64), "n": n})
 
-        for tokens, _ in _ids(batches):
+        for tokens, _ in _ids(batches, kind):
             before = np.r_[np.int32(end), tokens[:-1]]
             for token, beside, shift in ((before, tokens, 0), (tokens, before, FREQUENT)):
                 known = column[beside] >= 0
-                waiting.append(token[known].astype(kind) * (2 * FREQUENT) + column[beside[known]] + shift)
+                waiting.append(token[known].astype(wide) * (2 * FREQUENT) + column[beside[known]] + shift)
                 size += len(waiting[-1])
             if size >= PAIRS_AT_ONCE:
                 yield sums()
-                waiting, size = [np.empty(0, kind)], 0
+                waiting, size = [np.empty(0, wide)], 0
         yield sums()
 
     company = np.zeros((len(seen), 2 * FREQUENT), np.float32)
@@ -167,7 +178,7 @@ def learn_classes(texts: DataFrame, end: int) -> tuple[np.ndarray, np.ndarray]:
     return count, token_classes(count, company)
 
 
-def train_network(texts: DataFrame, end: int) -> tuple[Attention, np.ndarray]:
+def train_network(texts: DataFrame, end: int, kind: np.dtype) -> tuple[Attention, np.ndarray]:
     """The attention model and the class of every subword, learnt from every window of all texts.
 
     In each pass every task trains a copy of the model on its texts.  The new
@@ -175,7 +186,7 @@ def train_network(texts: DataFrame, end: int) -> tuple[Attention, np.ndarray]:
     moved that row of the weights, so a subword that few tasks met is learnt
     from those.  The sums are made in tasks; only their total is collected.
     """
-    count, classes = learn_classes(texts, end)
+    count, classes = learn_classes(texts, end, kind)
     network = Attention(np.flatnonzero(count), len(count))
     for turn in range(PASSES):
         shared = texts.sparkSession.sparkContext.broadcast((network, classes))
@@ -184,7 +195,7 @@ def train_network(texts: DataFrame, end: int) -> tuple[Attention, np.ndarray]:
         def learn(batches: Iterator[pd.DataFrame], shared: Broadcast = shared, rate: float = rate) -> Iterator[pd.DataFrame]:
             network, classes = shared.value
             learner = Learner(network, rate)
-            for tokens, starts in _ids(batches):
+            for tokens, starts in _ids(batches, kind):
                 seen, scored, text = windows(tokens, starts, end)
                 learner.learn(seen, classes[scored], text >= 0)
             rows, moves = learner.moves()
@@ -208,40 +219,37 @@ def train_network(texts: DataFrame, end: int) -> tuple[Attention, np.ndarray]:
     return network, classes
 
 
-def corpus_counts(documents: DataFrame, ranks: Broadcast, classes: np.ndarray) -> DataFrame:
-    """(kind, key, n) over all documents: `word` counts by hash, `pair` counts of a subword after a class."""
+def corpus_counts(texts: DataFrame, classes: np.ndarray, end: int, kind: np.dtype) -> DataFrame:
+    """(kind, key, n) over all texts: `word` counts by hash, `pair` counts of a subword after a class."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lexicon = lexicon_of(ranks.value)
-        pairs = np.zeros(CLASSES * lexicon.vocabulary, np.int64)
-        words = np.zeros(0, np.int64)
-        waiting: list[np.ndarray] = []
+        pairs = np.zeros(CLASSES * len(classes), np.int64)
+        near: list[np.ndarray] = []
+        words: list[bytes] = []
 
         def word_rows() -> pd.DataFrame:
-            met = np.flatnonzero(words)
-            return pd.DataFrame({"kind": "word", "key": np.asarray(lexicon.hashes)[met], "n": words[met]})
+            key, n = np.unique(np.frombuffer(b"".join(words), np.int64), return_counts=True)
+            return pd.DataFrame({"kind": "word", "key": key, "n": n})
 
+        size = 0
         for batch in _few_at_once(batches):
-            if len(lexicon) > KEPT_WORDS:
+            tokens, _ = _joined(batch["tokens"], kind)
+            near.append(classes[np.r_[end, tokens[:-1]]] * len(classes) + tokens)
+            if len(near) == 32:
+                pairs += np.bincount(np.concatenate(near), minlength=len(pairs))
+                near = []
+            words.extend(batch["words"])
+            size += sum(map(len, batch["words"]))
+            if size >= 8 * WORDS_AT_ONCE:
                 yield word_rows()
-                lexicon.forget()
-                words = np.zeros(0, np.int64)
-            numbers, _, tokens, starts = lexicon.read(batch["text"].to_list())
-            found = np.bincount(numbers, minlength=len(lexicon))
-            found[: len(words)] += words
-            words = found
-            before = np.r_[lexicon.end, tokens[:-1]]
-            waiting.append(classes[before] * lexicon.vocabulary + tokens)
-            if len(waiting) == 32:
-                pairs += np.bincount(np.concatenate(waiting), minlength=len(pairs))
-                waiting = []
-        if waiting:
-            pairs += np.bincount(np.concatenate(waiting), minlength=len(pairs))
+                words, size = [], 0
+        if near:
+            pairs += np.bincount(np.concatenate(near), minlength=len(pairs))
         yield word_rows()
         used = np.flatnonzero(pairs)
         yield pd.DataFrame({"kind": "pair", "key": used, "n": pairs[used]})
 
-    rows = documents.select("text").mapInPandas(count, "kind string, key long, n long")
+    rows = texts.select("words", "tokens").mapInPandas(count, "kind string, key long, n long")
     return stored(rows.groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
 
 
@@ -288,9 +296,12 @@ def score_documents(documents: DataFrame, held_out: Column, ranks_file: str | No
     with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = spark.sparkContext.broadcast(f.read())
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    end = lexicon_of(ranks.value).end
+    ids = np.min_scalar_type(end)
+    rows = encoded(rows, ranks, ids)
     training = rows.filter(~F.col("held_out"))
-    network, classes = train_network(subword_ids(training, ranks), lexicon_of(ranks.value).end)
-    counts = corpus_counts(training, ranks, classes)
+    network, classes = train_network(training.select("tokens"), end, ids)
+    counts = corpus_counts(training, classes, end, ids)
     words = counts.filter("kind = 'word'")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     texts = training.count()
@@ -303,14 +314,11 @@ def score_documents(documents: DataFrame, held_out: Column, ranks_file: str | No
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         network, classes, table, keys, often = shared.value
-        lexicon = lexicon_of(ranks.value)
         logs = np.log10(np.r_[often, texts] + SMOOTHING) - scale
         row = TaskContext.get().partitionId() << 33
         for batch in _few_at_once(batches):
-            if len(lexicon) > KEPT_WORDS:
-                lexicon.forget()
-            numbers, sizes, tokens, starts = lexicon.read(batch["text"].to_list())
-            hashes = np.asarray(lexicon.hashes)[numbers]
+            hashes, sizes = _joined(batch["words"], np.int64)
+            tokens, lengths = _joined(batch["tokens"], ids)
             at = np.searchsorted(keys, hashes)
             is_common = np.r_[keys, 0][at] == hashes
             is_common &= at < len(keys)
@@ -318,7 +326,7 @@ def score_documents(documents: DataFrame, held_out: Column, ranks_file: str | No
             base = np.bincount(text[is_common], logs[at[is_common]], len(sizes)) + logs[-1]
             known = np.bincount(text[is_common], minlength=len(sizes)) + (texts > 0)
             rest = np.split(hashes[~is_common], np.cumsum(np.bincount(text[~is_common], minlength=len(sizes)))[:-1])
-            seen, scored, owner = windows(tokens, starts, lexicon.end)
+            seen, scored, owner = windows(tokens.astype(np.int32), np.cumsum(lengths) - lengths, end)
             model = np.zeros(len(sizes))
             for i in range(0, len(seen), WINDOWS_AT_ONCE):
                 part = slice(i, i + WINDOWS_AT_ONCE)

@@ -142,6 +142,19 @@ def test_model_scores(documents, prose):
     assert language_model.score_documents(documents([]), out_of_training).count() == 0
 
 
+def test_model_reads_every_text_once(spark, documents, prose):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(value):
+        read.add(1)
+        return value
+
+    rows = documents([(i, prose(i, 30)) for i in range(40)]).withColumn("text", text("text"))
+    assert language_model.score_documents(rows, F.col("doc_id") % 10 == 0).count() == 40
+    assert read.value == 40
+
+
 def test_model_learns_from_short_texts(documents):
     """Made-up texts of one sentence each, too short to fill a window."""
     sentences = ["red apples fall far", "the old man sleeps", "we went home early"]
